@@ -234,3 +234,10 @@ def broker_transport_adapter(spark: SparkSession, folder: str, servers: str | No
     drain(append_to_parquet(received.select("topic", "key", "value"), f"{work}/received",
                             f"{work}/checkpoint"))
     return read_sink(spark, f"{work}/received")
+
+
+def approx_top_block_words(spark: SparkSession, folder: str, topic: str = ETH_BLOCK_TOPIC) -> DataFrame:
+    """Heavy-hitter words of the block stream (at least 1/200 of all tokens), at most 100."""
+    from ..operators.heavy_hitters import heavy_hitters
+    tokens = words.message_tokens(read_table(spark, folder, "topic_messages"), topic).select("word")
+    return heavy_hitters(tokens)

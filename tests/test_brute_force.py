@@ -176,3 +176,25 @@ def test_event_lag(spark, odd):
     assert {t: got[t].messages for t in got} == msgs.topic.value_counts().to_dict()
     for t, r in got.items():
         assert r.late <= r.timed <= r.messages
+
+
+def test_heavy_hitters_small_summaries(spark):
+    from ledgerflow.operators.heavy_hitters import heavy_hitters
+    # A skewed made-up word stream: one word holds a third of all rows.
+    words = ["hot"] * 3000 + ["warm"] * 400 + ["cool"] * 30 + [f"w{i}" for i in range(2000)]
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(4)
+    got = {r.word: r.est_count for r in heavy_hitters(df, share=1 / 200, counters=250).collect()}
+    assert got == {"hot": 3000.0, "warm": 400.0, "cool": 30.0}
+
+
+def test_top_block_words(spark, odd):
+    msgs = pd.read_parquet(f"{odd}/topic_messages.parquet")
+    msgs = msgs[msgs.topic == "eth-block"].drop_duplicates(["partition", "offset"])
+    counts = Counter()
+    for v in msgs.value:
+        counts.update(java_split_tokens(bytes(v).decode("utf-8", errors="replace")))
+    n = sum(counts.values())
+    got = {r.word: r.est_count for r in streams.approx_top_block_words(spark, odd).collect()}
+    assert len(got) <= 100
+    assert {w for w, c in counts.items() if c > n / 100} <= set(got)
+    assert all(counts[w] >= n / 200 and abs(c - counts[w]) <= 0.01 * counts[w] for w, c in got.items())
