@@ -126,3 +126,10 @@ def field_value(doc, field: Field) -> Column:
     if field.has_default:
         value = F.coalesce(value, F.lit(field.default).cast(field.ddl))
     return value.cast(field.ddl).alias(field.name)
+
+
+def decode_value_strict(value) -> Column:
+    """VARIANT of a binary message value; raises an error on a value that is not UTF-8 JSON text."""
+    v = _col(value)
+    doc = decode_value(v)
+    return F.when(doc.isNull(), F.raise_error(F.lit("undecodable message value"))).otherwise(doc)

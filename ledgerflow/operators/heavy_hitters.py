@@ -19,17 +19,24 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def _summarise(counters: int):
+    """Per task: at most ``counters`` (word, est) rows plus one (null, n) row with the task's total."""
     def run(batches):
         summary = pd.Series(dtype="int64")
+        total = 0
         for batch in batches:
+            total += len(batch)
             counts = batch["word"].value_counts()
             summary = summary.add(counts, fill_value=0)
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(object), "est": summary.to_numpy(dtype="int64")})
+        yield pd.DataFrame({"word": summary.index.astype(object), "est": summary.to_numpy(dtype="int64"),
+                            "n": 0})
+        yield pd.DataFrame({"word": [None], "est": [0], "n": [total]})
     return run
 
 
@@ -47,14 +54,17 @@ def heavy_hitters(words: DataFrame, share: float = 1 / 200, limit: int = 100,
 
     ``words`` has one row per occurrence in a ``word`` column.
     """
-    total = words.count()
+    candidate_bound(share, counters)
+    checkpoint_root(words.sparkSession)
+    merged = (words.select("word").mapInPandas(_summarise(counters), "word string, est long, n long")
+              .groupBy("word").agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
+              .checkpoint())
+    total = merged.filter(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
     if total == 0:
         return words.sparkSession.createDataFrame([], "word string, est_count double")
     slack = total / (counters + 1)
-    candidate_bound(share, counters)
-    summaries = words.select("word").mapInPandas(_summarise(counters), "word string, est long")
-    candidates = (summaries.groupBy("word").agg(F.sum("est").alias("est"))
-                  .filter(F.col("est") + F.lit(slack) >= F.lit(share * total)).select("word"))
+    candidates = (merged.filter(F.col("word").isNotNull()
+                                & (F.col("est") + F.lit(slack) >= F.lit(share * total))).select("word"))
     exact = (words.join(F.broadcast(candidates), "word", "left_semi")
              .groupBy("word").agg(F.count(F.lit(1)).cast("double").alias("est_count"))
              .filter(F.col("est_count") >= F.lit(share * total)))

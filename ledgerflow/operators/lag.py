@@ -37,11 +37,23 @@ def event_seconds(messages: DataFrame, event_fields: Mapping = EVENT_FIELDS) ->
     return withdoc.withColumn("event_second", F.floor(expr).cast("bigint")).drop("doc")
 
 
-def lag_by_topic(messages: DataFrame, late_after: int = LATE_AFTER) -> DataFrame:
-    """Per topic: messages, messages with an event time, late ones and the greatest lag in seconds."""
+def message_lags(messages: DataFrame) -> DataFrame:
+    """(topic, partition, offset, lag): broker time minus event second, floored; null when untimed."""
     micros = F.unix_micros("timestamp") - F.col("event_second") * 1_000_000
     lag = F.floor(micros / 1_000_000).cast("bigint")
-    timed = event_seconds(messages).withColumn("lag", F.when(F.col("event_second").isNotNull(), lag))
+    return (event_seconds(messages)
+            .select("topic", "partition", "offset", F.when(F.col("event_second").isNotNull(), lag).alias("lag")))
+
+
+def lag_by_topic(messages: DataFrame, late_after: int = LATE_AFTER, distinct: bool = False) -> DataFrame:
+    """Per topic: messages, messages with an event time, late ones and the greatest lag in seconds.
+
+    With ``distinct``, repeated deliveries of a (topic, partition, offset) are
+    counted once; the lag is computed first, so only small rows are shuffled.
+    """
+    timed = message_lags(messages)
+    if distinct:
+        timed = timed.dropDuplicates(["topic", "partition", "offset"])
     return (timed.groupBy("topic")
             .agg(F.count(F.lit(1)).alias("messages"), F.count("lag").alias("timed"),
                  F.count(F.when(F.col("lag") > late_after, 1)).alias("late"),

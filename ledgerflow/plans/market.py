@@ -81,7 +81,9 @@ def partition_ticks_by_day(spark: SparkSession, folder: str, target: str | None
     reads the table back, so a date predicate on ``day`` prunes to its folders.
     """
     target = target or new_work_dir(spark, "ticks-by-day")
-    ticks = ops.with_update_day(read_table(spark, folder, "price_ticks"))
+    # Rebalancing by day lets AQE cut each day into advisory-sized files and
+    # split hot days, instead of every task writing a small file per day.
+    ticks = ops.with_update_day(read_table(spark, folder, "price_ticks")).hint("rebalance", "day")
     ticks.write.mode("overwrite").partitionBy("day").parquet(target)
     schema = T.StructType(list(TICK_SCHEMA.fields) + [T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(target)

@@ -34,3 +34,29 @@ def append_to_parquet(stream: DataFrame, path: str, checkpoint: str, **options:
 def read_sink(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Batch read of a file sink, honouring its commit log."""
     return spark.read.format(fmt).load(path)
+
+
+def start(writer: DataStreamWriter, name: str | None = None,
+          interval: str | None = None) -> StreamingQuery:
+    """Start a continuous query; it resumes from its checkpoint's offsets and state if it has run before."""
+    if name:
+        writer = writer.queryName(name)
+    if interval:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def stop(query: StreamingQuery, timeout_seconds: float = 10.0) -> None:
+    """Stop a query cleanly: the current micro-batch finishes or is abandoned before its commit."""
+    query.stop()
+    query.awaitTermination(timeout_seconds)
+
+
+def print_stream(stream: DataFrame, rows: int = 20, truncate: bool = False,
+                 checkpoint: str | None = None) -> DataStreamWriter:
+    """A console writer that prints every micro-batch's records, as a monitor does."""
+    writer = (stream.writeStream.format("console").outputMode("append")
+              .option("numRows", rows).option("truncate", str(truncate).lower()))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer

@@ -148,3 +148,33 @@ def test_decode_report_flags_malformed(spark, odd):
         except Exception:
             bad = True
         assert got[(r.topic, r.partition, r.offset)] == bad
+
+
+def _python_conform(raw, fields):
+    doc = _strict_load(bytes(raw))
+    out = []
+    for f in fields:
+        v = doc.get(f.name, f.default)
+        if f.ddl == "double":
+            v = float(v)
+        elif f.ddl == "array<string>":
+            v = tuple(v)
+        out.append(v)
+    return tuple(out)
+
+
+@pytest.mark.parametrize("topic", ["exchange-rates", "eth-block", "btc-block", "subreddit-Bitcoin"])
+def test_archive_matches_brute_force(spark, odd, topic):
+    from ledgerflow.plans import streams
+    query = {"exchange-rates": streams.archive_price_ticks, "eth-block": streams.archive_eth_blocks,
+             "btc-block": streams.archive_btc_blocks, "subreddit-Bitcoin": streams.archive_reddit_comments}[topic]
+    fields = TOPIC_FIELDS[topic]
+    raw = pd.read_parquet(f"{odd}/topic_messages.parquet").drop_duplicates(["topic", "partition", "offset"])
+    raw = raw[raw.topic == topic]
+    want = sorted((_python_conform(r.value, fields) for r in raw.itertuples()
+                   if _python_verdict(r.value, fields) == (None, None)), key=repr)
+    got_df = query(spark, odd)
+    if topic.startswith("subreddit-"):
+        got_df = got_df.filter(got_df.topic == topic).drop("topic")
+    got = sorted((tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in got_df.collect()), key=repr)
+    assert got == want

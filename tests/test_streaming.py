@@ -95,3 +95,12 @@ def test_hash_monitor_reports_and_fails_strictly(spark, work):
         .option("path", f"{work}/out").option("checkpointLocation", f"{work}/ckpt")
     with pytest.raises(Exception):
         drain(sink)
+
+
+def test_strict_decode_raises(spark):
+    from ledgerflow.functions.json import decode_value_strict
+    ok = envelopes(spark, "eth-block", ['{"a": 1}'])
+    assert ok.select(decode_value_strict("value").isNotNull().alias("x")).first().x
+    bad = envelopes(spark, "eth-block", ["{bad"])
+    with pytest.raises(Exception):
+        bad.select(decode_value_strict("value")).collect()
