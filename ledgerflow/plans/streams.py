@@ -98,22 +98,25 @@ def archive_all_topics(spark: SparkSession, folder: str, fmt: str = "avro") -> D
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(f"archive query {query.name} failed: {query.exception()}")
-    summaries = []
+    parts = []
     for topic, cap in MAX_RECORDS_PER_FILE.items():
-        rows = read_archived(spark, f"{work}/archive/{topic}", fmt).select(F.input_file_name().alias("file"))
-        per_file = rows.groupBy("file").count()
-        rejected = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/rejects/{topic}")
-        summaries.append(
-            per_file.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("archived"),
-                         F.count(F.lit(1)).alias("files"),
-                         F.coalesce(F.max("count"), F.lit(0)).cast("bigint").alias("largest_file"))
-            .crossJoin(rejected.agg(F.count(F.lit(1)).alias("rejected")))
-            .select(F.lit(topic).alias("topic"), "archived", "rejected", "files", "largest_file",
-                    F.lit(cap).alias("file_cap")))
-    out = summaries[0]
-    for part in summaries[1:]:
+        files = (read_archived(spark, f"{work}/archive/{topic}", fmt)
+                 .groupBy(F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("n"))
+                 .select(F.lit(topic).alias("topic"), F.lit(cap).alias("cap"), "n", F.lit(False).alias("rejected")))
+        rejects = (spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/rejects/{topic}")
+                   .select(F.lit(topic).alias("topic"), F.lit(cap).alias("cap"),
+                           F.lit(1).cast("bigint").alias("n"), F.lit(True).alias("rejected")))
+        parts += [files, rejects]
+    out = parts[0]
+    for part in parts[1:]:
         out = out.unionByName(part)
-    return out
+    kept = ~F.col("rejected")
+    return (out.groupBy("topic", "cap")
+            .agg(F.coalesce(F.sum(F.when(kept, F.col("n"))), F.lit(0)).cast("bigint").alias("archived"),
+                 F.count(F.when(F.col("rejected"), 1)).alias("rejected"),
+                 F.count(F.when(kept, 1)).alias("files"),
+                 F.coalesce(F.max(F.when(kept, F.col("n"))), F.lit(0)).cast("bigint").alias("largest_file"))
+            .select("topic", "archived", "rejected", "files", "largest_file", F.col("cap").alias("file_cap")))
 
 
 def _word_changelog(spark: SparkSession, folder: str, topic: str) -> str:
