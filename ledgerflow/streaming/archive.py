@@ -12,6 +12,7 @@ once. Every micro-batch is written, however few rows it has, and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,14 @@ from ..sources.tables import AVRO
 from ..sources.topics import distinct_messages_stream, select_topics
 
 _FORMATS = {"avro": AVRO, "parquet": "parquet"}
+# Rows one write task handles; a micro-batch is coalesced to about this many
+# rows per task so it writes few files however many shuffle partitions the
+# deduplication state uses. ``maxRecordsPerFile`` still caps each file.
+ROWS_PER_WRITE_TASK = 1_000_000
+
+
+def _write_tasks(rows: int) -> int:
+    return max(1, math.ceil(rows / ROWS_PER_WRITE_TASK))
 
 
 def archive_batch(batch: DataFrame, batch_id: int, fields: Sequence[Field], archive: str, rejects: str,
@@ -35,14 +44,17 @@ def archive_batch(batch: DataFrame, batch_id: int, fields: Sequence[Field], arch
                          "partition", "offset", "key", "value", "accepted", "reason", "field")
     flat = flat.persist()
     try:
-        accepted = flat.filter("accepted").select(*[f.name for f in fields],
-                                                  *[F.col("_topic").alias(c) for c in extra])
+        counts = {r.accepted: r["count"] for r in flat.groupBy("accepted").count().collect()}
+        accepted = (flat.filter("accepted")
+                    .select(*[f.name for f in fields], *[F.col("_topic").alias(c) for c in extra])
+                    .coalesce(_write_tasks(counts.get(True, 0))))
         writer = accepted.write.mode("overwrite").format(_FORMATS.get(fmt, fmt))
         if max_records:
             writer = writer.option("maxRecordsPerFile", int(max_records))
         writer.save(f"{archive}/batch-{batch_id:09d}")
         (flat.filter(~F.col("accepted"))
          .select(F.col("_topic").alias("topic"), "partition", "offset", "key", "value", "reason", "field")
+         .coalesce(_write_tasks(counts.get(False, 0)))
          .write.mode("overwrite").parquet(f"{rejects}/batch-{batch_id:09d}"))
     finally:
         flat.unpersist()
