@@ -9,6 +9,7 @@ order, so nothing is dropped silently.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +23,18 @@ NOT_OBJECT = "not_object"
 REASONS = (MALFORMED, NOT_OBJECT, "missing_required", "null_field", "wrong_type")
 
 
-def with_document(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Adds ``doc``: the decoded VARIANT of the value, null when malformed."""
-    return messages.withColumn("doc", decode_value(value_col))
+def with_document(messages: DataFrame, value_col="value", name: str | None = None) -> DataFrame:
+    """Adds ``doc``: the decoded VARIANT of the value (binary), null when malformed.
+
+    The decode is followed by an observation of how many values were read and
+    how many decoded (visible in a stream's progress as ``name``). Besides
+    reporting feed quality, the observation keeps the optimizer from copying
+    the decode into every later predicate on ``doc``, so each value is parsed
+    once however many checks read it.
+    """
+    name = name or f"decoded-{uuid.uuid4().hex[:8]}"
+    decoded = messages.withColumn("doc", decode_value(value_col))
+    return decoded.observe(name, F.count(F.lit(1)).alias("values"), F.count("doc").alias("documents"))
 
 
 def decode_report(messages: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.codec import hex_prefixed, utf8_bytes
-from ..functions.json import decode_value, is_object, string_member
+from ..functions.json import is_object, string_member
+from .conform import with_document
 from ..schemas import BTC_BLOCK_TOPIC, ETH_BLOCK_TOPIC, TICK_TOPIC
 from .social import DEFAULT_TRACKS, matching_tracks
 
@@ -70,8 +71,7 @@ def price_frame_messages(frames: DataFrame, subscriptions=DEFAULT_SUBSCRIPTIONS,
     whose MARKET, FROMSYMBOL and TOSYMBOL strings match a subscription.
     Anything unparseable is dropped, never raised.
     """
-    doc = decode_value(F.encode(F.col(frame_col), "UTF-8"))
-    parsed = frames.select(F.col(frame_col).alias("frame"), doc.alias("doc"))
+    parsed = with_document(frames.select(F.col(frame_col).alias("frame")), F.encode(F.col("frame"), "UTF-8"))
     wanted = F.array(*[F.lit("~".join(s)) for s in subscriptions])
     market, base, quote = (string_member("doc", n) for n in ("MARKET", "FROMSYMBOL", "TOSYMBOL"))
     kept = parsed.filter(

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import decode_value, is_object, member_as_seconds
+from ..functions.json import is_object, member_as_seconds
+from .conform import with_document
 
 # Field holding each topic's event second; tweets carry epoch milliseconds as text.
 EVENT_FIELDS = {
@@ -27,8 +28,8 @@ _PLAUSIBLE = 1e15
 
 def event_seconds(messages: DataFrame, event_fields: Mapping = EVENT_FIELDS) -> DataFrame:
     """Adds ``event_second`` (bigint, floored) from each topic's event field; null when unknown or 0."""
-    doc = decode_value("value")
-    withdoc = messages.withColumn("doc", F.when(is_object(doc), doc))
+    decoded = with_document(messages)
+    withdoc = decoded.withColumn("doc", F.when(is_object("doc"), F.col("doc")))
     expr = F.lit(None).cast("double")
     for topic, (name, per_second, numeric_string) in event_fields.items():
         raw = member_as_seconds("doc", name, numeric_string)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codec import long_big_endian, utf8_bytes
-from ..functions.json import bytes_as_text, field_of, is_object, json_type, parse_document
+from ..functions.json import bytes_as_text, field_of, is_object, json_type
+from ..operators.conform import with_document
 from ..functions.text import word_tokens
 from ..schemas import ETH_BLOCK_TOPIC
 from ..sources.topics import distinct_messages, distinct_messages_stream, select_topics
@@ -48,8 +49,6 @@ def block_hashes(messages: DataFrame, topic: str = ETH_BLOCK_TOPIC, horizon: str
     bare, any other JSON value as its JSON text.
     """
     chosen = _distinct(select_topics(messages, [topic]), horizon)
-    doc = F.when(F.is_valid_utf8(F.col("value").cast("string")),
-                 parse_document(F.col("value").cast("string")))
     member = field_of("doc", "hash")
     text = F.when(json_type(member) == "STRING", F.try_variant_get(member, "$", "string")).otherwise(
         F.to_json(member))
@@ -57,5 +56,5 @@ def block_hashes(messages: DataFrame, topic: str = ETH_BLOCK_TOPIC, horizon: str
                      F.raise_error(F.concat(F.lit("undecodable message at partition "),
                                             F.col("partition").cast("string"), F.lit(" offset "),
                                             F.col("offset").cast("string")))).otherwise(text)
-    return (chosen.withColumn("doc", doc)
+    return (with_document(chosen)
             .select(F.col("key").cast("string").alias("key"), checked.cast("string").alias("hash")))
