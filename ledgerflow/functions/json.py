@@ -10,6 +10,8 @@ single element only when nothing follows the value.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,45 +89,69 @@ def member_as_seconds(doc, name: str, numeric_string: bool = False) -> Column:
 
 
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
+_SQL_DEFAULTS = {"string": "''", "int": "0", "bigint": "0L", "double": "0.0D"}
+
+
+def _member_sql(doc: str, name: str) -> str:
+    if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
+        path = f"$.{name}"
+    else:
+        path = "$[\\'" + name.replace("\\", "\\\\").replace("'", "\\'") + "\\']"
+    return f"try_variant_get({doc}, '{path}')"
 
 
-def field_problem(doc, field: Field) -> Column:
-    """Why a document's member fails a schema field, or null when it conforms.
+def field_problem_sql(doc: str, field: Field) -> str:
+    """SQL expression: why column ``doc``'s member fails a schema field, or NULL when it conforms.
 
     Reasons: missing_required (absent without default), null_field (explicit
     null) and wrong_type. Double fields take any JSON number; integer fields
     take integral literals in range; arrays take strings with no null element.
     """
-    member = field_of(doc, field.name)
-    kind = json_type(member)
+    m = _member_sql(doc, field.name)
+    kind = f"schema_of_variant({m})"
     if field.ddl == "string":
-        ok = kind == "STRING"
-    elif field.ddl in ("bigint", "int"):
-        ok = kind == "BIGINT"
-        if field.ddl == "int":
-            as_long = F.try_variant_get(member, "$", "bigint")
-            ok = ok & as_long.between(_INT_MIN, _INT_MAX)
+        ok = f"{kind} = 'STRING'"
+    elif field.ddl == "bigint":
+        ok = f"{kind} = 'BIGINT'"
+    elif field.ddl == "int":
+        ok = (f"{kind} = 'BIGINT' AND try_variant_get({m}, '$', 'bigint') "
+              f"BETWEEN {_INT_MIN} AND {_INT_MAX}")
     elif field.ddl == "double":
-        ok = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+        ok = f"({kind} IN ('BIGINT', 'DOUBLE') OR startswith({kind}, 'DECIMAL'))"
     elif field.ddl == "array<string>":
-        elements = F.try_variant_get(member, "$", "array<string>")
-        ok = (((kind == "ARRAY<STRING>") | (kind == "ARRAY<VOID>"))
-              & ~F.exists(elements, lambda e: e.isNull()))
+        ok = (f"({kind} IN ('ARRAY<STRING>', 'ARRAY<VOID>') "
+              f"AND NOT exists(try_variant_get({m}, '$', 'array<string>'), e -> e IS NULL))")
     else:
         raise ValueError(f"unsupported field type {field.ddl}")
-    absent = member.isNull()
-    return (F.when(absent, F.lit(None if field.has_default else "missing_required"))
-            .when(F.is_variant_null(member), F.lit("null_field"))
-            .when(~ok, F.lit("wrong_type")))
+    missing = "NULL" if field.has_default else "'missing_required'"
+    return (f"CASE WHEN {m} IS NULL THEN {missing} WHEN is_variant_null({m}) THEN 'null_field' "
+            f"WHEN NOT ({ok}) THEN 'wrong_type' END")
+
+
+def field_problem(doc: str, field: Field) -> Column:
+    """Column form of ``field_problem_sql`` for a document column named ``doc``."""
+    return F.expr(field_problem_sql(doc, field))
+
+
+def first_problem(doc: str, fields) -> Column:
+    """struct<reason, field> of the first field, in schema order, that fails; null when all conform.
+
+    Each field is checked once: the checks form one array and the first
+    failing entry is taken from it.
+    """
+    if not fields:
+        return F.lit(None).cast("struct<reason:string,field:string>")
+    entries = ", ".join(f"named_struct('reason', {field_problem_sql(doc, f)}, 'field', '{f.name}')"
+                        for f in fields)
+    return F.expr(f"try_element_at(filter(array({entries}), x -> x.reason IS NOT NULL), 1)")
 
 
-def field_value(doc, field: Field) -> Column:
+def field_value(doc: str, field: Field) -> Column:
     """The member converted to the field's type, or the default when absent."""
-    member = field_of(doc, field.name)
-    value = F.try_variant_get(member, "$", field.ddl)
+    value = f"try_variant_get({_member_sql(doc, field.name)}, '$', '{field.ddl}')"
     if field.has_default:
-        value = F.coalesce(value, F.lit(field.default).cast(field.ddl))
-    return value.cast(field.ddl).alias(field.name)
+        value = f"coalesce({value}, {_SQL_DEFAULTS[field.ddl]})"
+    return F.expr(f"CAST({value} AS {field.ddl})").alias(field.name)
 
 
 def decode_value_strict(value) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import decode_value, field_problem, field_value, is_object
+from ..functions.json import decode_value, field_value, first_problem, is_object
 from ..schemas import Field, TOPIC_FIELDS
 
 MALFORMED = "malformed"
@@ -43,23 +43,19 @@ def decode_report(messages: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", F.col("doc").isNull().alias("malformed")))
 
 
-def _first_problem(fields: Sequence[Field]) -> tuple[Column, Column]:
-    problems = [field_problem("doc", f) for f in fields]
-    reason = F.coalesce(*problems) if problems else F.lit(None).cast("string")
-    field = F.coalesce(*[F.when(p.isNotNull(), F.lit(f.name)) for p, f in zip(problems, fields)])
-    return reason, field
-
-
 def verdicts(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Adds ``accepted``, ``reason`` and ``field`` to rows that carry ``doc``."""
-    field_reason, field_name = _first_problem(fields)
-    reason = (F.when(F.col("doc").isNull(), F.lit(MALFORMED))
-              .when(~is_object("doc"), F.lit(NOT_OBJECT))
-              .otherwise(field_reason))
-    named = F.when(F.col("doc").isNotNull() & is_object("doc"), field_name)
-    return (documents.withColumn("reason", reason)
-            .withColumn("field", F.when(F.col("reason").isNotNull(), named))
-            .withColumn("accepted", F.col("reason").isNull()))
+    first = first_problem("doc", fields)
+    outcome = (F.when(F.col("doc").isNull(), F.struct(F.lit(MALFORMED).alias("reason"),
+                                                      F.lit(None).cast("string").alias("field")))
+               .when(~is_object("doc"), F.struct(F.lit(NOT_OBJECT).alias("reason"),
+                                                 F.lit(None).cast("string").alias("field")))
+               .otherwise(first))
+    return (documents.withColumn("_outcome", outcome)
+            .withColumn("reason", F.col("_outcome.reason"))
+            .withColumn("field", F.col("_outcome.field"))
+            .withColumn("accepted", F.col("reason").isNull())
+            .drop("_outcome"))
 
 
 def conformed(accepted: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
