@@ -105,3 +105,29 @@ def resolve_announced(announcements: DataFrame, blocks: DataFrame, chain: str) -
     wanted = announcements.filter(F.col("chain") == F.lit(chain)).select("hash", "announced_at")
     joined = wanted.join(blocks, "hash", "inner")
     return joined.select("announced_at", *blocks.columns)
+
+
+def block_intervals_by_day(blocks: DataFrame) -> DataFrame:
+    """Seconds between consecutive archived heights, per UTC day of the later height.
+
+    Each height's time is the earliest timestamp archived at it; a height
+    and the next one are paired by an equi-join on number + 1, so the work
+    spreads over all tasks instead of one global ordering. Gaps in the
+    archive leave those pairs out.
+    """
+    heights = blocks.groupBy("number").agg(F.min("timestamp").alias("t"))
+    nxt = heights.select((F.col("number") - 1).alias("number"), F.col("t").alias("t_next"))
+    pairs = heights.join(nxt, "number", "inner")
+    gap = F.col("t_next") - F.col("t")
+    return (pairs.groupBy(utc_day("t_next").alias("day"))
+            .agg(F.count(F.lit(1)).alias("intervals"), F.avg(gap).cast("double").alias("avg_seconds"),
+                 F.max(gap).alias("max_seconds")))
+
+
+def miner_daily_share(blocks: DataFrame) -> DataFrame:
+    """Per UTC day and miner: distinct blocks mined and their share of the day's distinct blocks."""
+    mined = (blocks.select(utc_day("timestamp").alias("day"), "miner", "hash").distinct())
+    per_miner = mined.groupBy("day", "miner").agg(F.count(F.lit(1)).alias("blocks"))
+    per_day = mined.groupBy("day").agg(F.count(F.lit(1)).alias("day_blocks"))
+    return (per_miner.join(per_day, "day", "inner")
+            .select("day", "miner", "blocks", (F.col("blocks") / F.col("day_blocks")).alias("share")))

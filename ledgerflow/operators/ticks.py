@@ -87,3 +87,23 @@ def price_quantiles(rates: DataFrame, accuracy: int = 10000) -> DataFrame:
 def with_update_day(ticks: DataFrame) -> DataFrame:
     """All tick columns plus ``day``, the UTC date of LASTUPDATE (null when absent)."""
     return ticks.withColumn("day", F.when(F.col("LASTUPDATE") > 0, utc_day("LASTUPDATE")))
+
+
+def hourly_candles(rates: DataFrame) -> DataFrame:
+    """Per pair and UTC hour of update: open, high, low, close and tick count.
+
+    Open and close are the mean PRICE of the ticks at the hour's first and
+    last update second (several ticks can share a second). Ticks are first
+    reduced per (pair, second), so a hot pair is combined map-side.
+    """
+    from ..functions.time import utc_hour_start
+    per_second = (rates.groupBy(*PAIR, "LASTUPDATE")
+                  .agg(F.sum("PRICE").alias("s"), F.count(F.lit(1)).alias("n"),
+                       F.min("PRICE").alias("lo"), F.max("PRICE").alias("hi")))
+    hourly = (per_second.groupBy(*PAIR, utc_hour_start("LASTUPDATE").alias("hour"))
+              .agg(F.min(F.struct("LASTUPDATE", "s", "n")).alias("first"),
+                   F.max(F.struct("LASTUPDATE", "s", "n")).alias("last"),
+                   F.max("hi").alias("high"), F.min("lo").alias("low"), F.sum("n").alias("ticks")))
+    return hourly.select(*PAIR, "hour",
+                         (F.col("first.s") / F.col("first.n")).alias("open"), "high", "low",
+                         (F.col("last.s") / F.col("last.n")).alias("close"), "ticks")

@@ -239,3 +239,27 @@ def merge_eth_blocks_by_hash(spark: SparkSession, folder: str, target: str | Non
     target = target or new_work_dir(spark, "eth-blocks-by-hash")
     merge_blocks_by_hash(spark, read_table(spark, folder, "eth_blocks"), target)
     return spark.read.parquet(target)
+
+
+BLOCK_INTERVALS_BY_DAY_SQL = """
+WITH h AS (SELECT number, min(timestamp) AS t FROM eth_blocks GROUP BY number)
+SELECT DATE '1970-01-01' + CAST(floor(n.t / 86400) AS INTEGER) AS day, count(*) AS intervals,
+       avg(n.t - h.t) AS avg_seconds, max(n.t - h.t) AS max_seconds
+FROM h JOIN h AS n ON n.number = h.number + 1 GROUP BY 1"""
+
+MINER_DAILY_SHARE_SQL = """
+WITH m AS (SELECT DISTINCT DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS day, miner, hash
+           FROM eth_blocks)
+SELECT day, miner, count(*) AS blocks,
+       count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
+FROM m GROUP BY day, miner"""
+
+
+def block_intervals_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily count, mean and maximum of the seconds between consecutive archived heights."""
+    return ops.block_intervals_by_day(read_table(spark, folder, "eth_blocks"))
+
+
+def miner_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each miner's distinct blocks per day and share of the day's blocks."""
+    return ops.miner_daily_share(read_table(spark, folder, "eth_blocks"))

@@ -87,3 +87,25 @@ def partition_ticks_by_day(spark: SparkSession, folder: str, target: str | None
     ticks.write.mode("overwrite").partitionBy("day").parquet(target)
     schema = T.StructType(list(TICK_SCHEMA.fields) + [T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(target)
+
+
+HOURLY_PRICE_CANDLES_SQL = f"""
+WITH r AS (SELECT FROMSYMBOL, TOSYMBOL, PRICE, LASTUPDATE,
+                  to_timestamp(LASTUPDATE - (((LASTUPDATE % 3600) + 3600) % 3600)) AS hour
+           FROM price_ticks WHERE {VALID}),
+     b AS (SELECT FROMSYMBOL, TOSYMBOL, hour, min(LASTUPDATE) AS f, max(LASTUPDATE) AS l,
+                  max(PRICE) AS high, min(PRICE) AS low, count(*) AS ticks
+           FROM r GROUP BY 1, 2, 3)
+SELECT b.FROMSYMBOL, b.TOSYMBOL, b.hour,
+       (SELECT avg(PRICE) FROM r WHERE r.FROMSYMBOL = b.FROMSYMBOL AND r.TOSYMBOL = b.TOSYMBOL
+                                   AND r.LASTUPDATE = b.f) AS open,
+       b.high, b.low,
+       (SELECT avg(PRICE) FROM r WHERE r.FROMSYMBOL = b.FROMSYMBOL AND r.TOSYMBOL = b.TOSYMBOL
+                                   AND r.LASTUPDATE = b.l) AS close,
+       b.ticks
+FROM b"""
+
+
+def hourly_price_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly open, high, low and close price per pair, for candle charts."""
+    return ops.hourly_candles(rates(spark, folder))

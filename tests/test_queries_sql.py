@@ -41,6 +41,9 @@ CASES = [
     (streams.streaming_block_stats, streams.STREAMING_BLOCK_STATS_SQL),
     (streams.streaming_eth_block_prices, streams.STREAMING_ETH_BLOCK_PRICES_SQL),
     (streams.stream_archive_replay, streams.STREAM_ARCHIVE_REPLAY_SQL),
+    (market.hourly_price_candles, market.HOURLY_PRICE_CANDLES_SQL),
+    (chain.block_intervals_by_day, chain.BLOCK_INTERVALS_BY_DAY_SQL),
+    (chain.miner_daily_share, chain.MINER_DAILY_SHARE_SQL),
 ]
 
 
