@@ -16,7 +16,7 @@ VALID = "PRICE > 0 AND LASTUPDATE > 0"
 
 # Reference SQL (DuckDB dialect, tables as views under their names).
 ETH_BLOCK_PRICES_SQL = f"""
-SELECT b.hash, to_timestamp(b.timestamp) AS block_time, avg(r.PRICE) AS avg_price
+SELECT b.hash, make_timestamp(CAST(b.timestamp AS BIGINT) * 1000000) AS block_time, avg(r.PRICE) AS avg_price
 FROM eth_blocks b
 JOIN (SELECT * FROM price_ticks WHERE {VALID}) r
   ON round_even(b.timestamp / 60, 0) = round_even(r.LASTUPDATE / 60, 0)
@@ -34,7 +34,7 @@ GROUP BY b.hash, b.timestamp ORDER BY b.timestamp, b.hash"""
 EARLIEST_BLOCK_PRICES_SQL = ETH_BLOCK_PRICES_SQL + "\nLIMIT 20"
 
 ETH_BLOCK_PRICES_USD_SQL = f"""
-SELECT b.hash, to_timestamp(b.timestamp) AS block_time, avg(r.PRICE) AS avg_price
+SELECT b.hash, make_timestamp(CAST(b.timestamp AS BIGINT) * 1000000) AS block_time, avg(r.PRICE) AS avg_price
 FROM eth_blocks b
 JOIN (SELECT * FROM price_ticks WHERE {VALID}) r
   ON round_even(b.timestamp / 60, 0) = round_even(r.LASTUPDATE / 60, 0)
@@ -42,7 +42,7 @@ WHERE r.FROMSYMBOL = 'ETH' AND r.TOSYMBOL = 'USD'
 GROUP BY b.hash, b.timestamp ORDER BY b.timestamp, b.hash"""
 
 BTC_BLOCK_PRICES_SQL = f"""
-SELECT b.hash, to_timestamp(b.time) AS block_time, avg(r.PRICE) AS avg_price
+SELECT b.hash, make_timestamp(CAST(b.time AS BIGINT) * 1000000) AS block_time, avg(r.PRICE) AS avg_price
 FROM btc_blocks b
 JOIN (SELECT * FROM price_ticks WHERE {VALID}) r
   ON round_even(b.time / 60, 0) = round_even(r.LASTUPDATE / 60, 0)

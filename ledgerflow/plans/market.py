@@ -21,7 +21,7 @@ SELECT FROMSYMBOL, TOSYMBOL, avg(PRICE) AS avg_price
 FROM price_ticks WHERE {VALID} GROUP BY FROMSYMBOL, TOSYMBOL"""
 
 TICKS_SINCE_CUTOFF_SQL = f"""
-SELECT FROMSYMBOL, TOSYMBOL, PRICE, to_timestamp(LASTUPDATE) AS datetime
+SELECT FROMSYMBOL, TOSYMBOL, PRICE, make_timestamp(CAST(LASTUPDATE AS BIGINT) * 1000000) AS datetime
 FROM price_ticks WHERE {VALID} AND LASTUPDATE > 1591747200"""
 
 DAILY_PRICE_BY_PAIR_SQL = f"""
@@ -32,7 +32,7 @@ FROM price_ticks WHERE {VALID} GROUP BY 1, 2, 3"""
 LATEST_PRICE_BY_PAIR_SQL = f"""
 WITH r AS (SELECT * FROM price_ticks WHERE {VALID}),
      m AS (SELECT FROMSYMBOL, TOSYMBOL, max(LASTUPDATE) AS lu FROM r GROUP BY 1, 2)
-SELECT r.FROMSYMBOL, r.TOSYMBOL, to_timestamp(m.lu) AS last_update,
+SELECT r.FROMSYMBOL, r.TOSYMBOL, make_timestamp(CAST(m.lu AS BIGINT) * 1000000) AS last_update,
        avg(r.PRICE) AS last_price, count(*) AS ticks_at_last
 FROM r JOIN m ON r.FROMSYMBOL = m.FROMSYMBOL AND r.TOSYMBOL = m.TOSYMBOL AND r.LASTUPDATE = m.lu
 GROUP BY r.FROMSYMBOL, r.TOSYMBOL, m.lu"""
@@ -91,7 +91,7 @@ def partition_ticks_by_day(spark: SparkSession, folder: str, target: str | None
 
 HOURLY_PRICE_CANDLES_SQL = f"""
 WITH r AS (SELECT FROMSYMBOL, TOSYMBOL, PRICE, LASTUPDATE,
-                  to_timestamp(LASTUPDATE - (((LASTUPDATE % 3600) + 3600) % 3600)) AS hour
+                  make_timestamp(CAST(LASTUPDATE - (((LASTUPDATE % 3600) + 3600) % 3600) AS BIGINT) * 1000000) AS hour
            FROM price_ticks WHERE {VALID}),
      b AS (SELECT FROMSYMBOL, TOSYMBOL, hour, min(LASTUPDATE) AS f, max(LASTUPDATE) AS l,
                   max(PRICE) AS high, min(PRICE) AS low, count(*) AS ticks

@@ -35,7 +35,7 @@ WITH t AS (
          list_transform(regexp_extract_all(text, '[A-Za-z0-9_]+'), lambda x: lower(x)) AS runs
   FROM tweets
   WHERE id_str IS NOT NULL AND regexp_full_match(timestamp_ms, '-?[0-9]{1,18}'))
-SELECT k.track, to_timestamp(sec - (((sec % 3600) + 3600) % 3600)) AS hour, count(DISTINCT id_str) AS tweets
+SELECT k.track, make_timestamp(CAST(sec - (((sec % 3600) + 3600) % 3600) AS BIGINT) * 1000000) AS hour, count(DISTINCT id_str) AS tweets
 FROM t, (VALUES ('bitcoin'), ('ethereum')) AS k(track)
 WHERE list_contains(runs, k.track) GROUP BY 1, 2"""
 
