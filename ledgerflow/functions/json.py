@@ -58,7 +58,12 @@ def json_type(doc) -> Column:
 
 
 def is_object(doc) -> Column:
-    return json_type(doc).startswith("OBJECT<")
+    """True when a VARIANT holds a JSON object.
+
+    A try-cast to a one-field struct succeeds only for objects and reads one
+    member at most, where naming the full type would walk the whole document.
+    """
+    return F.try_variant_get(_col(doc), "$", "struct<k:variant>").isNotNull()
 
 
 def field_of(doc, name: str) -> Column:
