@@ -9,7 +9,7 @@ from ..operators import blocks as ops
 from ..operators.bucket_join import block_prices, bucket_join, unpriced_blocks
 from ..operators.ticks import for_pair
 from ..session import new_work_dir
-from ..sources.tables import read_table
+from ..sources.tables import path_exists, read_table
 from .views import register_views
 
 VALID = "PRICE > 0 AND LASTUPDATE > 0"
@@ -225,11 +225,8 @@ def merge_blocks_by_hash(spark: SparkSession, incoming: DataFrame, target: str)
     leaves one row per hash.
     """
     fresh = ops.distinct_blocks(incoming)
-    try:
+    if path_exists(spark, target):
         existing = spark.read.parquet(target).select("hash")
-    except Exception:
-        existing = None
-    if existing is not None:
         fresh = fresh.join(existing, "hash", "left_anti").select(*incoming.columns)
     fresh.write.mode("append").parquet(target)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.codec import big_endian_long
 from ..schemas import BTC_BLOCK_TOPIC, COMMENT_TOPICS, ETH_BLOCK_TOPIC, MAX_RECORDS_PER_FILE, TICK_TOPIC
 from ..session import new_work_dir, use_rocksdb_state
-from ..sources.tables import read_table, read_table_stream
+from ..sources.tables import path_exists, read_table, read_table_stream
 from ..sources.topics import broker_available, read_broker, read_message_folder, write_message_folder
 from ..streaming import speed, words
 from ..streaming.archive import archive_topic, read_archived
@@ -172,9 +172,9 @@ def streaming_block_stats(spark: SparkSession, folder: str) -> DataFrame:
             f"{work}/totals/batch={batch_id}")
 
     drain(publish_updates(per_miner, f"{work}/changes", f"{work}/checkpoint", on_batch=emit_totals))
-    try:
+    if path_exists(spark, f"{work}/changes"):
         current = latest_values(spark, f"{work}/changes", ["miner"])
-    except Exception:
+    else:
         current = spark.createDataFrame([], "miner string, rows bigint, txs bigint, gas bigint")
     return speed.stats_from_miner_totals(current)
 

@@ -104,3 +104,29 @@ def test_strict_decode_raises(spark):
     bad = envelopes(spark, "eth-block", ["{bad"])
     with pytest.raises(Exception):
         bad.select(decode_value_strict("value")).collect()
+
+
+def test_merge_is_idempotent_and_order_free(spark, sf001, work):
+    from ledgerflow.plans.chain import merge_blocks_by_hash
+    from ledgerflow.sources.tables import read_table
+    blocks = read_table(spark, sf001, "eth_blocks")
+    first, second = blocks.randomSplit([1.0, 1.0], seed=3)
+    merge_blocks_by_hash(spark, second, f"{work}/a")
+    merge_blocks_by_hash(spark, first, f"{work}/a")
+    merge_blocks_by_hash(spark, blocks, f"{work}/a")
+    merge_blocks_by_hash(spark, blocks, f"{work}/b")
+    a = spark.read.parquet(f"{work}/a")
+    b = spark.read.parquet(f"{work}/b")
+    distinct = blocks.select("hash").distinct().count()
+    assert a.count() == b.count() == distinct
+    assert a.exceptAll(b).count() == 0
+
+
+def test_block_stats_of_empty_stream(spark, work):
+    from ledgerflow.plans.streams import streaming_block_stats
+    import os
+    os.makedirs(f"{work}/tables")
+    empty = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "eth_blocks.parquet")).limit(0)
+    empty.write.parquet(f"{work}/tables/eth_blocks.parquet")
+    row = streaming_block_stats(spark, f"{work}/tables").first()
+    assert (row.block_count, row.avg_txs, row.avg_gas_used, row.miner_count) == (0, None, None, 0)
