@@ -130,3 +130,44 @@ def test_block_stats_of_empty_stream(spark, work):
     empty.write.parquet(f"{work}/tables/eth_blocks.parquet")
     row = streaming_block_stats(spark, f"{work}/tables").first()
     assert (row.block_count, row.avg_txs, row.avg_gas_used, row.miner_count) == (0, None, None, 0)
+
+
+def test_speed_layer_equals_batch_across_restarts(spark, sf001, work):
+    from ledgerflow.operators.bucket_join import block_prices
+    from ledgerflow.operators.ticks import avg_price_by_pair, valid_ticks
+    from ledgerflow.sources.tables import read_table
+    from ledgerflow.streaming import speed
+
+    ticks = read_table(spark, sf001, "price_ticks")
+    blocks = read_table(spark, sf001, "eth_blocks")
+    t1, t2 = ticks.randomSplit([1.0, 1.0], seed=11)
+    b1, b2 = blocks.randomSplit([1.0, 1.0], seed=12)
+
+    def run_prices():
+        state = speed.bucket_state(spark.readStream.schema(blocks.schema).parquet(f"{work}/blocks"),
+                                   spark.readStream.schema(ticks.schema).parquet(f"{work}/ticks"))
+        drain(publish_updates(state, f"{work}/prices", f"{work}/ckpt-prices", transform=speed.prices_from_buckets))
+
+    def run_avg():
+        running = speed.running_avg_price(spark.readStream.schema(ticks.schema).parquet(f"{work}/ticks"))
+        drain(publish_updates(running, f"{work}/avg", f"{work}/ckpt-avg"))
+
+    # Ticks arrive before their blocks for one half and after them for the other.
+    t1.write.parquet(f"{work}/ticks")
+    b2.write.parquet(f"{work}/blocks")
+    run_prices()
+    run_avg()
+    t2.write.mode("append").parquet(f"{work}/ticks")
+    b1.write.mode("append").parquet(f"{work}/blocks")
+    run_prices()
+    run_avg()
+
+    streamed = {(r.hash, r.timestamp): r.avg_price for r in latest_values(spark, f"{work}/prices", ["hash", "timestamp"]).collect()}
+    batch = {(r.hash, r.timestamp): r.avg_price for r in block_prices(blocks, valid_ticks(ticks), as_epoch=True).collect()}
+    assert streamed.keys() == batch.keys()
+    assert all(abs(streamed[k] - batch[k]) <= 1e-9 * abs(batch[k]) for k in batch)
+
+    running = {(r.FROMSYMBOL, r.TOSYMBOL): r.avg_price for r in latest_values(spark, f"{work}/avg", ["FROMSYMBOL", "TOSYMBOL"]).collect()}
+    expected = {(r.FROMSYMBOL, r.TOSYMBOL): r.avg_price for r in avg_price_by_pair(valid_ticks(ticks)).collect()}
+    assert running.keys() == expected.keys()
+    assert all(abs(running[k] - expected[k]) <= 1e-9 * abs(expected[k]) for k in expected)
