@@ -195,14 +195,17 @@ def block_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def _resolve_stream(spark: SparkSession, folder: str, chain: str, table: str) -> DataFrame:
     from ..sources.tables import read_table_stream
-    from ..streaming.runner import append_to_parquet, drain, read_sink
+    from ..streaming.lookup import resolve_stream
+    from ..streaming.runner import drain
 
     work = new_work_dir(spark, f"resolve-{chain}")
     announcements = read_table_stream(spark, folder, "block_announcements")
     blocks = read_table(spark, folder, table)
-    resolved = ops.resolve_announced(announcements, blocks, chain)
-    drain(append_to_parquet(resolved, f"{work}/out", f"{work}/checkpoint"))
-    return read_sink(spark, f"{work}/out")
+    drain(resolve_stream(announcements, blocks, chain, f"{work}/out", f"{work}/checkpoint"))
+    if not path_exists(spark, f"{work}/out"):
+        return spark.createDataFrame([], ops.resolve_announced(
+            read_table(spark, folder, "block_announcements"), blocks, chain).schema)
+    return spark.read.parquet(f"{work}/out").drop("batch")
 
 
 def resolve_announced_eth_blocks(spark: SparkSession, folder: str) -> DataFrame:
