@@ -9,7 +9,7 @@ from ..operators import blocks as ops
 from ..operators.bucket_join import block_prices, bucket_join, unpriced_blocks
 from ..operators.ticks import for_pair
 from ..session import new_work_dir
-from ..sources.tables import path_exists, read_table
+from ..sources.tables import path_exists, read_table, table_exists
 from .views import register_views
 
 VALID = "PRICE > 0 AND LASTUPDATE > 0"
@@ -225,13 +225,15 @@ def merge_blocks_by_hash(spark: SparkSession, incoming: DataFrame, target: str)
     the hashes the table lacks: the incoming rows are reduced to one per hash
     and anti-joined against the table's hash column (a pruned scan), and the
     remainder is appended. Rerunning a merge, or merging batches in any order,
-    leaves one row per hash.
+    leaves one row per hash. New rows are range-partitioned and sorted by
+    hash, so each file and row group covers a narrow hash range and lookups
+    by hash skip most of the table through Parquet statistics.
     """
     fresh = ops.distinct_blocks(incoming)
-    if path_exists(spark, target):
+    if table_exists(spark, target):
         existing = spark.read.parquet(target).select("hash")
         fresh = fresh.join(existing, "hash", "left_anti").select(*incoming.columns)
-    fresh.write.mode("append").parquet(target)
+    fresh.repartitionByRange("hash").sortWithinPartitions("hash").write.mode("append").parquet(target)
 
 
 def merge_eth_blocks_by_hash(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -83,7 +83,10 @@ def partition_ticks_by_day(spark: SparkSession, folder: str, target: str | None
     target = target or new_work_dir(spark, "ticks-by-day")
     # Rebalancing by day lets AQE cut each day into advisory-sized files and
     # split hot days, instead of every task writing a small file per day.
-    ticks = ops.with_update_day(read_table(spark, folder, "price_ticks")).hint("rebalance", "day")
+    # Within a day, rows are sorted by pair and time so pair and time filters
+    # skip row groups too.
+    ticks = (ops.with_update_day(read_table(spark, folder, "price_ticks")).hint("rebalance", "day")
+             .sortWithinPartitions("day", "FROMSYMBOL", "TOSYMBOL", "LASTUPDATE"))
     ticks.write.mode("overwrite").partitionBy("day").parquet(target)
     schema = T.StructType(list(TICK_SCHEMA.fields) + [T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(target)

@@ -37,6 +37,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a table: it exists and lists a file or folder that is not hidden."""
+    fs, hadoop_path = _filesystem(spark, path)
+    if not fs.exists(hadoop_path):
+        return False
+    return any(not status.getPath().getName().startswith(("_", "."))
+               for status in fs.listStatus(hadoop_path))
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     fs, hadoop_path = _filesystem(spark, path)
     return fs.getFileStatus(hadoop_path).isDirectory()

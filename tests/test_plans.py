@@ -56,3 +56,14 @@ def test_date_questions_prune_day_partitions(spark, sf001):
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
     assert one_day.count() == table.filter("day = date'2020-06-10'").count()
+
+
+def test_block_lookups_prune_the_merged_table(spark, sf001, work):
+    import pyarrow.parquet as pq
+    import glob
+    from ledgerflow.plans.chain import merge_blocks_by_hash
+    from ledgerflow.sources.tables import read_table
+    merge_blocks_by_hash(spark, read_table(spark, sf001, "eth_blocks"), work)
+    for path in glob.glob(f"{work}/*.parquet"):
+        hashes = pq.read_table(path, columns=["hash"]).column("hash").to_pylist()
+        assert hashes == sorted(hashes)
