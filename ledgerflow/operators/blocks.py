@@ -131,3 +131,26 @@ def miner_daily_share(blocks: DataFrame) -> DataFrame:
     per_day = mined.groupBy("day").agg(F.count(F.lit(1)).alias("day_blocks"))
     return (per_miner.join(per_day, "day", "inner")
             .select("day", "miner", "blocks", (F.col("blocks") / F.col("day_blocks")).alias("share")))
+
+
+def latest_block_per_miner(blocks: DataFrame) -> DataFrame:
+    """Each miner's most recent block: greatest timestamp, ties to the greatest hash."""
+    latest = blocks.groupBy("miner").agg(F.max(F.struct("timestamp", "hash", "number")).alias("b"))
+    return latest.select("miner", F.col("b.hash").alias("hash"), F.col("b.number").alias("number"),
+                         F.col("b.timestamp").alias("timestamp"))
+
+
+def hourly_gas_by_miner(blocks: DataFrame) -> DataFrame:
+    """Per UTC hour and miner: distinct blocks, gas used over them and share of the hour's gas.
+
+    Repeated rows of a block count once: blocks are reduced to one row per
+    hash before summing.
+    """
+    from ..functions.time import utc_hour_start
+    distinct = distinct_blocks(blocks.select("hash", "miner", "timestamp", "gasUsed"))
+    per_miner = (distinct.groupBy(utc_hour_start("timestamp").alias("hour"), "miner")
+                 .agg(F.count(F.lit(1)).alias("blocks"), F.sum("gasUsed").alias("gas_used")))
+    per_hour = per_miner.groupBy("hour").agg(F.sum("gas_used").alias("hour_gas"))
+    share = F.when(F.col("hour_gas") != 0, F.col("gas_used") / F.col("hour_gas"))
+    return (per_miner.join(per_hour, "hour", "inner")
+            .select("hour", "miner", "blocks", "gas_used", share.alias("gas_share")))

@@ -265,3 +265,40 @@ def block_intervals_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def miner_daily_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each miner's distinct blocks per day and share of the day's blocks."""
     return ops.miner_daily_share(read_table(spark, folder, "eth_blocks"))
+
+
+LATEST_BLOCK_PER_MINER_SQL = f"""
+WITH l AS (SELECT miner, arg_max(hash, (timestamp, hash)) AS hash, max(timestamp) AS timestamp
+           FROM eth_blocks GROUP BY miner),
+     p AS (SELECT b.hash, b.timestamp, avg(r.PRICE) AS avg_price
+           FROM (SELECT DISTINCT hash, timestamp FROM eth_blocks) b
+           JOIN (SELECT * FROM price_ticks WHERE {VALID} AND FROMSYMBOL = 'ETH') r
+             ON round_even(b.timestamp / 60, 0) = round_even(r.LASTUPDATE / 60, 0)
+           GROUP BY b.hash, b.timestamp)
+SELECT l.miner, l.hash, (SELECT max(number) FROM eth_blocks e WHERE e.hash = l.hash) AS number,
+       l.timestamp, p.avg_price
+FROM l LEFT JOIN p ON p.hash = l.hash AND p.timestamp = l.timestamp"""
+
+HOURLY_GAS_BY_MINER_SQL = """
+WITH d AS (SELECT DISTINCT ON (hash) hash, miner, timestamp, gasUsed FROM eth_blocks),
+     m AS (SELECT make_timestamp(CAST(timestamp - (((timestamp % 3600) + 3600) % 3600) AS BIGINT) * 1000000) AS hour,
+                  miner, count(*) AS blocks, sum(gasUsed) AS gas_used
+           FROM d GROUP BY 1, 2)
+SELECT hour, miner, blocks, gas_used,
+       CASE WHEN sum(gas_used) OVER (PARTITION BY hour) <> 0
+            THEN gas_used / sum(gas_used) OVER (PARTITION BY hour) END AS gas_share
+FROM m"""
+
+
+def latest_block_per_miner(spark: SparkSession, folder: str, symbol: str = "ETH") -> DataFrame:
+    """Each miner's most recent block with the ETH price at it (null when no tick shares its minute)."""
+    blocks, rates = _shared(spark, folder)
+    latest = ops.latest_block_per_miner(blocks)
+    prices = block_prices(latest.select("hash", "timestamp"), rates, symbol=symbol, as_epoch=True, ordered=False)
+    return latest.join(prices, ["hash", "timestamp"], "left").select("miner", "hash", "number", "timestamp",
+                                                                    "avg_price")
+
+
+def hourly_gas_by_miner(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly distinct blocks, gas used and share of the hour's gas per miner."""
+    return ops.hourly_gas_by_miner(read_table(spark, folder, "eth_blocks"))

@@ -44,6 +44,8 @@ CASES = [
     (market.hourly_price_candles, market.HOURLY_PRICE_CANDLES_SQL),
     (chain.block_intervals_by_day, chain.BLOCK_INTERVALS_BY_DAY_SQL),
     (chain.miner_daily_share, chain.MINER_DAILY_SHARE_SQL),
+    (chain.latest_block_per_miner, chain.LATEST_BLOCK_PER_MINER_SQL),
+    (chain.hourly_gas_by_miner, chain.HOURLY_GAS_BY_MINER_SQL),
 ]
 
 
