@@ -107,3 +107,25 @@ def hourly_candles(rates: DataFrame) -> DataFrame:
     return hourly.select(*PAIR, "hour",
                          (F.col("first.s") / F.col("first.n")).alias("open"), "high", "low",
                          (F.col("last.s") / F.col("last.n")).alias("close"), "ticks")
+
+
+def longest_gap_by_pair(rates: DataFrame) -> DataFrame:
+    """Per pair: the longest stretch between consecutive valid-tick seconds (earliest such stretch on ties).
+
+    Ticks are first reduced to distinct (pair, second), which bounds each
+    pair's rows by the seconds in the time range rather than by tick volume,
+    so the per-pair ordered window stays small however hot a pair is.
+    """
+    from pyspark.sql import Window
+    seconds = rates.select(*PAIR, "LASTUPDATE").distinct()
+    order = Window.partitionBy(*PAIR).orderBy("LASTUPDATE")
+    gaps = (seconds.withColumn("previous", F.lag("LASTUPDATE").over(order))
+            .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*PAIR))))
+    best = (gaps.groupBy(*PAIR)
+            .agg(F.max("n").alias("tick_seconds"),
+                 F.max(F.struct((F.col("LASTUPDATE") - F.col("previous")).alias("gap"),
+                                (-F.col("previous")).alias("neg_start"))).alias("g")))
+    return best.select(
+        *PAIR, "tick_seconds", F.col("g.gap").alias("gap_seconds"),
+        epoch_to_timestamp(-F.col("g.neg_start")).alias("gap_start"),
+        epoch_to_timestamp(-F.col("g.neg_start") + F.col("g.gap")).alias("gap_end"))

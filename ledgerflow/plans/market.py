@@ -112,3 +112,22 @@ FROM b"""
 def hourly_price_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly open, high, low and close price per pair, for candle charts."""
     return ops.hourly_candles(rates(spark, folder))
+
+
+PRICE_GAPS_BY_PAIR_SQL = f"""
+WITH s AS (SELECT DISTINCT FROMSYMBOL, TOSYMBOL, LASTUPDATE FROM price_ticks WHERE {VALID}),
+     g AS (SELECT FROMSYMBOL, TOSYMBOL, LASTUPDATE,
+                  LASTUPDATE - lag(LASTUPDATE) OVER (PARTITION BY FROMSYMBOL, TOSYMBOL ORDER BY LASTUPDATE) AS gap,
+                  count(*) OVER (PARTITION BY FROMSYMBOL, TOSYMBOL) AS n
+           FROM s),
+     r AS (SELECT *, row_number() OVER (PARTITION BY FROMSYMBOL, TOSYMBOL
+                                        ORDER BY gap DESC NULLS LAST, LASTUPDATE - gap) AS rn FROM g)
+SELECT FROMSYMBOL, TOSYMBOL, n AS tick_seconds, gap AS gap_seconds,
+       make_timestamp(CAST(LASTUPDATE - gap AS BIGINT) * 1000000) AS gap_start,
+       CASE WHEN gap IS NOT NULL THEN make_timestamp(CAST(LASTUPDATE AS BIGINT) * 1000000) END AS gap_end
+FROM r WHERE rn = 1"""
+
+
+def price_gaps_by_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest stretch without a valid tick for each pair, to find feed outages."""
+    return ops.longest_gap_by_pair(rates(spark, folder))
