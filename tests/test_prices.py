@@ -23,6 +23,7 @@ def make_ticks(spark, rows):
 
 @pytest.fixture()
 def ticks(spark):
+    # Made-up ticks around the cutoff, each placed to test one rounding or filtering rule.
     return make_ticks(spark, [
         ("ETH", 240, T - 30), ("ETH", 242, T), ("ETH", 247, T + 30), ("ETH", 250, T + 31),
         ("ETH", 260, T + 90), ("ETH", 0, T + 5), ("ETH", 999, 0), ("BTC", 9800, T + 10), ("BTC", -1, T + 11)])
@@ -30,6 +31,7 @@ def ticks(spark):
 
 @pytest.fixture()
 def blocks(spark):
+    # Made-up blocks: three priced by the ticks above and one with no tick in its minute.
     rows = [("0xa", T + 10, "m1", 100, ["x", "y"]), ("0xb", T + 89, "m2", 200, []),
             ("0xc", T + 150, "m1", 300, ["x", "y", "z"]), ("0xd", T + 600, "m3", 400, ["x"])]
     return spark.createDataFrame(rows, "hash string, timestamp bigint, miner string, gasUsed bigint, "
