@@ -9,12 +9,16 @@ target's distance, so a chain of length d is resolved in about log2(d)
 rounds. Each round is a shuffle join of the pending nodes against the node
 table, and its result is checkpointed to the session's reliable checkpoint
 folder so the lineage stays one round deep and a lost executor costs one
-round. A round that resolves no node means only cycles are left.
+round. The pending count of each round is observed while its checkpoint
+is written, so a round costs one job. A round that resolves no node means
+only cycles are left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -34,10 +38,18 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
+
+    def materialise(df: DataFrame) -> tuple[DataFrame, int]:
+        # One job per round: the checkpoint writes the state and the
+        # observation counts the nodes still pending while it does.
+        seen = Observation(f"pending-{uuid.uuid4().hex[:8]}")
+        observed = df.observe(seen, F.count(F.when(F.col("state") == PENDING, 1)).alias("pending"))
+        saved = observed.checkpoint()
+        return saved, int(seen.get["pending"])
+
     # dist: steps from the node to ``next`` (pending) or to its terminal (resolved).
     first = F.when(F.col("state") == PENDING, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-    state = nodes.select("node", "next", "state", "label", first.alias("dist")).checkpoint()
-    pending = state.filter(F.col("state") == PENDING).count()
+    state, pending = materialise(nodes.select("node", "next", "state", "label", first.alias("dist")))
     for _ in range(max_rounds):
         if pending == 0:
             break
@@ -52,8 +64,7 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
                           F.col("t_state").alias("state"),
                           F.col("t_label").alias("label"),
                           (F.col("dist") + F.col("t_dist")).alias("dist")))
-        state = done.unionByName(jumped).checkpoint()
-        still = state.filter(F.col("state") == PENDING).count()
+        state, still = materialise(done.unionByName(jumped))
         if still == pending:
             break
         pending = still
