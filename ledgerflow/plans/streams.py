@@ -16,7 +16,7 @@ from ..functions.codec import big_endian_long
 from ..schemas import BTC_BLOCK_TOPIC, COMMENT_TOPICS, ETH_BLOCK_TOPIC, MAX_RECORDS_PER_FILE, TICK_TOPIC
 from ..session import new_work_dir, use_rocksdb_state
 from ..sources.tables import path_exists, read_table, read_table_stream
-from ..sources.topics import broker_available, read_broker, read_message_folder, write_message_folder
+from ..sources.topics import broker_available, read_broker, read_message_stream, write_message_folder
 from ..streaming import speed, words
 from ..streaming.archive import archive_topic, read_archived
 from ..streaming.changelog import latest_values, publish_updates
@@ -232,8 +232,7 @@ def broker_transport_adapter(spark: SparkSession, folder: str, servers: str | No
         received = read_broker(spark, servers, topics)
     else:
         write_message_folder(envelopes, f"{work}/topics")
-        schema = read_message_folder(spark, f"{work}/topics").schema
-        received = spark.readStream.schema(schema).parquet(f"{work}/topics")
+        received = read_message_stream(spark, f"{work}/topics")
     drain(append_to_parquet(received.select("topic", "key", "value"), f"{work}/received",
                             f"{work}/checkpoint"))
     return read_sink(spark, f"{work}/received")

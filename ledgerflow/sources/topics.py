@@ -48,6 +48,15 @@ def read_message_folder(spark: SparkSession, root: str, topics: Iterable[str] |
     return select_topics(spark.read.parquet(root), topics)
 
 
+def read_message_stream(spark: SparkSession, root: str, topics: Iterable[str] | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Envelopes of a message folder as a file stream; ``topic`` comes from the folder names."""
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return select_topics(reader.parquet(root), topics)
+
+
 def read_broker(spark: SparkSession, servers: str, topics: Iterable[str],
                 starting_offsets: str = "earliest", streaming: bool = True) -> DataFrame:
     """Envelopes from a Kafka cluster; offsets are tracked by the stream's checkpoint."""

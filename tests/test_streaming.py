@@ -171,3 +171,21 @@ def test_speed_layer_equals_batch_across_restarts(spark, sf001, work):
     expected = {(r.FROMSYMBOL, r.TOSYMBOL): r.avg_price for r in avg_price_by_pair(valid_ticks(ticks)).collect()}
     assert running.keys() == expected.keys()
     assert all(abs(running[k] - expected[k]) <= 1e-9 * abs(expected[k]) for k in expected)
+
+
+def test_message_folder_round_trip_and_query_lifecycle(spark, work):
+    from ledgerflow.sources.topics import read_message_stream, write_message_folder
+    from ledgerflow.streaming.runner import append_to_parquet, print_stream, start, stop
+
+    sent = envelopes(spark, "eth-block", ['{"hash": "0xa"}', '{"hash": "0xb"}']).unionByName(
+        envelopes(spark, "btc-block", ['{"hash": "b1"}'], start_offset=5))
+    write_message_folder(sent.select("topic", "key", "value", "partition", "offset", "timestamp"), f"{work}/topics")
+    stream = read_message_stream(spark, f"{work}/topics", ["eth-block"])
+    query = start(append_to_parquet(stream, f"{work}/out", f"{work}/ckpt"), name="copy", interval="1 second")
+    query.processAllAvailable()
+    stop(query)
+    assert not query.isActive
+    got = spark.read.parquet(f"{work}/out").collect()
+    assert sorted(bytes(r.value).decode() for r in got) == ['{"hash": "0xa"}', '{"hash": "0xb"}']
+    assert {r.topic for r in got} == {"eth-block"}
+    drain(print_stream(stream, rows=5, checkpoint=f"{work}/ckpt-console"))
