@@ -66,3 +66,15 @@ def test_utc_day_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert str(day) == "2020-06-09"
+
+
+def test_json_value_renders_binary_as_hex_and_narrows_decimals(spark):
+    import json
+    from decimal import Decimal
+    from ledgerflow.operators.feeds import json_value
+    # A made-up block object as a node client would hand it over: bytes and decimals.
+    df = spark.createDataFrame(
+        [(bytearray(b"\xab\x01"), [bytearray(b"\x00\xff")], Decimal("12345.678"), None)],
+        "hash binary, transactions array<binary>, difficulty decimal(20,3), extra string")
+    doc = json.loads(bytes(df.select(json_value(df).alias("v")).first().v).decode())
+    assert doc == {"hash": "0xab01", "transactions": ["0x00ff"], "difficulty": 12345.678, "extra": None}
