@@ -28,13 +28,18 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["topic", "partition", "offset"])
 
 
-def distinct_messages_stream(messages: DataFrame, horizon: str = "1 day") -> DataFrame:
+def distinct_messages_stream(messages: DataFrame, horizon: str | None = "1 day") -> DataFrame:
     """Streaming form of ``distinct_messages``.
 
     Copies of a message are equal in every column, broker time included, so
     the broker time is part of the key and the watermark lets the state of a
-    message go once the stream has moved ``horizon`` past it.
+    message go once the stream has moved ``horizon`` past it. With
+    ``horizon=None`` no deduplication is done: Spark's Kafka source reads
+    each offset once per checkpoint, so a live broker needs no such state;
+    message folders, which can hold copies, do.
     """
+    if horizon is None:
+        return messages
     return (messages.withWatermark("timestamp", horizon)
             .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
 
