@@ -43,7 +43,7 @@ def decode_report(messages: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", F.col("doc").isNull().alias("malformed")))
 
 
-def verdicts(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def message_outcomes(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Adds ``accepted``, ``reason`` and ``field`` to rows that carry ``doc``."""
     first = first_problem("doc", fields)
     outcome = (F.when(F.col("doc").isNull(), F.struct(F.lit(MALFORMED).alias("reason"),
@@ -75,7 +75,7 @@ def validate_topics(messages: DataFrame, topic_fields: Mapping[str, Sequence[Fie
     parts = []
     for fields, topics in by_schema.items():
         subset = with_document(messages.filter(F.col("topic").isin(topics)))
-        parts.append(verdicts(subset, fields)
+        parts.append(message_outcomes(subset, fields)
                      .select("topic", "partition", "offset", "accepted", "reason", "field"))
     out = parts[0]
     for part in parts[1:]:
@@ -83,7 +83,7 @@ def validate_topics(messages: DataFrame, topic_fields: Mapping[str, Sequence[Fie
     return out
 
 
-def quality_counts(verdict_rows: DataFrame) -> DataFrame:
+def quality_counts(outcome_rows: DataFrame) -> DataFrame:
     """Messages per (topic, outcome), outcome being 'accepted' or the rejection reason."""
     outcome = F.coalesce(F.col("reason"), F.lit("accepted"))
-    return verdict_rows.groupBy("topic", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("messages"))
+    return outcome_rows.groupBy("topic", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("messages"))

@@ -14,7 +14,7 @@ from .views import register_views
 
 VALID = "PRICE > 0 AND LASTUPDATE > 0"
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# Expected-result SQL (DuckDB dialect, tables as views under their names), used by the tests.
 ETH_BLOCK_PRICES_SQL = f"""
 SELECT b.hash, make_timestamp(CAST(b.timestamp AS BIGINT) * 1000000) AS block_time, avg(r.PRICE) AS avg_price
 FROM eth_blocks b

@@ -13,7 +13,7 @@ from .views import rates
 
 VALID = "PRICE > 0 AND LASTUPDATE > 0"
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# Expected-result SQL (DuckDB dialect, tables as views under their names), used by the tests.
 VALID_TICKS_SQL = f"SELECT * FROM price_ticks WHERE {VALID}"
 
 AVG_PRICE_BY_PAIR_SQL = f"""

@@ -1,7 +1,7 @@
 """Feed-quality questions over the raw message table.
 
 Repeated deliveries of a (topic, partition, offset) are copies, so each
-message is judged where it is read and only the small verdict rows are
+message is checked where it is read and only the small outcome rows are
 deduplicated: the shuffle carries a few dozen bytes per message instead of
 the message body.
 """

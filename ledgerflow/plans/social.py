@@ -10,7 +10,7 @@ from ..sources.tables import read_table
 
 BITCOIN_TOPIC = "subreddit-Bitcoin"
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# Expected-result SQL (DuckDB dialect, tables as views under their names), used by the tests.
 BITCOIN_COMMENT_BODIES_SQL = "SELECT body FROM subreddit_comments WHERE topic = 'subreddit-Bitcoin'"
 
 TWEET_HASHTAG_COUNTS_SQL = """

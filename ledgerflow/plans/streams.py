@@ -22,7 +22,7 @@ from ..streaming.archive import archive_topic, read_archived
 from ..streaming.changelog import latest_values, publish_updates
 from ..streaming.runner import append_to_parquet, drain, read_sink
 
-# Reference SQL (DuckDB dialect) for the final state of the streaming jobs.
+# Expected-result SQL (DuckDB dialect) for the final state of the streaming jobs, used by the tests.
 STREAMING_AVG_PRICE_BY_PAIR_SQL = """
 SELECT FROMSYMBOL, TOSYMBOL, count(*) AS ticks, avg(PRICE) AS avg_price
 FROM price_ticks WHERE PRICE > 0 AND LASTUPDATE > 0 GROUP BY 1, 2"""
@@ -193,8 +193,8 @@ def streaming_eth_block_prices(spark: SparkSession, folder: str, symbol: str = "
 def stream_archive_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Replay tick files as a stream into a fresh archive, stopping and restarting midway.
 
-    The ticks are staged as files in two rounds. The copy job drains the
-    first round and stops; the second round of files is added and the job is
+    The ticks are staged as files in two stages. The copy job drains the
+    first stage and stops; the second stage of files is added and the job is
     restarted from its checkpoint, which must pick up exactly the new files.
     The stream writes its own folder, apart from any batch writer.
     """

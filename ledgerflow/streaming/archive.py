@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import field_value
-from ..operators.conform import verdicts, with_document
+from ..operators.conform import message_outcomes, with_document
 from ..schemas import Field, MAX_RECORDS_PER_FILE, TOPIC_FIELDS
 from ..sources.tables import AVRO
 from ..sources.topics import distinct_messages_stream, select_topics
@@ -38,9 +38,9 @@ def _write_tasks(rows: int) -> int:
 def archive_batch(batch: DataFrame, batch_id: int, fields: Sequence[Field], archive: str, rejects: str,
                   fmt: str = "parquet", max_records: int | None = None, keep_topic: bool = False) -> None:
     """Write one micro-batch: accepted rows to ``archive``, rejected messages to ``rejects``."""
-    judged = verdicts(with_document(batch), fields)
+    checked = message_outcomes(with_document(batch), fields)
     extra = ["topic"] if keep_topic else []
-    flat = judged.select(*[field_value("doc", f) for f in fields], *([F.col("topic").alias("_topic")]),
+    flat = checked.select(*[field_value("doc", f) for f in fields], *([F.col("topic").alias("_topic")]),
                          "partition", "offset", "key", "value", "accepted", "reason", "field")
     flat = flat.persist()
     try:

@@ -6,7 +6,7 @@ import math
 import pandas as pd
 import pytest
 
-from ledgerflow.operators.conform import conformed, decode_report, validate_topics, verdicts, with_document
+from ledgerflow.operators.conform import conformed, decode_report, validate_topics, message_outcomes, with_document
 from ledgerflow.schemas import BTC_BLOCK_FIELDS, ETH_BLOCK_FIELDS, TICK_FIELDS, TOPIC_FIELDS
 from ledgerflow.sources.topics import distinct_messages
 
@@ -17,14 +17,14 @@ ETH_COMPLETE = {
     "totalDifficulty": 15800000000000000000123, "transactions": ["t1"], "transactionsRoot": "0x6", "uncles": []}
 
 
-def judge(spark, fields, values):
+def check_values(spark, fields, values):
     rows = [(v.encode("utf-8") if isinstance(v, str) else v,) for v in values]
     df = with_document(spark.createDataFrame(rows, "value binary"))
-    return verdicts(df, fields)
+    return message_outcomes(df, fields)
 
 
 def outcome(spark, fields, value):
-    r = judge(spark, fields, [value]).first()
+    r = check_values(spark, fields, [value]).first()
     return r.reason, r.field
 
 
@@ -53,7 +53,7 @@ def test_tick_conformance(spark, value, expected):
 
 
 def test_tick_values_and_defaults(spark):
-    df = judge(spark, TICK_FIELDS, ['{"PRICE": 3, "other": 1}', '{"price": 3}'])
+    df = check_values(spark, TICK_FIELDS, ['{"PRICE": 3, "other": 1}', '{"price": 3}'])
     rows = conformed(df, TICK_FIELDS).collect()
     assert rows[0].PRICE == 3.0 and rows[0].TYPE == "" and rows[0].LASTUPDATE == 0
     assert rows[1].PRICE == 0.0
@@ -74,12 +74,12 @@ def test_bitcoin_conformance(spark, value, expected):
 def test_ethereum_requires_every_field(spark):
     missing = {k: v for k, v in ETH_COMPLETE.items() if k != "miner"}
     assert outcome(spark, ETH_BLOCK_FIELDS, json.dumps(missing)) == ("missing_required", "miner")
-    df = judge(spark, ETH_BLOCK_FIELDS, [json.dumps(ETH_COMPLETE)])
+    df = check_values(spark, ETH_BLOCK_FIELDS, [json.dumps(ETH_COMPLETE)])
     row = conformed(df, ETH_BLOCK_FIELDS).first()
     assert row.totalDifficulty == 1.58e22 and row.transactions == ["t1"] and row.uncles == []
 
 
-# Brute-force reference: Python's strict JSON reader plus the schema rules.
+# Brute-force check: Python's strict JSON reader plus the schema rules.
 def _strict_load(raw: bytes):
     def no_dupes(pairs):
         keys = [k for k, _ in pairs]
@@ -93,7 +93,7 @@ def _strict_load(raw: bytes):
     return json.loads(raw.decode("utf-8"), object_pairs_hook=no_dupes, parse_constant=no_constants)
 
 
-def _python_verdict(raw, fields):
+def _python_outcome(raw, fields):
     try:
         doc = _strict_load(bytes(raw))
     except Exception:
@@ -129,7 +129,7 @@ def test_validation_matches_brute_force(spark, data_root, which):
     got = validate_topics(distinct_messages(spark.read.parquet(path))).toPandas()
     raw = pd.read_parquet(path).drop_duplicates(["topic", "partition", "offset"])
     raw = raw[raw.topic.isin(list(TOPIC_FIELDS))]
-    expected = {(r.topic, r.partition, r.offset): _python_verdict(r.value, TOPIC_FIELDS[r.topic])
+    expected = {(r.topic, r.partition, r.offset): _python_outcome(r.value, TOPIC_FIELDS[r.topic])
                 for r in raw.itertuples()}
     actual = {(r.topic, r.partition, r.offset): (r.reason, r.field) for r in got.itertuples()}
     assert actual == expected
@@ -172,7 +172,7 @@ def test_archive_matches_brute_force(spark, odd, topic):
     raw = pd.read_parquet(f"{odd}/topic_messages.parquet").drop_duplicates(["topic", "partition", "offset"])
     raw = raw[raw.topic == topic]
     want = sorted((_python_conform(r.value, fields) for r in raw.itertuples()
-                   if _python_verdict(r.value, fields) == (None, None)), key=repr)
+                   if _python_outcome(r.value, fields) == (None, None)), key=repr)
     got_df = query(spark, odd)
     if topic.startswith("subreddit-"):
         got_df = got_df.filter(got_df.topic == topic).drop("topic")

@@ -43,7 +43,7 @@ def test_ticks_are_aggregated_before_the_join(spark, sf001):
     assert "Aggregate [_groupingexpression" in plan[join_at:] or "sum(PRICE" in plan[join_at:]
 
 
-def test_messages_are_judged_before_the_shuffle(spark, sf001):
+def test_messages_are_checked_before_the_shuffle(spark, sf001):
     plan = executed(quality.validate_messages(spark, sf001))
     for line in plan.splitlines():
         if "Exchange hashpartitioning" in line:
