@@ -104,7 +104,7 @@ WHERE a.chain = 'btc'"""
 
 
 def _shared(spark: SparkSession, folder: str):
-    views = register_views(spark, folder)
+    views = register_views(spark, folder, ("rates", "blocks"))
     return views["blocks"], views["rates"]
 
 
@@ -134,7 +134,7 @@ def eth_block_prices_usd(spark: SparkSession, folder: str, quote: str = "USD") -
 
 def btc_block_prices(spark: SparkSession, folder: str, symbol: str = "BTC", quote: str = "USD") -> DataFrame:
     """BTC/USD price at each Bitcoin block with a known time."""
-    views = register_views(spark, folder)
+    views = register_views(spark, folder, ("rates", "btc_blocks"))
     blocks = views["btc_blocks"].filter(F.col("time") != 0)
     return block_prices(blocks, views["rates"], symbol=symbol, quote=quote, time_col="time")
 

@@ -13,19 +13,26 @@ from ..operators.ticks import valid_ticks
 from ..sources.tables import read_table
 
 
-def register_views(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Register ``rates``, ``blocks``, ``btc_blocks`` and ``comments`` as temp views."""
-    views = {
-        "rates": valid_ticks(read_table(spark, folder, "price_ticks")),
-        "blocks": read_table(spark, folder, "eth_blocks"),
-        "btc_blocks": read_table(spark, folder, "btc_blocks"),
-        "comments": read_table(spark, folder, "subreddit_comments"),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+_SOURCES = {
+    "rates": ("price_ticks", valid_ticks),
+    "blocks": ("eth_blocks", None),
+    "btc_blocks": ("btc_blocks", None),
+    "comments": ("subreddit_comments", None),
+}
+
+
+def register_views(spark: SparkSession, folder: str,
+                   names=("rates", "blocks", "btc_blocks", "comments")) -> dict[str, DataFrame]:
+    """Register the named views (by default all four) and return them."""
+    views = {}
+    for name in names:
+        table, clean = _SOURCES[name]
+        df = read_table(spark, folder, table)
+        views[name] = clean(df) if clean else df
+        views[name].createOrReplaceTempView(name)
     return views
 
 
 def rates(spark: SparkSession, folder: str) -> DataFrame:
     """The shared valid-tick relation, registered as ``rates``."""
-    return register_views(spark, folder)["rates"]
+    return register_views(spark, folder, ("rates",))["rates"]
