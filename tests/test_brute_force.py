@@ -198,3 +198,17 @@ def test_top_block_words(spark, odd):
     assert len(got) <= 100
     assert {w for w, c in counts.items() if c > n / 100} <= set(got)
     assert all(counts[w] >= n / 200 and abs(c - counts[w]) <= 0.01 * counts[w] for w, c in got.items())
+
+
+def test_approx_miners_within_band_beyond_exact_range(spark):
+    from pyspark.sql import functions as F
+    from ledgerflow.operators.blocks import approx_miners_by_day
+    # Made-up miners: day one has 40,000 distinct addresses (sketch in estimation mode),
+    # day two has 7 (exact mode), each address repeated to check repeats do not count.
+    big = spark.range(80_000).select((F.lit(1591747200) + F.col("id") % 1000).alias("timestamp"),
+                                     F.concat(F.lit("0xM"), (F.col("id") % 40_000).cast("string")).alias("miner"))
+    small = spark.range(21).select((F.lit(1591833600) + F.col("id")).alias("timestamp"),
+                                   F.concat(F.lit("0xm"), (F.col("id") % 7).cast("string")).alias("miner"))
+    got = {str(r.day): r.miners_estimate for r in approx_miners_by_day(big.unionByName(small)).collect()}
+    assert abs(got["2020-06-10"] - 40_000) <= 0.05 * 40_000
+    assert got["2020-06-11"] == 7
