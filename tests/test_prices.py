@@ -99,3 +99,16 @@ def test_block_stats(blocks):
     assert avg_gas_used(blocks).first().avg_gas_used == 250.0
     assert block_count(blocks).first().block_count == 4
     assert distinct_miners(blocks).first().miner_count == 3
+
+
+def test_sql_over_registered_views_matches_operators(spark, sf001):
+    from ledgerflow.plans.market import avg_price_by_pair as avg_query
+    from ledgerflow.plans.views import register_views
+    register_views(spark, sf001)
+    by_sql = {(r.FROMSYMBOL, r.TOSYMBOL): r.p for r in spark.sql(
+        "SELECT FROMSYMBOL, TOSYMBOL, avg(PRICE) AS p FROM rates GROUP BY FROMSYMBOL, TOSYMBOL").collect()}
+    by_api = {(r.FROMSYMBOL, r.TOSYMBOL): r.avg_price for r in avg_query(spark, sf001).collect()}
+    assert by_sql.keys() == by_api.keys()
+    assert all(by_sql[k] == pytest.approx(by_api[k], rel=1e-12) for k in by_sql)
+    assert spark.sql("SELECT count(*) AS n FROM rates WHERE PRICE <= 0 OR LASTUPDATE <= 0").first().n == 0
+    assert spark.sql("SELECT count(*) AS n FROM blocks").first().n == spark.read.parquet(f"{sf001}/eth_blocks.parquet").count()
