@@ -72,13 +72,16 @@ def price_frame_messages(frames: DataFrame, subscriptions=DEFAULT_SUBSCRIPTIONS,
     Anything unparseable is dropped, never raised.
     """
     parsed = with_document(frames.select(F.col(frame_col).alias("frame")), F.encode(F.col("frame"), "UTF-8"))
-    wanted = F.array(*[F.lit("~".join(s)) for s in subscriptions])
+    def triple(market, base, quote):
+        return F.struct(market.alias("market"), base.alias("base"), quote.alias("quote"))
+
+    wanted = F.array(*[triple(F.lit(m), F.lit(b), F.lit(q)) for m, b, q in subscriptions])
     market, base, quote = (string_member("doc", n) for n in ("MARKET", "FROMSYMBOL", "TOSYMBOL"))
     kept = parsed.filter(
         F.col("doc").isNotNull() & is_object("doc")
         & (string_member("doc", "TYPE") == F.lit(PRICE_FRAME_TYPE))
-        & F.array_contains(wanted, F.concat_ws("~", market, base, quote))
-        & market.isNotNull() & base.isNotNull() & quote.isNotNull())
+        & market.isNotNull() & base.isNotNull() & quote.isNotNull()
+        & F.array_contains(wanted, triple(market, base, quote)))
     return envelopes(kept, topic, utf8_bytes(string_member("doc", "FROMSYMBOL")),
                      F.encode(F.col("frame"), "UTF-8"))
 
