@@ -189,3 +189,16 @@ def test_message_folder_round_trip_and_query_lifecycle(spark, work):
     assert sorted(bytes(r.value).decode() for r in got) == ['{"hash": "0xa"}', '{"hash": "0xb"}']
     assert {r.topic for r in got} == {"eth-block"}
     drain(print_stream(stream, rows=5, checkpoint=f"{work}/ckpt-console"))
+
+
+def test_archive_writes_avro(spark, work):
+    source = f"{work}/src"
+    blocks = [json.dumps({"tx": [f"t{i}"], "hash": f"h{i}", "height": i}) for i in range(3)]
+    envelopes(spark, "btc-block", blocks + ['{"hash": "no-tx"}']).write.parquet(source)
+    drain(archive_topic(stream_of(spark, source), "btc-block", f"{work}/archive", f"{work}/rejects",
+                        f"{work}/ckpt", fmt="avro"))
+    rows = read_archived(spark, f"{work}/archive", fmt="avro").collect()
+    assert sorted((r.hash, r.height, r.tx) for r in rows) == [("h0", 0, ["t0"]), ("h1", 1, ["t1"]), ("h2", 2, ["t2"])]
+    assert len(glob.glob(f"{work}/archive/**/*.avro", recursive=True)) == 3
+    rejects = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/rejects").collect()
+    assert [(r.reason, r.field) for r in rejects] == [("missing_required", "tx")]
