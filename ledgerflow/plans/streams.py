@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from ..functions.codec import big_endian_long
 from ..schemas import BTC_BLOCK_TOPIC, COMMENT_TOPICS, ETH_BLOCK_TOPIC, MAX_RECORDS_PER_FILE, TICK_TOPIC
 from ..session import new_work_dir, use_rocksdb_state
-from ..sources.tables import path_exists, read_table, read_table_stream
+from ..sources.tables import path_exists, read_table, read_table_stream, table_exists
 from ..sources.topics import broker_available, read_broker, read_message_stream, write_message_folder
 from ..streaming import speed, words
-from ..streaming.archive import archive_topic, read_archived
+from ..streaming.archive import archive_schema, archive_topic, read_archived
 from ..streaming.changelog import latest_values, publish_updates
 from ..streaming.runner import append_to_parquet, drain, read_sink
 
@@ -46,35 +46,35 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table_stream(spark, folder, "topic_messages")
 
 
-def _archive(spark: SparkSession, folder: str, topic: str, work: str, fmt: str = "parquet") -> str:
+def _archive(spark: SparkSession, folder: str, topic: str, work: str, fmt: str = "parquet") -> DataFrame:
     writer = archive_topic(_messages(spark, folder), topic, f"{work}/archive/{topic}",
                            f"{work}/rejects/{topic}", f"{work}/checkpoints/{topic}", fmt=fmt)
     drain(writer)
-    return f"{work}/archive/{topic}"
+    return read_archived(spark, f"{work}/archive/{topic}", fmt, archive_schema(topic))
 
 
 def archive_price_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the exchange-rate topic into the tick table (200 rows per file at most)."""
     work = new_work_dir(spark, "archive-ticks")
-    return read_archived(spark, _archive(spark, folder, TICK_TOPIC, work))
+    return _archive(spark, folder, TICK_TOPIC, work)
 
 
 def archive_eth_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the Ethereum block topic into the block table (20 rows per file at most)."""
     work = new_work_dir(spark, "archive-eth")
-    return read_archived(spark, _archive(spark, folder, ETH_BLOCK_TOPIC, work))
+    return _archive(spark, folder, ETH_BLOCK_TOPIC, work)
 
 
 def archive_btc_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the Bitcoin block topic into the block table (one row per file)."""
     work = new_work_dir(spark, "archive-btc")
-    return read_archived(spark, _archive(spark, folder, BTC_BLOCK_TOPIC, work))
+    return _archive(spark, folder, BTC_BLOCK_TOPIC, work)
 
 
 def archive_reddit_comments(spark: SparkSession, folder: str, topics=COMMENT_TOPICS) -> DataFrame:
     """Archive each community topic into its own folder; rows carry their topic."""
     work = new_work_dir(spark, "archive-comments")
-    parts = [read_archived(spark, _archive(spark, folder, t, work)) for t in topics]
+    parts = [_archive(spark, folder, t, work) for t in topics]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -100,10 +100,13 @@ def archive_all_topics(spark: SparkSession, folder: str, fmt: str = "avro") -> D
             raise RuntimeError(f"archive query {query.name} failed: {query.exception()}")
     parts = []
     for topic, cap in MAX_RECORDS_PER_FILE.items():
-        files = (read_archived(spark, f"{work}/archive/{topic}", fmt)
+        files = (read_archived(spark, f"{work}/archive/{topic}", fmt, archive_schema(topic))
                  .groupBy(F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("n"))
                  .select(F.lit(topic).alias("topic"), F.lit(cap).alias("cap"), "n", F.lit(False).alias("rejected")))
-        rejects = (spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/rejects/{topic}")
+        rejected_rows = (spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/rejects/{topic}")
+                         if table_exists(spark, f"{work}/rejects/{topic}")
+                         else spark.createDataFrame([], "topic string"))
+        rejects = (rejected_rows
                    .select(F.lit(topic).alias("topic"), F.lit(cap).alias("cap"),
                            F.lit(1).cast("bigint").alias("n"), F.lit(True).alias("rejected")))
         parts += [files, rejects]

@@ -17,11 +17,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.json import field_value
 from ..operators.conform import message_outcomes, with_document
-from ..schemas import Field, MAX_RECORDS_PER_FILE, TOPIC_FIELDS
-from ..sources.tables import AVRO
+from ..schemas import Field, MAX_RECORDS_PER_FILE, TOPIC_FIELDS, struct_of
+from ..sources.tables import AVRO, table_exists
 from ..sources.topics import distinct_messages_stream, select_topics
 
 _FORMATS = {"avro": AVRO, "parquet": "parquet"}
@@ -45,17 +46,20 @@ def archive_batch(batch: DataFrame, batch_id: int, fields: Sequence[Field], arch
     flat = flat.persist()
     try:
         counts = {r.accepted: r["count"] for r in flat.groupBy("accepted").count().collect()}
-        accepted = (flat.filter("accepted")
-                    .select(*[f.name for f in fields], *[F.col("_topic").alias(c) for c in extra])
-                    .coalesce(_write_tasks(counts.get(True, 0))))
-        writer = accepted.write.mode("overwrite").format(_FORMATS.get(fmt, fmt))
-        if max_records:
-            writer = writer.option("maxRecordsPerFile", int(max_records))
-        writer.save(f"{archive}/batch-{batch_id:09d}")
-        (flat.filter(~F.col("accepted"))
-         .select(F.col("_topic").alias("topic"), "partition", "offset", "key", "value", "reason", "field")
-         .coalesce(_write_tasks(counts.get(False, 0)))
-         .write.mode("overwrite").parquet(f"{rejects}/batch-{batch_id:09d}"))
+        # Batches that only advance the watermark hold no rows and write no files.
+        if counts.get(True, 0):
+            accepted = (flat.filter("accepted")
+                        .select(*[f.name for f in fields], *[F.col("_topic").alias(c) for c in extra])
+                        .coalesce(_write_tasks(counts[True])))
+            writer = accepted.write.mode("overwrite").format(_FORMATS.get(fmt, fmt))
+            if max_records:
+                writer = writer.option("maxRecordsPerFile", int(max_records))
+            writer.save(f"{archive}/batch-{batch_id:09d}")
+        if counts.get(False, 0):
+            (flat.filter(~F.col("accepted"))
+             .select(F.col("_topic").alias("topic"), "partition", "offset", "key", "value", "reason", "field")
+             .coalesce(_write_tasks(counts[False]))
+             .write.mode("overwrite").parquet(f"{rejects}/batch-{batch_id:09d}"))
     finally:
         flat.unpersist()
 
@@ -85,7 +89,27 @@ def archive_topic(messages: DataFrame, topic: str, archive: str, rejects: str, c
             .queryName(f"archive-{topic}"))
 
 
-def read_archived(spark: SparkSession, archive: str, fmt: str = "parquet") -> DataFrame:
-    """Every row archived under ``archive`` by ``archive_topic``."""
-    return (spark.read.format(_FORMATS.get(fmt, fmt)).option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*." + ("avro" if fmt == "avro" else "parquet")).load(archive))
+def archive_schema(topic: str, fields: Sequence[Field] | None = None,
+                   keep_topic: bool | None = None) -> T.StructType:
+    """Row type of a topic's archive: its schema's fields, plus ``topic`` for comment topics."""
+    fields = tuple(fields or TOPIC_FIELDS[topic])
+    if keep_topic is None:
+        keep_topic = topic.startswith("subreddit-")
+    schema = struct_of(fields)
+    if keep_topic:
+        schema = schema.add("topic", T.StringType(), False)
+    return schema
+
+
+def read_archived(spark: SparkSession, archive: str, fmt: str = "parquet",
+                  schema: T.StructType | None = None) -> DataFrame:
+    """Every row archived under ``archive`` by ``archive_topic``.
+
+    With ``schema``, a topic that has archived nothing yet reads as an empty table.
+    """
+    if schema is not None and not table_exists(spark, archive):
+        return spark.createDataFrame([], schema)
+    reader = spark.read.format(_FORMATS.get(fmt, fmt)).option("recursiveFileLookup", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.option("pathGlobFilter", "*." + ("avro" if fmt == "avro" else "parquet")).load(archive)
