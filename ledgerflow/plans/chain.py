@@ -95,11 +95,13 @@ FROM d, range(1, len(transactions) + 1) AS t(i)"""
 MERGE_ETH_BLOCKS_BY_HASH_SQL = "SELECT DISTINCT ON (hash) * FROM eth_blocks"
 
 RESOLVE_ANNOUNCED_ETH_BLOCKS_SQL = """
-SELECT a.announced_at, b.* FROM block_announcements a JOIN eth_blocks b ON a.hash = b.hash
+SELECT timezone('UTC', a.announced_at) AS announced_at, b.*
+FROM block_announcements a JOIN eth_blocks b ON a.hash = b.hash
 WHERE a.chain = 'eth'"""
 
 RESOLVE_ANNOUNCED_BTC_BLOCKS_SQL = """
-SELECT a.announced_at, b.* FROM block_announcements a JOIN btc_blocks b ON a.hash = b.hash
+SELECT timezone('UTC', a.announced_at) AS announced_at, b.*
+FROM block_announcements a JOIN btc_blocks b ON a.hash = b.hash
 WHERE a.chain = 'btc'"""
 
 
