@@ -94,31 +94,38 @@ def archive_all_topics(spark: SparkSession, folder: str, fmt: str = "avro") -> D
         writer = archive_topic(messages, topic, f"{work}/archive/{topic}", f"{work}/rejects/{topic}",
                                f"{work}/checkpoints/{topic}", fmt=fmt)
         queries.append(writer.trigger(availableNow=True).start())
+    failed = None
     for query in queries:
         query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(f"archive query {query.name} failed: {query.exception()}")
-    parts = []
+        if failed is None and query.exception() is not None:
+            failed = query
+            for other in queries:
+                if other.isActive:
+                    other.stop()
+    if failed is not None:
+        raise RuntimeError(f"archive query {failed.name} failed: {failed.exception()}")
+    # One row per configured topic, so a topic that archived nothing still shows up.
+    parts = [spark.createDataFrame([(t, cap, 0, "topic") for t, cap in MAX_RECORDS_PER_FILE.items()],
+                                   "topic string, cap int, n bigint, kind string")]
     for topic, cap in MAX_RECORDS_PER_FILE.items():
         files = (read_archived(spark, f"{work}/archive/{topic}", fmt, archive_schema(topic))
                  .groupBy(F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("n"))
-                 .select(F.lit(topic).alias("topic"), F.lit(cap).alias("cap"), "n", F.lit(False).alias("rejected")))
-        rejected_rows = (spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/rejects/{topic}")
-                         if table_exists(spark, f"{work}/rejects/{topic}")
-                         else spark.createDataFrame([], "topic string"))
-        rejects = (rejected_rows
-                   .select(F.lit(topic).alias("topic"), F.lit(cap).alias("cap"),
-                           F.lit(1).cast("bigint").alias("n"), F.lit(True).alias("rejected")))
-        parts += [files, rejects]
+                 .select(F.lit(topic).alias("topic"), F.lit(cap).alias("cap"), "n", F.lit("file").alias("kind")))
+        parts.append(files)
+        if table_exists(spark, f"{work}/rejects/{topic}"):
+            rejects = (spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/rejects/{topic}")
+                       .select(F.lit(topic).alias("topic"), F.lit(cap).alias("cap"),
+                               F.lit(1).cast("bigint").alias("n"), F.lit("reject").alias("kind")))
+            parts.append(rejects)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    kept = ~F.col("rejected")
+    is_file, is_reject = F.col("kind") == "file", F.col("kind") == "reject"
     return (out.groupBy("topic", "cap")
-            .agg(F.coalesce(F.sum(F.when(kept, F.col("n"))), F.lit(0)).cast("bigint").alias("archived"),
-                 F.count(F.when(F.col("rejected"), 1)).alias("rejected"),
-                 F.count(F.when(kept, 1)).alias("files"),
-                 F.coalesce(F.max(F.when(kept, F.col("n"))), F.lit(0)).cast("bigint").alias("largest_file"))
+            .agg(F.coalesce(F.sum(F.when(is_file, F.col("n"))), F.lit(0)).cast("bigint").alias("archived"),
+                 F.count(F.when(is_reject, 1)).alias("rejected"),
+                 F.count(F.when(is_file, 1)).alias("files"),
+                 F.coalesce(F.max(F.when(is_file, F.col("n"))), F.lit(0)).cast("bigint").alias("largest_file"))
             .select("topic", "archived", "rejected", "files", "largest_file", F.col("cap").alias("file_cap")))
 
 

@@ -202,3 +202,21 @@ def test_archive_writes_avro(spark, work):
     assert len(glob.glob(f"{work}/archive/**/*.avro", recursive=True)) == 3
     rejects = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/rejects").collect()
     assert [(r.reason, r.field) for r in rejects] == [("missing_required", "tx")]
+
+
+def test_all_topic_archives_agree_with_validation(spark, odd):
+    import math
+    from ledgerflow.plans import quality, streams
+    summary = {r.topic: r for r in streams.archive_all_topics(spark, odd).collect()}
+    outcomes = quality.ingest_quality_by_topic(spark, odd).collect()
+    accepted = {r.topic: r.messages for r in outcomes if r.outcome == "accepted"}
+    rejected = {}
+    for r in outcomes:
+        if r.outcome != "accepted":
+            rejected[r.topic] = rejected.get(r.topic, 0) + r.messages
+    assert set(summary) == {"btc-block", "eth-block", "exchange-rates", "subreddit-Bitcoin", "subreddit-ethereum"}
+    for topic, row in summary.items():
+        assert row.archived == accepted.get(topic, 0)
+        assert row.rejected == rejected.get(topic, 0)
+        assert row.largest_file <= row.file_cap
+        assert row.files >= math.ceil(row.archived / row.file_cap)
