@@ -30,15 +30,15 @@ _ROCKSDB = RECOMMENDED_CONF["spark.sql.streaming.stateStore.providerClass"]
 
 
 def build_session(master: str = "local[*]", app_name: str = "ledgerflow",
-                  shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+                  shuffle_partitions: int | None = None, conf: dict[str, str] | None = None) -> SparkSession:
+    """Create or reuse a session with the recommended settings, overridden by ``conf``."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
+    settings = dict(RECOMMENDED_CONF)
     if shuffle_partitions is not None:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in extra.items():
-        builder = builder.config(key.replace("__", "."), value)
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    settings.update(conf or {})
+    for key, value in settings.items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
