@@ -190,14 +190,13 @@ def streaming_block_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_eth_block_prices(spark: SparkSession, folder: str, symbol: str = "ETH") -> DataFrame:
-    """ETH price per block with blocks and ticks both arriving as streams."""
-    use_rocksdb_state(spark)
+    """ETH price per block with blocks and ticks both arriving as streams, in any order."""
     work = new_work_dir(spark, "stream-block-prices")
-    state = speed.bucket_state(read_table_stream(spark, folder, "eth_blocks"),
-                               read_table_stream(spark, folder, "price_ticks"), symbol)
-    drain(publish_updates(state, f"{work}/changelog", f"{work}/checkpoint",
-                          transform=speed.prices_from_buckets))
-    return latest_values(spark, f"{work}/changelog", ["hash", "timestamp"])
+    writer = speed.block_price_writer(read_table_stream(spark, folder, "eth_blocks"),
+                                      read_table_stream(spark, folder, "price_ticks"), f"{work}/tables",
+                                      f"{work}/checkpoint", symbol)
+    drain(writer)
+    return speed.latest_block_prices(spark, f"{work}/tables")
 
 
 def stream_archive_replay(spark: SparkSession, folder: str) -> DataFrame:

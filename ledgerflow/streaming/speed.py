@@ -1,8 +1,9 @@
 """Speed-layer aggregates kept up to date as ticks and blocks arrive.
 
 These are streaming counterparts of batch questions. Late rows count like any
-other, so no watermark bounds them; state is per key (pair, miner or bucket),
-which grows with the number of keys, not with rows.
+other, so no watermark bounds them; state is per key (pair or miner), which
+grows with the number of keys, not with rows. Block prices keep their state in
+tables partitioned by day instead, so no key ever holds a collection.
 """
 
 from __future__ import annotations
@@ -41,27 +42,98 @@ def stats_from_miner_totals(per_miner: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("miner_count"))
 
 
-def bucket_state(blocks: DataFrame, ticks: DataFrame, symbol: str = "ETH", width: int = 60) -> DataFrame:
-    """Per nearest-minute bucket: tick sum and count and the set of (hash, timestamp) seen so far.
-
-    Blocks and ticks are merged into one stream keyed by bucket, so whichever
-    arrives first waits in its bucket's state for the other. A bucket holds
-    only the blocks of one minute.
-    """
-    b = blocks.select(nearest_bucket("timestamp", width).alias("bucket"),
-                      F.struct("hash", "timestamp").alias("block"),
-                      F.lit(None).cast("double").alias("price"))
+def block_price_events(blocks: DataFrame, ticks: DataFrame, symbol: str = "ETH", width: int = 60) -> DataFrame:
+    """One stream of block and tick events, each with its nearest-minute bucket and UTC day."""
+    b = blocks.select(F.lit(False).alias("is_tick"), nearest_bucket("timestamp", width).alias("bucket"),
+                      "hash", "timestamp", F.lit(None).cast("double").alias("price"))
     t = for_pair(valid_ticks(ticks), symbol).select(
-        nearest_bucket("LASTUPDATE", width).alias("bucket"),
-        F.lit(None).cast("struct<hash:string,timestamp:bigint>").alias("block"),
+        F.lit(True).alias("is_tick"), nearest_bucket("LASTUPDATE", width).alias("bucket"),
+        F.lit(None).cast("string").alias("hash"), F.lit(None).cast("bigint").alias("timestamp"),
         F.col("PRICE").alias("price"))
-    return (b.unionByName(t).groupBy("bucket")
-            .agg(F.sum("price").alias("price_sum"), F.count("price").alias("ticks"),
-                 F.collect_set("block").alias("blocks")))
+    day = F.floor(F.col("bucket") * width / 86400).cast("int")
+    return b.unionByName(t).withColumn("day", day)
+
+
+def _history(spark, path: str, batch_id: int, upto: bool = False) -> DataFrame | None:
+    from ..sources.tables import table_exists
+    if not table_exists(spark, path):
+        return None
+    log = spark.read.parquet(path)
+    return log.filter(F.col("batch") <= batch_id if upto else F.col("batch") < batch_id)
 
 
-def prices_from_buckets(buckets: DataFrame) -> DataFrame:
-    """(hash, timestamp, avg_price) of the blocks of buckets that have ticks."""
-    priced = buckets.filter(F.col("ticks") > 0)
-    return priced.select(F.explode("blocks").alias("b"), (F.col("price_sum") / F.col("ticks")).alias("avg_price")) \
-        .select(F.col("b.hash").alias("hash"), F.col("b.timestamp").alias("timestamp"), "avg_price")
+def _write(df: DataFrame, path: str, batch_id: int) -> None:
+    # Only this batch's (day, batch) folders are replaced, so a retry rewrites its own output.
+    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
+
+
+def price_blocks_batch(events: DataFrame, batch_id: int, work: str) -> None:
+    """Apply one micro-batch of block and tick events and publish the prices it changes.
+
+    ``work`` holds three tables partitioned by (day, batch): ``totals`` (the
+    running tick sum and count of each bucket, one row per bucket per batch
+    that touched it), ``blocks`` (each distinct (hash, timestamp) once, with
+    its bucket) and ``prices`` (the prices each batch changed). A batch reads
+    only earlier batches, so a retried batch writes the same rows; reads are
+    limited to the days the batch touches by partition pruning.
+    """
+    spark = events.sparkSession
+    ev = events.persist()
+    try:
+        deltas = (ev.filter("is_tick").groupBy("day", "bucket")
+                  .agg(F.sum("price").alias("s"), F.count(F.lit(1)).alias("n")))
+        arrived = ev.filter(~F.col("is_tick")).select("day", "bucket", "hash", "timestamp").distinct()
+        days = ev.select("day").distinct()
+
+        prev_totals = _history(spark, f"{work}/totals", batch_id)
+        if prev_totals is not None:
+            latest = (prev_totals.join(F.broadcast(days), "day", "left_semi")
+                      .groupBy("day", "bucket").agg(F.max_by(F.struct("s", "n"), "batch").alias("t"))
+                      .select("day", "bucket", F.col("t.s").alias("s0"), F.col("t.n").alias("n0")))
+            totals = (deltas.join(latest, ["day", "bucket"], "left")
+                      .select("day", "bucket", (F.coalesce("s0", F.lit(0.0)) + F.col("s")).alias("s"),
+                              (F.coalesce("n0", F.lit(0)) + F.col("n")).alias("n")))
+        else:
+            totals = deltas
+        _write(totals, f"{work}/totals", batch_id)
+
+        known = _history(spark, f"{work}/blocks", batch_id)
+        fresh = arrived
+        if known is not None:
+            fresh = arrived.join(known.join(F.broadcast(days), "day", "left_semi"),
+                                 ["day", "bucket", "hash", "timestamp"], "left_anti")
+        _write(fresh, f"{work}/blocks", batch_id)
+
+        touched = deltas.select("day", "bucket").unionByName(fresh.select("day", "bucket")).distinct()
+        blocks_now = _history(spark, f"{work}/blocks", batch_id, upto=True)
+        totals_now = _history(spark, f"{work}/totals", batch_id, upto=True)
+        if blocks_now is None or totals_now is None:
+            return
+        current = (totals_now.join(touched, ["day", "bucket"], "left_semi")
+                   .groupBy("day", "bucket").agg(F.max_by(F.struct("s", "n"), "batch").alias("t"))
+                   .filter(F.col("t.n") > 0))
+        priced = (blocks_now.join(touched, ["day", "bucket"], "left_semi")
+                  .join(current, ["day", "bucket"], "inner")
+                  .select("day", "hash", "timestamp", (F.col("t.s") / F.col("t.n")).alias("avg_price")))
+        _write(priced, f"{work}/prices", batch_id)
+    finally:
+        ev.unpersist()
+
+
+def block_price_writer(blocks: DataFrame, ticks: DataFrame, work: str, checkpoint: str,
+                       symbol: str = "ETH", width: int = 60):
+    """A stream writer keeping block prices up to date as blocks and ticks arrive in any order."""
+    events = block_price_events(blocks, ticks, symbol, width)
+    return (events.writeStream.foreachBatch(lambda batch, batch_id: price_blocks_batch(batch, batch_id, work))
+            .option("checkpointLocation", checkpoint))
+
+
+def latest_block_prices(spark, work: str) -> DataFrame:
+    """(hash, timestamp, avg_price): the latest published price of every priced block."""
+    from ..sources.tables import table_exists
+    if not table_exists(spark, f"{work}/prices"):
+        return spark.createDataFrame([], "hash string, timestamp bigint, avg_price double")
+    prices = spark.read.parquet(f"{work}/prices")
+    latest = prices.groupBy("hash", "timestamp").agg(F.max_by("avg_price", "batch").alias("avg_price"))
+    return latest.select("hash", "timestamp", "avg_price")

@@ -144,9 +144,10 @@ def test_speed_layer_equals_batch_across_restarts(spark, sf001, work):
     b1, b2 = blocks.randomSplit([1.0, 1.0], seed=12)
 
     def run_prices():
-        state = speed.bucket_state(spark.readStream.schema(blocks.schema).parquet(f"{work}/blocks"),
-                                   spark.readStream.schema(ticks.schema).parquet(f"{work}/ticks"))
-        drain(publish_updates(state, f"{work}/prices", f"{work}/ckpt-prices", transform=speed.prices_from_buckets))
+        writer = speed.block_price_writer(spark.readStream.schema(blocks.schema).parquet(f"{work}/blocks"),
+                                          spark.readStream.schema(ticks.schema).parquet(f"{work}/ticks"),
+                                          f"{work}/prices", f"{work}/ckpt-prices")
+        drain(writer)
 
     def run_avg():
         running = speed.running_avg_price(spark.readStream.schema(ticks.schema).parquet(f"{work}/ticks"))
@@ -162,7 +163,7 @@ def test_speed_layer_equals_batch_across_restarts(spark, sf001, work):
     run_prices()
     run_avg()
 
-    streamed = {(r.hash, r.timestamp): r.avg_price for r in latest_values(spark, f"{work}/prices", ["hash", "timestamp"]).collect()}
+    streamed = {(r.hash, r.timestamp): r.avg_price for r in speed.latest_block_prices(spark, f"{work}/prices").collect()}
     batch = {(r.hash, r.timestamp): r.avg_price for r in block_prices(blocks, valid_ticks(ticks), as_epoch=True).collect()}
     assert streamed.keys() == batch.keys()
     assert all(abs(streamed[k] - batch[k]) <= 1e-9 * abs(batch[k]) for k in batch)
@@ -220,3 +221,31 @@ def test_all_topic_archives_agree_with_validation(spark, odd):
         assert row.rejected == rejected.get(topic, 0)
         assert row.largest_file <= row.file_cap
         assert row.files >= math.ceil(row.archived / row.file_cap)
+
+
+def test_block_price_batches_are_retry_safe(spark, work):
+    from ledgerflow.streaming import speed
+    from ledgerflow.schemas import TICK_FIELDS
+    t0 = 1591747200
+
+    def ticks(rows):
+        full = []
+        for price, updated in rows:
+            rec = {f.name: f.default for f in TICK_FIELDS}
+            rec.update(FROMSYMBOL="ETH", TOSYMBOL="USD", PRICE=float(price), LASTUPDATE=updated)
+            full.append(tuple(rec[f.name] for f in TICK_FIELDS))
+        return spark.createDataFrame(full, ", ".join(f"{f.name} {f.ddl}" for f in TICK_FIELDS))
+
+    # Made-up blocks and ticks: block 0xa arrives before any tick of its minute.
+    blocks = spark.createDataFrame([("0xa", t0 + 10), ("0xa", t0 + 10)], "hash string, timestamp bigint")
+    first = speed.block_price_events(blocks, ticks([(100, t0 + 40)]))     # tick in the next minute only
+    speed.price_blocks_batch(first, 0, work)
+    speed.price_blocks_batch(first, 0, work)                               # a retried batch
+    assert speed.latest_block_prices(spark, work).collect() == []
+    second = speed.block_price_events(blocks.limit(0), ticks([(200, t0), (400, t0 + 20)]))
+    speed.price_blocks_batch(second, 1, work)
+    speed.price_blocks_batch(second, 1, work)
+    assert [(r.hash, r.avg_price) for r in speed.latest_block_prices(spark, work).collect()] == [("0xa", 300.0)]
+    third = speed.block_price_events(blocks.limit(0), ticks([(600, t0 - 29)]))
+    speed.price_blocks_batch(third, 2, work)
+    assert [(r.hash, r.avg_price) for r in speed.latest_block_prices(spark, work).collect()] == [("0xa", 400.0)]
