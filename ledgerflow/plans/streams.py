@@ -169,22 +169,21 @@ def streaming_avg_price_by_pair(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_block_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Running block count, mean transactions, mean gas and distinct miners of the block stream.
 
-    Per-miner totals are the stream's state; after every micro-batch the
-    totals as of that batch are published under ``totals/batch=<id>``.
+    Per-miner totals are the stream's state. After every micro-batch the
+    changed miners are rolled into a snapshot of all miners' totals, and the
+    stream's totals as of that batch are published under ``totals/batch=<id>``.
     """
     use_rocksdb_state(spark)
     work = new_work_dir(spark, "stream-block-stats")
     per_miner = speed.miner_totals(read_table_stream(spark, folder, "eth_blocks"))
 
-    def emit_totals(_rows: DataFrame, batch_id: int) -> None:
-        current = latest_values(spark, f"{work}/changes", ["miner"], up_to_batch=batch_id)
-        speed.stats_from_miner_totals(current).write.mode("overwrite").parquet(
-            f"{work}/totals/batch={batch_id}")
+    def emit_totals(changed: DataFrame, batch_id: int) -> None:
+        snapshot = speed.roll_miner_snapshot(changed, batch_id, f"{work}/snapshots")
+        speed.stats_from_miner_totals(snapshot).write.mode("overwrite").parquet(f"{work}/totals/batch={batch_id}")
 
     drain(publish_updates(per_miner, f"{work}/changes", f"{work}/checkpoint", on_batch=emit_totals))
-    if path_exists(spark, f"{work}/changes"):
-        current = latest_values(spark, f"{work}/changes", ["miner"])
-    else:
+    current = speed.latest_snapshot(spark, f"{work}/snapshots", 1 << 62)
+    if current is None:
         current = spark.createDataFrame([], "miner string, rows bigint, txs bigint, gas bigint")
     return speed.stats_from_miner_totals(current)
 

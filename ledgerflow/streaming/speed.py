@@ -42,6 +42,35 @@ def stats_from_miner_totals(per_miner: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("miner_count"))
 
 
+def latest_snapshot(spark, path: str, before_batch: int) -> DataFrame | None:
+    """The newest ``batch=<id>`` snapshot under ``path`` older than ``before_batch``, or None."""
+    from ..sources.tables import table_exists
+    if not table_exists(spark, path):
+        return None
+    newest = (spark.read.parquet(path).filter(F.col("batch") < before_batch)
+              .agg(F.max("batch")).first()[0])
+    if newest is None:
+        return None
+    return spark.read.parquet(f"{path}/batch={newest}")
+
+
+def roll_miner_snapshot(changed: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Write the per-miner totals as of ``batch_id``: the previous snapshot with the changed miners replaced.
+
+    A snapshot has one row per miner ever seen, so reading it costs the
+    number of miners, not the age of the stream; a retried batch rebuilds
+    the same snapshot from the same predecessor.
+    """
+    spark = changed.sparkSession
+    cols = ["miner", "rows", "txs", "gas"]
+    previous = latest_snapshot(spark, path, batch_id)
+    snapshot = changed.select(*cols)
+    if previous is not None:
+        snapshot = previous.select(*cols).join(snapshot.select("miner"), "miner", "left_anti").unionByName(snapshot)
+    snapshot.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    return spark.read.parquet(f"{path}/batch={batch_id}")
+
+
 def block_price_events(blocks: DataFrame, ticks: DataFrame, symbol: str = "ETH", width: int = 60) -> DataFrame:
     """One stream of block and tick events, each with its nearest-minute bucket and UTC day."""
     b = blocks.select(F.lit(False).alias("is_tick"), nearest_bucket("timestamp", width).alias("bucket"),

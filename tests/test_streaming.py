@@ -249,3 +249,31 @@ def test_block_price_batches_are_retry_safe(spark, work):
     third = speed.block_price_events(blocks.limit(0), ticks([(600, t0 - 29)]))
     speed.price_blocks_batch(third, 2, work)
     assert [(r.hash, r.avg_price) for r in speed.latest_block_prices(spark, work).collect()] == [("0xa", 400.0)]
+
+
+def test_block_stats_snapshots_across_restart(spark, sf001, work):
+    from ledgerflow.operators.blocks import block_stream_stats
+    from ledgerflow.sources.tables import read_table
+    from ledgerflow.streaming import speed
+    blocks = read_table(spark, sf001, "eth_blocks")
+    first, second = blocks.randomSplit([1.0, 1.0], seed=5)
+
+    def run():
+        per_miner = speed.miner_totals(spark.readStream.schema(blocks.schema).parquet(f"{work}/src"))
+
+        def emit(changed, batch_id):
+            snap = speed.roll_miner_snapshot(changed, batch_id, f"{work}/snapshots")
+            speed.stats_from_miner_totals(snap).write.mode("overwrite").parquet(f"{work}/totals/batch={batch_id}")
+
+        drain(publish_updates(per_miner, f"{work}/changes", f"{work}/ckpt", on_batch=emit))
+
+    first.write.parquet(f"{work}/src")
+    run()
+    second.write.mode("append").parquet(f"{work}/src")
+    run()
+    final = speed.stats_from_miner_totals(speed.latest_snapshot(spark, f"{work}/snapshots", 1 << 62)).first()
+    want = block_stream_stats(blocks).first()
+    assert (final.block_count, final.miner_count) == (want.block_count, want.miner_count)
+    assert final.avg_txs == pytest.approx(want.avg_txs) and final.avg_gas_used == pytest.approx(want.avg_gas_used)
+    counts = [r.block_count for r in spark.read.parquet(f"{work}/totals").orderBy("batch").collect()]
+    assert counts == sorted(counts) and counts[-1] == want.block_count
