@@ -45,3 +45,22 @@ def test_decode_matches_python(spark, cases):
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
     got = {r.partition: r.malformed for r in decode_report(df).collect()}
     assert [got[i] for i in range(len(texts))] == [_malformed(t) for t in texts], texts
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.dictionaries(
+    st.sampled_from(["PRICE", "FLAGS", "LASTUPDATE", "TYPE", "tx", "hash", "time", "nTx", "difficulty", "x"]),
+    st.one_of(scalars, st.lists(st.one_of(st.none(), st.text(max_size=3), st.integers(0, 9)), max_size=3),
+              st.integers(-(2 ** 64), 2 ** 64), st.floats(allow_nan=False, allow_infinity=False)),
+    max_size=6), min_size=1, max_size=10))
+def test_field_checks_match_python(spark, docs):
+    from ledgerflow.operators.conform import message_outcomes, with_document
+    from ledgerflow.schemas import BTC_BLOCK_FIELDS, TICK_FIELDS
+
+    from .test_conform import _python_outcome
+    texts = [json.dumps(d) for d in docs]
+    rows = [(t.encode("utf-8"),) for t in texts]
+    for fields in (TICK_FIELDS, BTC_BLOCK_FIELDS):
+        df = message_outcomes(with_document(spark.createDataFrame(rows, "value binary")), fields)
+        got = [(r.reason, r.field) for r in df.collect()]
+        assert got == [_python_outcome(t.encode("utf-8"), fields) for t in texts], texts
