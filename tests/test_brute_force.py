@@ -212,3 +212,36 @@ def test_approx_miners_within_band_beyond_exact_range(spark):
     got = {str(r.day): r.miners_estimate for r in approx_miners_by_day(big.unionByName(small)).collect()}
     assert abs(got["2020-06-10"] - 40_000) <= 0.05 * 40_000
     assert got["2020-06-11"] == 7
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_event_lag_matches_python(spark, data_root, which):
+    from .test_conform import _strict_load
+    fields = {"exchange-rates": ("LASTUPDATE", 1), "eth-block": ("timestamp", 1), "btc-block": ("time", 1),
+              "subreddit-Bitcoin": ("timestamp", 1), "subreddit-ethereum": ("timestamp", 1),
+              "tweets-bitcoin": ("timestamp_ms", 1000), "tweets-ethereum": ("timestamp_ms", 1000)}
+    msgs = pd.read_parquet(f"{data_root}/{which}/topic_messages.parquet").drop_duplicates(["topic", "partition", "offset"])
+    want = {}
+    for r in msgs.itertuples():
+        lag = None
+        try:
+            doc = _strict_load(bytes(r.value))
+        except Exception:
+            doc = None
+        if isinstance(doc, dict) and r.topic in fields:
+            name, per = fields[r.topic]
+            raw = doc.get(name)
+            if isinstance(raw, str) and per == 1000 and re.fullmatch(r"\s*-?[0-9]+(\.[0-9]+)?\s*", raw):
+                raw = float(raw)
+            if isinstance(raw, (int, float)) and not isinstance(raw, bool) and raw != 0 and abs(raw) < 1e15:
+                event = math.floor(raw / per)
+                micros = int(r.timestamp.value // 1000)
+                lag = (micros - event * 1_000_000) // 1_000_000
+        m = want.setdefault(r.topic, [0, 0, 0, None])
+        m[0] += 1
+        if lag is not None:
+            m[1] += 1
+            m[2] += lag > 300
+            m[3] = lag if m[3] is None else max(m[3], lag)
+    got = {r.topic: [r.messages, r.timed, r.late, r.max_lag] for r in quality.message_event_lag(spark, f"{data_root}/{which}").collect()}
+    assert got == want
