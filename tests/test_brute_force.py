@@ -245,3 +245,34 @@ def test_event_lag_matches_python(spark, data_root, which):
             m[3] = lag if m[3] is None else max(m[3], lag)
     got = {r.topic: [r.messages, r.timed, r.late, r.max_lag] for r in quality.message_event_lag(spark, f"{data_root}/{which}").collect()}
     assert got == want
+
+
+def test_ingested_comment_values(spark, odd):
+    raw = pd.read_parquet(f"{odd}/raw_comments.parquet")
+    raw = raw[raw.subreddit.str.lower().isin(["bitcoin", "ethereum"])]
+    want = Counter()
+    for r in raw.itertuples():
+        author = r.author["name"] if r.author is not None and r.author["name"] is not None else ""
+        want[(f"subreddit-{r.subreddit}", r.id, author, r.created_utc, r.parent_id, len(r.replies), r.score,
+              r.permalink, r.body)] += 1
+    got = Counter()
+    for r in feeds.ingest_reddit_comments(spark, odd).collect():
+        d = json.loads(bytes(r.value).decode())
+        assert bytes(r.key).decode() == d["id"]
+        got[(r.topic, d["id"], d["author"], d["timestamp"], d["parrent_id"], d["replies"], d["score"],
+             d["permalink"], d["body"])] += 1
+    assert got == want
+
+
+def test_ingested_bitcoin_block_values(spark, odd):
+    blocks = pd.read_parquet(f"{odd}/btc_blocks.parquet")
+    want = Counter()
+    for r in blocks.itertuples(index=False):
+        want[json.dumps({k: (list(v) if hasattr(v, "tolist") else v) for k, v in r._asdict().items()},
+                        sort_keys=True, default=lambda x: x.item())] += 1
+    got = Counter()
+    for r in feeds.ingest_btc_blocks(spark, odd).collect():
+        d = json.loads(bytes(r.value).decode())
+        assert r.topic == "btc-block" and bytes(r.key).decode() == d["hash"]
+        got[json.dumps(d, sort_keys=True)] += 1
+    assert got == want
