@@ -112,3 +112,17 @@ def test_sql_over_registered_views_matches_operators(spark, sf001):
     assert all(by_sql[k] == pytest.approx(by_api[k], rel=1e-12) for k in by_sql)
     assert spark.sql("SELECT count(*) AS n FROM rates WHERE PRICE <= 0 OR LASTUPDATE <= 0").first().n == 0
     assert spark.sql("SELECT count(*) AS n FROM blocks").first().n == spark.read.parquet(f"{sf001}/eth_blocks.parquet").count()
+
+
+def test_schema_catalog(spark, sf001):
+    from ledgerflow.plans.catalog import archive_schema_catalog
+    rows = archive_schema_catalog(spark, sf001).collect()
+    per_table = {}
+    for r in rows:
+        per_table.setdefault(r.table_name, []).append((r.position, r.column_name, r.data_type))
+    assert {t: len(c) for t, c in per_table.items()} == {
+        "eth_blocks": 20, "btc_blocks": 18, "price_ticks": 29, "subreddit_comments": 9}
+    assert (4, "parrent_id", "string") in per_table["subreddit_comments"]
+    assert (18, "transactions", "array<string>") in per_table["eth_blocks"]
+    assert (5, "FLAGS", "int") in per_table["price_ticks"]
+    assert all([p for p, _, _ in cols] == list(range(1, len(cols) + 1)) for cols in per_table.values())
