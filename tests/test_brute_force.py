@@ -276,3 +276,11 @@ def test_ingested_bitcoin_block_values(spark, odd):
         assert r.topic == "btc-block" and bytes(r.key).decode() == d["hash"]
         got[json.dumps(d, sort_keys=True)] += 1
     assert got == want
+
+
+def test_transport_delivers_every_envelope(spark, odd):
+    sent = pd.read_parquet(f"{odd}/topic_messages.parquet")
+    want = Counter((r.topic, None if r.key is None else bytes(r.key), bytes(r.value)) for r in sent.itertuples())
+    got = Counter((r.topic, None if r.key is None else bytes(r.key), bytes(r.value))
+                  for r in streams.broker_transport_adapter(spark, odd).collect())
+    assert got == want
