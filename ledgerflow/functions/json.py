@@ -78,9 +78,10 @@ def string_member(doc, name: str) -> Column:
 
 
 def member_as_seconds(doc, name: str, numeric_string: bool = False) -> Column:
-    """A member read as a number of seconds (floored), or null when absent or not a number.
+    """A member read as a double, or null when absent or not a JSON number.
 
-    With ``numeric_string`` a JSON string holding a decimal number is accepted too.
+    With ``numeric_string`` a JSON string holding a decimal number is accepted
+    too, as event times in milliseconds are often sent as text.
     """
     member = field_of(doc, name)
     kind = json_type(member)
