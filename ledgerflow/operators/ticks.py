@@ -129,3 +129,19 @@ def longest_gap_by_pair(rates: DataFrame) -> DataFrame:
         *PAIR, "tick_seconds", F.col("g.gap").alias("gap_seconds"),
         epoch_to_timestamp(-F.col("g.neg_start")).alias("gap_start"),
         epoch_to_timestamp(-F.col("g.neg_start") + F.col("g.gap")).alias("gap_end"))
+
+
+def pair_outages(rates: DataFrame, threshold_seconds: int = 600) -> DataFrame:
+    """Every stretch longer than ``threshold_seconds`` between consecutive valid-tick seconds of a pair.
+
+    Like ``longest_gap_by_pair``, the ticks are reduced to distinct (pair,
+    second) before the per-pair ordered window, so a hot pair stays small.
+    """
+    from pyspark.sql import Window
+    seconds = rates.select(*PAIR, "LASTUPDATE").distinct()
+    order = Window.partitionBy(*PAIR).orderBy("LASTUPDATE")
+    gaps = seconds.withColumn("previous", F.lag("LASTUPDATE").over(order))
+    gap = F.col("LASTUPDATE") - F.col("previous")
+    return (gaps.filter(gap > threshold_seconds)
+            .select(*PAIR, epoch_to_timestamp("previous").alias("gap_start"),
+                    epoch_to_timestamp("LASTUPDATE").alias("gap_end"), gap.alias("gap_seconds")))

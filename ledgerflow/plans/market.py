@@ -131,3 +131,18 @@ FROM r WHERE rn = 1"""
 def price_gaps_by_pair(spark: SparkSession, folder: str) -> DataFrame:
     """Longest stretch without a valid tick for each pair, to find feed outages."""
     return ops.longest_gap_by_pair(rates(spark, folder))
+
+
+FEED_OUTAGES_SQL = f"""
+WITH s AS (SELECT DISTINCT FROMSYMBOL, TOSYMBOL, LASTUPDATE FROM price_ticks WHERE {VALID}),
+     g AS (SELECT FROMSYMBOL, TOSYMBOL, LASTUPDATE,
+                  lag(LASTUPDATE) OVER (PARTITION BY FROMSYMBOL, TOSYMBOL ORDER BY LASTUPDATE) AS previous
+           FROM s)
+SELECT FROMSYMBOL, TOSYMBOL, make_timestamp(CAST(previous AS BIGINT) * 1000000) AS gap_start,
+       make_timestamp(CAST(LASTUPDATE AS BIGINT) * 1000000) AS gap_end, LASTUPDATE - previous AS gap_seconds
+FROM g WHERE LASTUPDATE - previous > 600"""
+
+
+def feed_outages(spark: SparkSession, folder: str, threshold_seconds: int = 600) -> DataFrame:
+    """Every stretch longer than ``threshold_seconds`` without a valid tick, per pair, for alerting."""
+    return ops.pair_outages(rates(spark, folder), threshold_seconds)

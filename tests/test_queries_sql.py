@@ -47,6 +47,7 @@ CASES = [
     (chain.latest_block_per_miner, chain.LATEST_BLOCK_PER_MINER_SQL),
     (chain.hourly_gas_by_miner, chain.HOURLY_GAS_BY_MINER_SQL),
     (market.price_gaps_by_pair, market.PRICE_GAPS_BY_PAIR_SQL),
+    (market.feed_outages, market.FEED_OUTAGES_SQL),
 ]
 
 
