@@ -18,6 +18,7 @@ from ..functions.codec import hex_prefixed, utf8_bytes
 from ..functions.json import is_object, string_member
 from .conform import with_document
 from ..schemas import BTC_BLOCK_TOPIC, ETH_BLOCK_TOPIC, TICK_TOPIC
+from ..functions.text import ascii_word_runs
 from .social import DEFAULT_TRACKS, matching_tracks
 
 # Price subscriptions of the exchange-rate feed: (market, base, quote).
@@ -125,6 +126,6 @@ def tweet_messages(tweets: DataFrame, tracks: Sequence[str] = DEFAULT_TRACKS, pr
     """One message per (tweet row, matching track), on topic ``<prefix>-<track>``, keyed by id."""
     usable = tweets.filter(F.col("id").isNotNull() & F.col("text").isNotNull())
     value = json_value(usable)
-    hits = usable.select(F.explode(matching_tracks("text", tracks)).alias("track"),
-                         utf8_bytes("id").alias("key"), value.alias("value"))
+    keyed = usable.select(ascii_word_runs("text").alias("runs"), utf8_bytes("id").alias("key"), value.alias("value"))
+    hits = keyed.select(F.explode(matching_tracks("runs", tracks)).alias("track"), "key", "value")
     return hits.select(F.concat_ws("-", F.lit(prefix), F.col("track")).alias("topic"), "key", "value")

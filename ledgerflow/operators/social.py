@@ -40,19 +40,19 @@ def hashtag_counts(tweets: DataFrame) -> DataFrame:
     return tags.groupBy("hashtag").agg(F.count_distinct("id_str").alias("tweets"))
 
 
-def matching_tracks(text_col: str, tracks: Sequence[str]):
-    """array<string> of the configured tracks found in a text as whole ASCII word runs, ignoring case."""
-    runs = ascii_word_runs(text_col)
+def matching_tracks(runs_col: str, tracks: Sequence[str]):
+    """array<string> of the configured tracks among a text's lower-cased ASCII word runs (see ``ascii_word_runs``)."""
     candidates = F.array(*[F.lit(t) for t in tracks])
-    return F.filter(candidates, lambda t: F.array_contains(runs, F.lower(t)))
+    return F.filter(candidates, lambda t: F.array_contains(F.col(runs_col), F.lower(t)))
 
 
 def tweet_track_counts(tweets: DataFrame, tracks: Sequence[str] = DEFAULT_TRACKS) -> DataFrame:
     """Distinct tweets per (track, UTC hour of timestamp_ms)."""
     millis = F.when(F.col("timestamp_ms").rlike(r"^-?[0-9]{1,18}$"), F.col("timestamp_ms").cast("bigint"))
     rows = (tweets.filter(F.col("id_str").isNotNull())
-            .select("id_str", millis.alias("ms"), matching_tracks("text", tracks).alias("tracks"))
-            .filter(F.col("ms").isNotNull()))
+            .select("id_str", millis.alias("ms"), ascii_word_runs("text").alias("runs"))
+            .filter(F.col("ms").isNotNull())
+            .select("id_str", "ms", matching_tracks("runs", tracks).alias("tracks")))
     hits = rows.select(F.explode("tracks").alias("track"),
                        utc_hour_start(F.floor(F.col("ms") / 1000)).alias("hour"), "id_str")
     return hits.groupBy("track", "hour").agg(F.count_distinct("id_str").alias("tweets"))
