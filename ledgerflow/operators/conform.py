@@ -43,9 +43,7 @@ def decode_report(messages: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", F.col("doc").isNull().alias("malformed")))
 
 
-def message_outcomes(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Adds ``accepted``, ``reason`` and ``field`` to rows that carry ``doc``."""
-    first = first_problem("doc", fields)
+def _with_outcome(documents: DataFrame, first) -> DataFrame:
     outcome = (F.when(F.col("doc").isNull(), F.struct(F.lit(MALFORMED).alias("reason"),
                                                       F.lit(None).cast("string").alias("field")))
                .when(~is_object("doc"), F.struct(F.lit(NOT_OBJECT).alias("reason"),
@@ -58,6 +56,11 @@ def message_outcomes(documents: DataFrame, fields: Sequence[Field]) -> DataFrame
             .drop("_outcome"))
 
 
+def message_outcomes(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Adds ``accepted``, ``reason`` and ``field`` to rows that carry ``doc``."""
+    return _with_outcome(documents, first_problem("doc", fields))
+
+
 def conformed(accepted: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """The schema's fields, in schema order, of accepted rows (defaults filled in)."""
     return accepted.select(*[field_value("doc", f) for f in fields], *keep)
@@ -66,21 +69,20 @@ def conformed(accepted: DataFrame, fields: Sequence[Field], keep: Sequence[str]
 def validate_topics(messages: DataFrame, topic_fields: Mapping[str, Sequence[Field]] = TOPIC_FIELDS) -> DataFrame:
     """(topic, partition, offset, accepted, reason, field) for messages of the archived topics.
 
-    Each topic is checked against its own schema; topics sharing a schema are
-    checked together, so the message table is scanned once per schema.
+    The messages are read once: each row's checks are those of its topic's
+    schema, chosen by a CASE on topic, so only one schema's checks run per row.
     """
     by_schema: dict[tuple[Field, ...], list[str]] = {}
     for topic, fields in topic_fields.items():
         by_schema.setdefault(tuple(fields), []).append(topic)
-    parts = []
+    first = None
     for fields, topics in by_schema.items():
-        subset = with_document(messages.filter(F.col("topic").isin(topics)))
-        parts.append(message_outcomes(subset, fields)
-                     .select("topic", "partition", "offset", "accepted", "reason", "field"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        in_group = F.col("topic").isin(topics)
+        check = first_problem("doc", fields)
+        first = F.when(in_group, check) if first is None else first.when(in_group, check)
+    documents = with_document(messages.filter(F.col("topic").isin(list(topic_fields))))
+    return (_with_outcome(documents, first)
+            .select("topic", "partition", "offset", "accepted", "reason", "field"))
 
 
 def quality_counts(outcome_rows: DataFrame) -> DataFrame:
