@@ -201,8 +201,10 @@ def streaming_eth_block_prices(spark: SparkSession, folder: str, symbol: str = "
 def stream_archive_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Replay tick files as a stream into a fresh archive, stopping and restarting midway.
 
-    The ticks are staged as files in two stages. The copy job drains the
-    first stage and stops; the second stage of files is added and the job is
+    The ticks are staged as files in two stages (``randomSplit`` divides the
+    rows into two disjoint parts that together hold every row; nothing is
+    sampled away). The copy job drains the first stage and stops; the second
+    stage of files is added and the job is
     restarted from its checkpoint, which must pick up exactly the new files.
     The stream writes its own folder, apart from any batch writer.
     """
