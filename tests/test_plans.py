@@ -67,3 +67,8 @@ def test_block_lookups_prune_the_merged_table(spark, sf001, work):
     for path in glob.glob(f"{work}/*.parquet"):
         hashes = pq.read_table(path, columns=["hash"]).column("hash").to_pylist()
         assert hashes == sorted(hashes)
+
+
+def test_earliest_blocks_is_a_top_k(spark, sf001):
+    plan = executed(chain.earliest_block_prices(spark, sf001))
+    assert "TakeOrderedAndProject" in plan
