@@ -154,3 +154,23 @@ def hourly_gas_by_miner(blocks: DataFrame) -> DataFrame:
     share = F.when(F.col("hour_gas") != 0, F.col("gas_used") / F.col("hour_gas"))
     return (per_miner.join(per_hour, "hour", "inner")
             .select("hour", "miner", "blocks", "gas_used", share.alias("gas_share")))
+
+
+def miner_fork_losses(blocks: DataFrame) -> DataFrame:
+    """Per miner: blocks at fork heights and those among them that lost.
+
+    A fork height has two or more distinct hashes. A block there lost when no
+    archived block names it as parent while a sibling at its height is named:
+    the chain went on from the sibling. Built from equi-joins and grouping only.
+    """
+    distinct = distinct_blocks(blocks.select("hash", "number", "miner", "parentHash"))
+    forks = (distinct.groupBy("number").agg(F.count(F.lit(1)).alias("siblings"))
+             .filter(F.col("siblings") >= 2).select("number"))
+    at_forks = distinct.join(forks, "number", "left_semi")
+    named = distinct.select(F.col("parentHash").alias("hash")).distinct().withColumn("has_child", F.lit(True))
+    marked = at_forks.join(named, "hash", "left").withColumn("has_child", F.coalesce("has_child", F.lit(False)))
+    continued = marked.groupBy("number").agg(F.max(F.col("has_child").cast("int")).alias("continued"))
+    judged = marked.join(continued, "number", "inner")
+    lost = (~F.col("has_child")) & (F.col("continued") == 1)
+    return (judged.groupBy("miner")
+            .agg(F.count(F.lit(1)).alias("fork_blocks"), F.count(F.when(lost, 1)).alias("lost_blocks")))

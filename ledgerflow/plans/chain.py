@@ -304,3 +304,19 @@ def latest_block_per_miner(spark: SparkSession, folder: str, symbol: str = "ETH"
 def hourly_gas_by_miner(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly distinct blocks, gas used and share of the hour's gas per miner."""
     return ops.hourly_gas_by_miner(read_table(spark, folder, "eth_blocks"))
+
+
+MINER_FORK_LOSSES_SQL = """
+WITH d AS (SELECT DISTINCT ON (hash) hash, number, miner, parentHash FROM eth_blocks),
+     f AS (SELECT number FROM d GROUP BY number HAVING count(*) >= 2),
+     m AS (SELECT d.*, d.hash IN (SELECT parentHash FROM d) AS has_child
+           FROM d WHERE d.number IN (SELECT number FROM f)),
+     c AS (SELECT number, max(CAST(has_child AS INTEGER)) AS continued FROM m GROUP BY number)
+SELECT miner, count(*) AS fork_blocks,
+       count(*) FILTER (WHERE NOT has_child AND continued = 1) AS lost_blocks
+FROM m JOIN c USING (number) GROUP BY miner"""
+
+
+def miner_fork_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per miner, blocks mined at fork heights and how many of them the chain did not continue from."""
+    return ops.miner_fork_losses(read_table(spark, folder, "eth_blocks"))

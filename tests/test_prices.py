@@ -126,3 +126,14 @@ def test_schema_catalog(spark, sf001):
     assert (18, "transactions", "array<string>") in per_table["eth_blocks"]
     assert (5, "FLAGS", "int") in per_table["price_ticks"]
     assert all([p for p, _, _ in cols] == list(range(1, len(cols) + 1)) for cols in per_table.values())
+
+
+def test_fork_losses(spark):
+    from ledgerflow.operators.blocks import miner_fork_losses
+    # Made-up chain: height 2 forks into b (continued by c) and b2 (not continued).
+    rows = [("a", 1, "m1", "z"), ("b", 2, "m1", "a"), ("b2", 2, "m2", "a"), ("b2", 2, "m2", "a"),
+            ("c", 3, "m3", "b"), ("d", 4, "m1", "c"), ("d2", 4, "m2", "c")]
+    blocks = spark.createDataFrame(rows, "hash string, number bigint, miner string, parentHash string")
+    got = {r.miner: (r.fork_blocks, r.lost_blocks) for r in miner_fork_losses(blocks).collect()}
+    # Height 4 forks too, but neither side is continued yet, so neither has lost.
+    assert got == {"m1": (2, 0), "m2": (2, 1)}

@@ -48,6 +48,7 @@ CASES = [
     (chain.hourly_gas_by_miner, chain.HOURLY_GAS_BY_MINER_SQL),
     (market.price_gaps_by_pair, market.PRICE_GAPS_BY_PAIR_SQL),
     (market.feed_outages, market.FEED_OUTAGES_SQL),
+    (chain.miner_fork_losses, chain.MINER_FORK_LOSSES_SQL),
 ]
 
 
