@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, language_id, line_dedup, mixing, quality, simhash
+from ledgerflow.llm import decontaminate, language_id, line_dedup, mixing, neighbours, personal_data, quality, secret_scan, simhash, suffix_dedup
 from ledgerflow.llm.work import written
 from ledgerflow.sources.tables import read_table
 
@@ -57,3 +57,29 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = decontaminate.benchmark_passages(docs, read_table(spark, folder, "benchmark"), F.col("text"))
     return docs.select("doc_id", F.inline(found))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one."""
+    vectors = neighbours.usable_vectors(read_table(spark, folder, "embeddings"))
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold secrets such as access tokens; the secret itself is given as a digest."""
+    found = secret_scan.scan(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "start", "end", F.sha2("value", 256).alias("value_sha256"), "probability")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the strict spans, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    counts = [personal_data.count_of(F.col("strict"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.in_order(F.col("strict")), 256).alias("base_sha256"),
+                        personal_data.in_order(F.concat("strict", "added")).alias("spans"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier, as counts and a digest."""
+    found = suffix_dedup.without_repeated_strings(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
