@@ -59,16 +59,35 @@ def _leaders(hashes: np.ndarray, n: int) -> np.ndarray:
     return at[:n]
 
 
+def _not_first(group: np.ndarray, document: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which places, given as (document, byte), come after the first one of their group; equal places are one."""
+    by = np.lexsort((at, document, group))
+    sorted_group, sorted_document, sorted_at = group[by], document[by], at[by]
+    heads = np.flatnonzero(np.append(True, sorted_group[1:] != sorted_group[:-1])) if len(by) else by
+    head = np.repeat(heads, np.diff(np.append(heads, len(by))))
+    later = np.zeros(len(by), bool)
+    later[by] = (sorted_document != sorted_document[head]) | (sorted_at != sorted_at[head])
+    return later
+
+
+def _ranks(ids: pa.Array) -> np.ndarray:
+    return np.unique(np.array(ids.to_pylist()), return_inverse=True)[1] if len(ids) else np.empty(0, np.int64)
+
+
 def segments(texts: DataFrame) -> DataFrame:
-    """``(gram, whole, doc_id, first, n)`` of ``texts(doc_id, text)``: ``n`` strings from byte ``first`` on share a leader.
+    """``(gram, whole, doc_id, first, n, copy)`` of ``texts(doc_id, text)``.
 
-    ``gram`` hashes the leader, ``whole`` all bytes of the segment.
+    The ``n`` strings from byte ``first`` on share a leader. ``gram`` hashes
+    the leader, ``whole`` all bytes of the segment. A segment that repeats an
+    earlier one of its own batch is a ``copy`` already; it gets a ``gram`` of
+    its own, so that frequent segments don't meet in one task.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, inverses = _powers(_BASE), _powers(_INVERSE)
         for batch in batches:
             data, edges = text_buffers(batch.column(1))
+            order = _ranks(batch.column(0))
             for at in range(0, len(data) - LENGTH + 1, _CHUNK):
                 part = data[at:at + _CHUNK + LENGTH - 1]
                 n = len(part) - LENGTH + 1
@@ -88,13 +107,16 @@ def segments(texts: DataFrame) -> DataFrame:
                 first, last = np.flatnonzero(begins), np.flatnonzero(ends)
                 whole = (sums[last + LENGTH] - sums[first]) * inverses[first] + (last - first).astype(np.uint64)
                 rows = np.searchsorted(edges, first + at, side="right") - 1
+                gram, whole, place = grams[leaders[first]], _mixed(whole), first + at - edges[rows]
+                copy = _not_first(gram ^ (whole * np.uint64(_BASE)), order[rows], place)
+                gram[copy] = _mixed(gram[copy] + np.flatnonzero(copy).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[leaders[first]].view(np.int64)), pa.array(_mixed(whole).view(np.int64)),
-                     batch.column(0).take(pa.array(rows)), pa.array((first + at - edges[rows]).astype(np.int32)),
-                     pa.array((last - first + 1).astype(np.int32))], ["gram", "whole", "doc_id", "first", "n"])
+                    [pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64)), batch.column(0).take(pa.array(rows)),
+                     pa.array(place.astype(np.int32)), pa.array((last - first + 1).astype(np.int32)), pa.array(copy)],
+                    ["gram", "whole", "doc_id", "first", "n", "copy"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"gram long, whole long, doc_id {id_type}, first int, n int")
+    return texts.mapInArrow(cut, f"gram long, whole long, doc_id {id_type}, first int, n int, copy boolean")
 
 
 def _split(order: np.ndarray, group: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +149,7 @@ def equal_strings(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
         branch = np.repeat(np.minimum.reduceat(branch, heads), sizes)
         same = branch == len(_WORDS)
         done.append((order[same], group[same] + groups))
-        groups += len(heads) + 1
+        groups += int(group[-1]) + 1
         order, group, branch = order[~same], group[~same], branch[~same]
         order, group = _split(order, group, words[starts[order] + _WORDS[branch]])
     return np.concatenate([o for o, _ in done]), np.concatenate([g for _, g in done])
@@ -141,13 +163,8 @@ def _later_copies(rows: pa.Table) -> pa.RecordBatch:
     within = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
     found, group = equal_strings(data, edges[piece] + within)
     ids = rows["doc_id"].combine_chunks()
-    rank = np.unique(np.array(ids.to_pylist()), return_inverse=True)[1] if len(ids) else np.empty(0, np.int64)
-    document, at = rank[piece[found]], rows["first"].to_numpy()[piece[found]] + within[found]
-    by = np.lexsort((at, document, group))
-    group, document, at, found = group[by], document[by], at[by], found[by]
-    heads = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else group
-    sizes = np.diff(np.append(heads, len(group)))
-    later = (document != np.repeat(document[heads], sizes)) | (at != np.repeat(at[heads], sizes))
+    at = rows["first"].to_numpy()[piece[found]] + within[found]
+    later = _not_first(group, _ranks(ids)[piece[found]], at)
     found, at = found[later], at[later]
     by = np.lexsort((at, piece[found]))
     found, at = found[by], at[by]
@@ -188,8 +205,9 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     known = (segments(texts.where(F.col("doc_id").isNotNull()))
              .withColumn("place", F.rank().over(equal.orderBy("doc_id", "first")))
              .withColumn("differ", F.min("whole").over(led) != F.max("whole").over(led))
-             .where((F.col("place") > 1) | F.col("differ")))
-    known = written(known.select("gram", "doc_id", "first", "n", (F.col("place") > 1).alias("copy")), "suffix-segments")
+             .withColumn("copy", F.col("copy") | (F.col("place") > 1))
+             .where(F.col("copy") | F.col("differ")))
+    known = written(known.select("gram", "doc_id", "first", "n", "copy"), "suffix-segments")
     places = (known.where(~F.col("copy")).groupBy("doc_id")
               .agg(F.collect_list(F.struct("gram", "first", "n")).alias("places")))
     pieces = (texts.withColumn("bytes", F.col("text").cast("binary")).join(places, "doc_id")
