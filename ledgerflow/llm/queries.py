@@ -27,7 +27,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under text labelled as good, and whether it passes its language's threshold."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    models = quality.learn_trusted(docs.join(good, "doc_id", "left_semi"))
+    # Labels grow with the documents, so texts are merged with them at every size.
+    models = quality.learn_trusted(docs.join(good.hint("merge"), "doc_id", "left_semi"))
     found = quality.perplexity(models, docs, F.col("text"))
     scores = written(docs.select("doc_id", found.alias("found"))
                      .select("doc_id", F.col("found.lang").alias("model_lang"), "found.perplexity"), "perplexity")
