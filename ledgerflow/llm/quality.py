@@ -83,6 +83,9 @@ def thresholds(scores: DataFrame, share: float = 0.995) -> DataFrame:
 
 
 def classify(scores: DataFrame, limits: DataFrame) -> DataFrame:
-    """``scores`` with ``threshold`` and ``keep``; texts without a score or threshold are not kept."""
-    return (scores.join(limits, "model_lang", "left")
+    """``scores`` with ``threshold`` and ``keep``; texts without a score or threshold are not kept.
+
+    ``limits`` has a row for each model, so it is broadcast.
+    """
+    return (scores.join(F.broadcast(limits), "model_lang", "left")
             .withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))))
