@@ -10,20 +10,18 @@ from pyspark.sql import functions as F
 from ..functions.json import is_object, member_as_seconds
 from .conform import with_document
 
-# Field holding each topic's event second; tweets carry epoch milliseconds as text.
+# How topics begin, and the field that holds their event second; tweets carry epoch milliseconds as text.
 EVENT_FIELDS = {
     "exchange-rates": ("LASTUPDATE", 1, False),
     "eth-block": ("timestamp", 1, False),
     "btc-block": ("time", 1, False),
-    "subreddit-Bitcoin": ("timestamp", 1, False),
-    "subreddit-ethereum": ("timestamp", 1, False),
-    "tweets-bitcoin": ("timestamp_ms", 1000, True),
-    "tweets-ethereum": ("timestamp_ms", 1000, True),
+    "subreddit-": ("timestamp", 1, False),
+    "tweets-": ("timestamp_ms", 1000, True),
 }
 # Messages later than this many seconds count as late.
 LATE_AFTER = 300
-# Event numbers beyond this magnitude cannot be epoch seconds or milliseconds.
-_PLAUSIBLE = 1e15
+# Lags are exact up to this many seconds either way; event numbers beyond it count as this far off.
+_FARTHEST = 1 << 60
 
 
 def event_seconds(messages: DataFrame, event_fields: Mapping = EVENT_FIELDS) -> DataFrame:
@@ -33,15 +31,15 @@ def event_seconds(messages: DataFrame, event_fields: Mapping = EVENT_FIELDS) ->
     expr = F.lit(None).cast("double")
     for topic, (name, per_second, numeric_string) in event_fields.items():
         raw = member_as_seconds("doc", name, numeric_string)
-        usable = F.when((raw != 0) & (F.abs(raw) < _PLAUSIBLE), raw / per_second)
-        expr = F.when(F.col("topic") == F.lit(topic), usable).otherwise(expr)
-    return withdoc.withColumn("event_second", F.floor(expr).cast("bigint")).drop("doc")
+        of_topic = F.col("topic").startswith(topic) if topic.endswith("-") else F.col("topic") == topic
+        expr = F.when(of_topic, F.when(raw != 0, raw / per_second)).otherwise(expr)
+    within = F.greatest(F.least(expr, F.lit(float(_FARTHEST))), F.lit(-float(_FARTHEST)))
+    return withdoc.withColumn("event_second", F.when(expr.isNotNull(), F.floor(within)).cast("bigint")).drop("doc")
 
 
 def message_lags(messages: DataFrame) -> DataFrame:
     """(topic, partition, offset, lag): broker time minus event second, floored; null when untimed."""
-    micros = F.unix_micros("timestamp") - F.col("event_second") * 1_000_000
-    lag = F.floor(micros / 1_000_000).cast("bigint")
+    lag = F.unix_seconds("timestamp") - F.col("event_second")
     return (event_seconds(messages)
             .select("topic", "partition", "offset", F.when(F.col("event_second").isNotNull(), lag).alias("lag")))
 

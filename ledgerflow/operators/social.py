@@ -46,15 +46,22 @@ def matching_tracks(runs_col: str, tracks: Sequence[str]):
     return F.filter(candidates, lambda t: F.array_contains(F.col(runs_col), F.lower(t)))
 
 
+_YEARS_1_TO_9999 = (-62_135_596_800, 253_402_300_799)
+
+
 def tweet_track_counts(tweets: DataFrame, tracks: Sequence[str] = DEFAULT_TRACKS) -> DataFrame:
-    """Distinct tweets per (track, UTC hour of timestamp_ms)."""
-    millis = F.when(F.col("timestamp_ms").rlike(r"^-?[0-9]{1,18}$"), F.col("timestamp_ms").cast("bigint"))
+    """Distinct tweets per (track, UTC hour of timestamp_ms).
+
+    Tweets without a numeric ``timestamp_ms`` are left out; those whose time is
+    outside the years 1 to 9999 count under a null hour.
+    """
     rows = (tweets.filter(F.col("id_str").isNotNull())
-            .select("id_str", millis.alias("ms"), ascii_word_runs("text").alias("runs"))
-            .filter(F.col("ms").isNotNull())
-            .select("id_str", "ms", matching_tracks("runs", tracks).alias("tracks")))
+            .filter(F.col("timestamp_ms").rlike("^-?[0-9]+$"))
+            .select("id_str", F.floor(F.col("timestamp_ms").try_cast("bigint") / 1000).alias("second"),
+                    ascii_word_runs("text").alias("runs"))
+            .select("id_str", "second", matching_tracks("runs", tracks).alias("tracks")))
     hits = rows.select(F.explode("tracks").alias("track"),
-                       utc_hour_start(F.floor(F.col("ms") / 1000)).alias("hour"), "id_str")
+                       utc_hour_start(F.when(F.col("second").between(*_YEARS_1_TO_9999), F.col("second"))).alias("hour"), "id_str")
     return hits.groupBy("track", "hour").agg(F.count_distinct("id_str").alias("tweets"))
 
 

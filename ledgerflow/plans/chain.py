@@ -203,7 +203,7 @@ def _resolve_stream(spark: SparkSession, folder: str, chain: str, table: str) ->
     work = new_work_dir(spark, f"resolve-{chain}")
     announcements = read_table_stream(spark, folder, "block_announcements")
     blocks = read_table(spark, folder, table)
-    drain(resolve_stream(announcements, blocks, chain, f"{work}/out", f"{work}/checkpoint"))
+    drain(resolve_stream(announcements, lambda: read_table(spark, folder, table), chain, f"{work}/out", f"{work}/checkpoint"))
     if not path_exists(spark, f"{work}/out"):
         return spark.createDataFrame([], ops.resolve_announced(
             read_table(spark, folder, "block_announcements"), blocks, chain).schema)

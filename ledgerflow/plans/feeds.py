@@ -24,7 +24,7 @@ def publish(spark: SparkSession, envelopes: DataFrame, root: str | None = None)
     """Append envelopes to a message folder (one subfolder per topic) and read them back."""
     root = root or new_work_dir(spark, "messages")
     write_message_folder(envelopes, root)
-    return read_message_folder(spark, root).select("topic", "key", "value")
+    return read_message_folder(spark, root, schema=envelopes.schema).select("topic", "key", "value")
 
 
 def ingest_eth_blocks(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ..sources.topics import broker_available, read_broker, read_message_stream,
 from ..streaming import speed, words
 from ..streaming.archive import archive_schema, archive_topic, read_archived
 from ..streaming.changelog import latest_values, publish_updates
-from ..streaming.runner import append_to_parquet, drain, read_sink
+from ..streaming.runner import append_to_parquet, await_all, drain, read_sink
 
 # Expected-result SQL (DuckDB dialect) for the final state of the streaming jobs, used by the tests.
 STREAMING_AVG_PRICE_BY_PAIR_SQL = """
@@ -94,16 +94,7 @@ def archive_all_topics(spark: SparkSession, folder: str, fmt: str = "avro") -> D
         writer = archive_topic(messages, topic, f"{work}/archive/{topic}", f"{work}/rejects/{topic}",
                                f"{work}/checkpoints/{topic}", fmt=fmt)
         queries.append(writer.trigger(availableNow=True).start())
-    failed = None
-    for query in queries:
-        query.awaitTermination()
-        if failed is None and query.exception() is not None:
-            failed = query
-            for other in queries:
-                if other.isActive:
-                    other.stop()
-    if failed is not None:
-        raise RuntimeError(f"archive query {failed.name} failed: {failed.exception()}")
+    await_all(queries)
     # One row per configured topic, so a topic that archived nothing still shows up.
     parts = [spark.createDataFrame([(t, cap, 0, "topic") for t, cap in MAX_RECORDS_PER_FILE.items()],
                                    "topic string, cap int, n bigint, kind string")]

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..schemas import ENVELOPE_SCHEMA
 
@@ -28,20 +29,15 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["topic", "partition", "offset"])
 
 
-def distinct_messages_stream(messages: DataFrame, horizon: str | None = "1 day") -> DataFrame:
-    """Streaming form of ``distinct_messages``.
+def distinct_messages_stream(messages: DataFrame, repeats: bool = True) -> DataFrame:
+    """Streaming form of ``distinct_messages``, which lets late messages through like any other.
 
-    Copies of a message are equal in every column, broker time included, so
-    the broker time is part of the key and the watermark lets the state of a
-    message go once the stream has moved ``horizon`` past it. With
-    ``horizon=None`` no deduplication is done: Spark's Kafka source reads
-    each offset once per checkpoint, so a live broker needs no such state;
-    message folders, which can hold copies, do.
+    The keys of all messages stay in the state, as a copy may arrive at any
+    time; keep it in RocksDB. With ``repeats=False`` nothing is dropped and no
+    state is kept: Spark's Kafka source reads each offset once per checkpoint,
+    while message folders can hold copies.
     """
-    if horizon is None:
-        return messages
-    return (messages.withWatermark("timestamp", horizon)
-            .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
+    return distinct_messages(messages) if repeats else messages
 
 
 def write_message_folder(envelopes: DataFrame, root: str, mode: str = "append") -> None:
@@ -49,8 +45,11 @@ def write_message_folder(envelopes: DataFrame, root: str, mode: str = "append")
     (envelopes.write.mode(mode).partitionBy("topic").parquet(root))
 
 
-def read_message_folder(spark: SparkSession, root: str, topics: Iterable[str] | None = None) -> DataFrame:
-    return select_topics(spark.read.parquet(root), topics)
+def read_message_folder(spark: SparkSession, root: str, topics: Iterable[str] | None = None,
+                        schema: StructType | None = None) -> DataFrame:
+    """Envelopes of a message folder as a batch, with the columns of ``schema`` where the folder may hold no file yet."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return select_topics(reader.parquet(root), topics)
 
 
 def read_message_stream(spark: SparkSession, root: str, topics: Iterable[str] | None = None,
@@ -74,13 +73,6 @@ def read_broker(spark: SparkSession, servers: str, topics: Iterable[str],
     return df.select(*[c.name for c in ENVELOPE_SCHEMA.fields])
 
 
-def broker_writer(envelopes: DataFrame, servers: str, checkpoint: str):
-    """A started-ready stream writer publishing (topic, key, value) rows to Kafka."""
-    return (envelopes.select("topic", "key", "value").writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("checkpointLocation", checkpoint))
-
-
 def broker_available(spark: SparkSession) -> bool:
     """True when the Kafka connector is on the classpath."""
     try:

@@ -67,19 +67,19 @@ def archive_batch(batch: DataFrame, batch_id: int, fields: Sequence[Field], arch
 def archive_topic(messages: DataFrame, topic: str, archive: str, rejects: str, checkpoint: str,
                   fields: Sequence[Field] | None = None, fmt: str = "parquet",
                   max_records: int | None = None, keep_topic: bool | None = None,
-                  horizon: str | None = "1 day"):
+                  repeats: bool = True):
     """A stream writer archiving ``topic`` from a message stream; start it or ``drain`` it.
 
     ``fields`` defaults to the topic's schema, ``max_records`` to its file cap,
     and comment topics keep their topic name as a column. Repeated deliveries
-    are dropped within ``horizon`` of broker time; pass ``None`` for a Kafka
+    are dropped however late they arrive; pass ``repeats=False`` for a Kafka
     source, which never repeats an offset.
     """
     fields = tuple(fields or TOPIC_FIELDS[topic])
     max_records = max_records or MAX_RECORDS_PER_FILE.get(topic)
     if keep_topic is None:
         keep_topic = topic.startswith("subreddit-")
-    stream = distinct_messages_stream(select_topics(messages, [topic]), horizon)
+    stream = distinct_messages_stream(select_topics(messages, [topic]), repeats)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         archive_batch(batch, batch_id, fields, archive, rejects, fmt, max_records, keep_topic)

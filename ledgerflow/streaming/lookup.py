@@ -11,24 +11,38 @@ batch replaces its output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.blocks import resolve_announced
+from ..sources.tables import path_exists
 
 # Largest micro-batch of announcements that is broadcast to the block scan.
 BROADCAST_ROWS = 100_000
 
 
-def resolve_stream(announcements: DataFrame, blocks: DataFrame, chain: str, out: str, checkpoint: str,
-                   broadcast_rows: int = BROADCAST_ROWS):
-    """A stream writer resolving each micro-batch of announcements against ``blocks``."""
+def resolve_stream(announcements: DataFrame, read_blocks: Callable[[], DataFrame], chain: str, out: str,
+                   checkpoint: str, broadcast_rows: int = BROADCAST_ROWS):
+    """A stream writer that looks up each micro-batch of announcements in the block table.
+
+    ``read_blocks`` opens the table anew for every micro-batch, so blocks that
+    were archived meanwhile are found. Announcements without a block are kept
+    beside the checkpoint and looked up again with every later micro-batch.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark, waiting = batch.sparkSession, f"{checkpoint}-waiting"
         wanted = batch.filter(F.col("chain") == F.lit(chain)).select("chain", "hash", "announced_at")
-        rows = wanted.count()
-        side = F.broadcast(wanted) if rows <= broadcast_rows else wanted
-        resolve_announced(side, blocks, chain).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        if batch_id and path_exists(spark, f"{waiting}/{batch_id - 1}"):
+            wanted = wanted.unionByName(spark.read.schema(wanted.schema).parquet(f"{waiting}/{batch_id - 1}"))
+        wanted = wanted.persist()
+        side = F.broadcast(wanted) if wanted.count() <= broadcast_rows else wanted
+        resolve_announced(side, read_blocks(), chain).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        found = spark.read.parquet(f"{out}/batch={batch_id}").select("hash").distinct()
+        wanted.join(found, "hash", "left_anti").select(wanted.columns).write.mode("overwrite").parquet(f"{waiting}/{batch_id}")
+        wanted.unpersist()
 
     return (announcements.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint))

@@ -16,12 +16,20 @@ def drain(writer: DataStreamWriter, name: str | None = None) -> StreamingQuery:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"streaming query failed: {error}")
     return query
 
 
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended; when one fails, stop the others and raise its error."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    except Exception:
+        for query in queries:
+            query.stop()
+        raise
+
+
 def append_to_parquet(stream: DataFrame, path: str, checkpoint: str, **options: str) -> DataStreamWriter:
     """Exactly-once file sink: rows are appended to Parquet files at ``path``."""
     writer = (stream.writeStream.format("parquet").outputMode("append")

@@ -19,20 +19,20 @@ from ..schemas import ETH_BLOCK_TOPIC
 from ..sources.topics import distinct_messages, distinct_messages_stream, select_topics
 
 
-def _distinct(messages: DataFrame, horizon: str | None) -> DataFrame:
-    return distinct_messages_stream(messages, horizon) if messages.isStreaming else distinct_messages(messages)
+def _distinct(messages: DataFrame, repeats: bool) -> DataFrame:
+    return distinct_messages_stream(messages, repeats) if messages.isStreaming else distinct_messages(messages)
 
 
-def message_tokens(messages: DataFrame, topic: str = ETH_BLOCK_TOPIC, horizon: str | None = "1 day") -> DataFrame:
+def message_tokens(messages: DataFrame, topic: str = ETH_BLOCK_TOPIC, repeats: bool = True) -> DataFrame:
     """(partition, offset, position, word) for every token of every distinct message of ``topic``."""
-    chosen = _distinct(select_topics(messages, [topic]), horizon)
+    chosen = _distinct(select_topics(messages, [topic]), repeats)
     return chosen.select("partition", "offset",
                          F.posexplode(word_tokens(bytes_as_text("value"))).alias("position", "word"))
 
 
-def word_counts(messages: DataFrame, topic: str = ETH_BLOCK_TOPIC, horizon: str | None = "1 day") -> DataFrame:
+def word_counts(messages: DataFrame, topic: str = ETH_BLOCK_TOPIC, repeats: bool = True) -> DataFrame:
     """Running (word, count) over the distinct messages of ``topic``."""
-    tokens = message_tokens(messages, topic, horizon)
+    tokens = message_tokens(messages, topic, repeats)
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -41,14 +41,14 @@ def changelog_records(counts: DataFrame) -> DataFrame:
     return counts.select(utf8_bytes("word").alias("key"), long_big_endian("count").alias("value"))
 
 
-def block_hashes(messages: DataFrame, topic: str = ETH_BLOCK_TOPIC, horizon: str | None = "1 day") -> DataFrame:
+def block_hashes(messages: DataFrame, topic: str = ETH_BLOCK_TOPIC, repeats: bool = True) -> DataFrame:
     """(key, hash) of every distinct message of ``topic``; fails on any undecodable message.
 
     Strict: a value that is not UTF-8 JSON holding an object with a ``hash``
     member raises an error instead of being skipped. A string hash is given
     bare, any other JSON value as its JSON text.
     """
-    chosen = _distinct(select_topics(messages, [topic]), horizon)
+    chosen = _distinct(select_topics(messages, [topic]), repeats)
     member = field_of("doc", "hash")
     text = F.when(json_type(member) == "STRING", F.try_variant_get(member, "$", "string")).otherwise(
         F.to_json(member))

@@ -218,8 +218,7 @@ def test_approx_miners_within_band_beyond_exact_range(spark):
 def test_event_lag_matches_python(spark, data_root, which):
     from .test_conform import _strict_load
     fields = {"exchange-rates": ("LASTUPDATE", 1), "eth-block": ("timestamp", 1), "btc-block": ("time", 1),
-              "subreddit-Bitcoin": ("timestamp", 1), "subreddit-ethereum": ("timestamp", 1),
-              "tweets-bitcoin": ("timestamp_ms", 1000), "tweets-ethereum": ("timestamp_ms", 1000)}
+              "subreddit": ("timestamp", 1), "tweets": ("timestamp_ms", 1000)}
     msgs = pd.read_parquet(f"{data_root}/{which}/topic_messages.parquet").drop_duplicates(["topic", "partition", "offset"])
     want = {}
     for r in msgs.itertuples():
@@ -228,8 +227,9 @@ def test_event_lag_matches_python(spark, data_root, which):
             doc = _strict_load(bytes(r.value))
         except Exception:
             doc = None
-        if isinstance(doc, dict) and r.topic in fields:
-            name, per = fields[r.topic]
+        field = fields.get(r.topic) or fields.get(r.topic.split("-")[0])
+        if isinstance(doc, dict) and field:
+            name, per = field
             raw = doc.get(name)
             if isinstance(raw, str) and per == 1000 and re.fullmatch(r"\s*-?[0-9]+(\.[0-9]+)?\s*", raw):
                 raw = float(raw)
