@@ -76,7 +76,7 @@ def perplexity(models: ByteModels, docs: DataFrame, text: Column) -> Column:
     return score(text)
 
 
-def thresholds(scores: DataFrame, share: float = 0.995) -> DataFrame:
+def thresholds(scores: DataFrame, share: float = 0.999) -> DataFrame:
     """``(model_lang, threshold)``: what ``share`` of the trusted ``scores`` of a language stay within."""
     return (scores.where(F.col("perplexity").isNotNull()).groupBy("model_lang")
             .agg(F.percentile_approx("perplexity", share, 100_000).alias("threshold")))
