@@ -7,7 +7,7 @@ prices some feeds send. Every price question starts from the valid ticks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import epoch_to_timestamp, utc_day
@@ -109,20 +109,25 @@ def hourly_candles(rates: DataFrame) -> DataFrame:
                          (F.col("last.s") / F.col("last.n")).alias("close"), "ticks")
 
 
-def longest_gap_by_pair(rates: DataFrame) -> DataFrame:
-    """Per pair: the longest stretch between consecutive valid-tick seconds (earliest such stretch on ties).
+def _tick_seconds(rates: DataFrame) -> DataFrame:
+    """Distinct (pair, LASTUPDATE) with the pair's ``previous`` tick second.
 
-    Ticks are first reduced to distinct (pair, second), which bounds each
-    pair's rows by the seconds in the time range rather than by tick volume,
-    so the per-pair ordered window stays small however hot a pair is.
+    Seconds are put in order within a pair's day, and days by their last
+    second within the pair, so no task orders a pair's whole history.
     """
-    from pyspark.sql import Window
-    seconds = rates.select(*PAIR, "LASTUPDATE").distinct()
-    order = Window.partitionBy(*PAIR).orderBy("LASTUPDATE")
-    gaps = (seconds.withColumn("previous", F.lag("LASTUPDATE").over(order))
-            .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*PAIR))))
-    best = (gaps.groupBy(*PAIR)
-            .agg(F.max("n").alias("tick_seconds"),
+    day = F.floor(F.col("LASTUPDATE") / 86_400).alias("day")
+    seconds = rates.select(*PAIR, "LASTUPDATE", day).distinct()
+    earlier_days = (seconds.groupBy(*PAIR, "day").agg(F.max("LASTUPDATE").alias("last"))
+                    .withColumn("before", F.lag("last").over(Window.partitionBy(*PAIR).orderBy("day"))).drop("last"))
+    in_day = F.lag("LASTUPDATE").over(Window.partitionBy(*PAIR, "day").orderBy("LASTUPDATE"))
+    return (seconds.withColumn("previous", in_day).join(earlier_days, [*PAIR, "day"])
+            .select(*PAIR, "LASTUPDATE", F.coalesce("previous", "before").alias("previous")))
+
+
+def longest_gap_by_pair(rates: DataFrame) -> DataFrame:
+    """Per pair: the longest stretch between consecutive valid-tick seconds (earliest such stretch on ties)."""
+    best = (_tick_seconds(rates).groupBy(*PAIR)
+            .agg(F.count(F.lit(1)).alias("tick_seconds"),
                  F.max(F.struct((F.col("LASTUPDATE") - F.col("previous")).alias("gap"),
                                 (-F.col("previous")).alias("neg_start"))).alias("g")))
     return best.select(
@@ -132,16 +137,8 @@ def longest_gap_by_pair(rates: DataFrame) -> DataFrame:
 
 
 def pair_outages(rates: DataFrame, threshold_seconds: int = 600) -> DataFrame:
-    """Every stretch longer than ``threshold_seconds`` between consecutive valid-tick seconds of a pair.
-
-    Like ``longest_gap_by_pair``, the ticks are reduced to distinct (pair,
-    second) before the per-pair ordered window, so a hot pair stays small.
-    """
-    from pyspark.sql import Window
-    seconds = rates.select(*PAIR, "LASTUPDATE").distinct()
-    order = Window.partitionBy(*PAIR).orderBy("LASTUPDATE")
-    gaps = seconds.withColumn("previous", F.lag("LASTUPDATE").over(order))
+    """Every stretch longer than ``threshold_seconds`` between consecutive valid-tick seconds of a pair."""
     gap = F.col("LASTUPDATE") - F.col("previous")
-    return (gaps.filter(gap > threshold_seconds)
+    return (_tick_seconds(rates).filter(gap > threshold_seconds)
             .select(*PAIR, epoch_to_timestamp("previous").alias("gap_start"),
                     epoch_to_timestamp("LASTUPDATE").alias("gap_end"), gap.alias("gap_seconds")))

@@ -43,7 +43,9 @@ def thread_nodes(comments: DataFrame) -> DataFrame:
         F.when(link.startswith("t3_"), F.substring(link, 4, 1 << 30)).alias("post"),
         F.when(link.startswith("t1_"), F.substring(link, 4, 1 << 30)).alias("parent"))
     archived = links.select(F.col("id").alias("parent"), F.lit(True).alias("known"))
-    joined = parsed.join(archived, "parent", "left")
+    # Only replies are joined: all other comments would meet in one task under a null parent.
+    replies = parsed.where(F.col("parent").isNotNull()).join(archived, "parent", "left")
+    joined = replies.unionByName(parsed.where(F.col("parent").isNull()), allowMissingColumns=True)
     top = F.col("post").isNotNull()
     reply = F.col("parent").isNotNull() & F.col("known").isNotNull()
     return joined.select(

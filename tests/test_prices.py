@@ -137,3 +137,14 @@ def test_fork_losses(spark):
     got = {r.miner: (r.fork_blocks, r.lost_blocks) for r in miner_fork_losses(blocks).collect()}
     # Height 4 forks too, but neither side is continued yet, so neither has lost.
     assert got == {"m1": (2, 0), "m2": (2, 1)}
+
+
+def test_gaps_reach_over_days_without_ticks(spark):
+    from ledgerflow.operators.ticks import longest_gap_by_pair, pair_outages
+    day = 86_400
+    # Made-up ticks: two on the first day, none for two days, then one just before and one after midnight.
+    seconds = [10 * day + 5, 10 * day + 700, 13 * day + day - 1, 14 * day + 1, 14 * day + 1]
+    rates = spark.createDataFrame([("ETH", "USD", s) for s in seconds], "FROMSYMBOL string, TOSYMBOL string, LASTUPDATE bigint")
+    longest = longest_gap_by_pair(rates).collect()
+    assert [(r.tick_seconds, r.gap_seconds) for r in longest] == [(4, 4 * day - 701)]
+    assert sorted(r.gap_seconds for r in pair_outages(rates).collect()) == [695, 4 * day - 701]
