@@ -64,8 +64,3 @@ def tweet_track_counts(spark: SparkSession, folder: str, tracks=ops.DEFAULT_TRAC
 def community_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Daily comments, distinct authors and mean score per community topic."""
     return ops.community_daily_activity(read_table(spark, folder, "subreddit_comments"))
-
-
-def comment_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """All comment bodies with their topic, for text jobs over every community."""
-    return read_table(spark, folder, "subreddit_comments").select("topic", F.col("body").alias("text"))

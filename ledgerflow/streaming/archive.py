@@ -26,14 +26,17 @@ from ..sources.tables import AVRO, table_exists
 from ..sources.topics import distinct_messages_stream, select_topics
 
 _FORMATS = {"avro": AVRO, "parquet": "parquet"}
-# Rows one write task handles; a micro-batch is coalesced to about this many
-# rows per task so it writes few files however many shuffle partitions the
-# deduplication state uses. ``maxRecordsPerFile`` still caps each file.
-ROWS_PER_WRITE_TASK = 1_000_000
+# The most rows and files that one write task handles. A micro-batch is
+# coalesced to so many tasks that neither is exceeded, so it writes few files
+# however many shuffle partitions the deduplication state uses.
+ROWS_PER_WRITE_TASK = 250_000
+FILES_PER_WRITE_TASK = 200
 
 
-def _write_tasks(rows: int) -> int:
-    return max(1, math.ceil(rows / ROWS_PER_WRITE_TASK))
+def write_tasks(rows: int, max_records: int | None = None) -> int:
+    """How many tasks write ``rows`` rows in files of at most ``max_records``."""
+    per_task = min(ROWS_PER_WRITE_TASK, FILES_PER_WRITE_TASK * (max_records or ROWS_PER_WRITE_TASK))
+    return max(1, math.ceil(rows / per_task))
 
 
 def archive_batch(batch: DataFrame, batch_id: int, fields: Sequence[Field], archive: str, rejects: str,
@@ -46,11 +49,11 @@ def archive_batch(batch: DataFrame, batch_id: int, fields: Sequence[Field], arch
     flat = flat.persist()
     try:
         counts = {r.accepted: r["count"] for r in flat.groupBy("accepted").count().collect()}
-        # Batches that only advance the watermark hold no rows and write no files.
+        # Empty batches write no files.
         if counts.get(True, 0):
             accepted = (flat.filter("accepted")
                         .select(*[f.name for f in fields], *[F.col("_topic").alias(c) for c in extra])
-                        .coalesce(_write_tasks(counts[True])))
+                        .coalesce(write_tasks(counts[True], max_records)))
             writer = accepted.write.mode("overwrite").format(_FORMATS.get(fmt, fmt))
             if max_records:
                 writer = writer.option("maxRecordsPerFile", int(max_records))
@@ -58,7 +61,7 @@ def archive_batch(batch: DataFrame, batch_id: int, fields: Sequence[Field], arch
         if counts.get(False, 0):
             (flat.filter(~F.col("accepted"))
              .select(F.col("_topic").alias("topic"), "partition", "offset", "key", "value", "reason", "field")
-             .coalesce(_write_tasks(counts[False]))
+             .coalesce(write_tasks(counts[False]))
              .write.mode("overwrite").parquet(f"{rejects}/batch-{batch_id:09d}"))
     finally:
         flat.unpersist()

@@ -78,15 +78,15 @@ def test_block_word_counts_and_tokens(spark, odd):
     msgs = pd.read_parquet(f"{odd}/topic_messages.parquet")
     msgs = msgs[msgs.topic == "eth-block"].drop_duplicates(["partition", "offset"])
     want = Counter()
-    positions = 0
-    for v in msgs.value:
-        toks = java_split_tokens(bytes(v).decode("utf-8", errors="replace"))
+    places = Counter()
+    for m in msgs.itertuples():
+        toks = java_split_tokens(bytes(m.value).decode("utf-8", errors="replace"))
         want.update(toks)
-        positions += len(toks)
+        places.update((m.partition, m.offset, position, word) for position, word in enumerate(toks))
     got = {r.word: r["count"] for r in streams.block_word_counts(spark, odd).collect()}
     assert got == dict(want)
-    tokens = streams.message_tokens(spark, odd)
-    assert tokens.count() == positions
+    tokens = streams.message_tokens(spark, odd).select("partition", "offset", "position", "word")
+    assert Counter(map(tuple, tokens.collect())) == places
 
 
 def test_ingest_round_trips(spark, odd):

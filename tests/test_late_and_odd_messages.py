@@ -14,7 +14,7 @@ from ledgerflow.operators.social import tweet_track_counts
 from ledgerflow.plans.feeds import publish
 from ledgerflow.schemas import ENVELOPE_SCHEMA, ETH_BLOCK_FIELDS
 from ledgerflow.streaming import words
-from ledgerflow.streaming.archive import archive_topic
+from ledgerflow.streaming.archive import archive_topic, write_tasks
 from ledgerflow.streaming.lookup import resolve_stream
 from ledgerflow.streaming.runner import await_all, drain
 
@@ -97,3 +97,8 @@ def test_a_failing_job_stops_its_siblings(spark, work):
     with pytest.raises(Exception, match="made to fail"):
         await_all([bad, good])
     assert not good.isActive and not bad.isActive
+
+
+def test_small_files_are_written_by_many_tasks():
+    assert write_tasks(0) == write_tasks(200, 1) == write_tasks(250_000) == 1
+    assert write_tasks(201, 1) == 2 and write_tasks(1_000_000, 1) == 5_000 and write_tasks(1_000_000) == 4

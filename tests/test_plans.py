@@ -55,7 +55,9 @@ def test_date_questions_prune_day_partitions(spark, sf001):
     one_day = table.filter("day = date'2020-06-10'")
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
-    assert one_day.count() == table.filter("day = date'2020-06-10'").count()
+    midnight = 1_591_747_200
+    ticks = spark.read.parquet(f"{sf001}/price_ticks.parquet").filter(f"LASTUPDATE >= {midnight} AND LASTUPDATE < {midnight + 86_400}")
+    assert one_day.count() == ticks.count() > 0
 
 
 def test_block_lookups_prune_the_merged_table(spark, sf001, work):
