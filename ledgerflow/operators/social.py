@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import ascii_word_runs, word_tokens
@@ -80,3 +80,31 @@ def community_daily_activity(comments: DataFrame) -> DataFrame:
     return (reps.withColumn("day", utc_day("timestamp")).groupBy("topic", "day")
             .agg(F.count(F.lit(1)).alias("comments"), F.count_distinct(real_author).alias("authors"),
                  F.avg("score").cast("double").alias("avg_score")))
+
+
+def _ids_by_day(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Distinct ids of each day as ``name``, and of all earlier days together as ``earlier_<name>``, by ``keys``."""
+    first = F.min("day").over(Window.partitionBy(*keys, "id"))
+    days = (rows.select(*keys, "day", "id").distinct().withColumn("is_new", (F.col("day") == first).cast("long"))
+            .groupBy(*keys, "day").agg(F.count(F.lit(1)).alias(name), F.sum("is_new").alias("new")))
+    before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumn(f"earlier_{name}", F.coalesce(F.sum("new").over(before), F.lit(0))).drop("new")
+
+
+def trending_words(comments: DataFrame, top: int = 20) -> DataFrame:
+    """Per topic and day, the ``top`` words whose share of comments rose most against all earlier days.
+
+    A comment is an id; repeated rows and words count once. Equal rises go to
+    the word that sorts first. A topic's first day has nothing to rise against.
+    """
+    dated = comments.select("topic", "id", utc_day("timestamp").alias("day"), "body")
+    words = (dated.select("topic", "id", "day", F.explode(F.array_distinct(word_tokens("body"))).alias("word"))
+             .filter(F.col("word") != ""))
+    shares = (_ids_by_day(words, ["topic", "word"], "hits").join(_ids_by_day(dated, ["topic"], "ids"), ["topic", "day"])
+              .filter(F.col("earlier_ids") > 0)
+              .withColumn("share", F.col("hits") / F.col("ids"))
+              .withColumn("earlier_share", F.col("earlier_hits") / F.col("earlier_ids"))
+              .withColumn("rise", F.round(F.col("share") - F.col("earlier_share"), 9)))
+    order = Window.partitionBy("topic", "day").orderBy(F.desc("rise"), "word")
+    return (shares.filter(F.col("rise") > 0).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= top)
+            .select("topic", "day", "word", "share", "earlier_share", "rise"))

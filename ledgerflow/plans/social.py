@@ -64,3 +64,8 @@ def tweet_track_counts(spark: SparkSession, folder: str, tracks=ops.DEFAULT_TRAC
 def community_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Daily comments, distinct authors and mean score per community topic."""
     return ops.community_daily_activity(read_table(spark, folder, "subreddit_comments"))
+
+
+def trending_comment_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trending words of each community."""
+    return ops.trending_words(read_table(spark, folder, "subreddit_comments"))

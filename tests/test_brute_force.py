@@ -284,3 +284,20 @@ def test_transport_delivers_every_envelope(spark, odd):
     got = Counter((r.topic, None if r.key is None else bytes(r.key), bytes(r.value))
                   for r in streams.broker_transport_adapter(spark, odd).collect())
     assert got == want
+
+
+def test_trending_words(spark, odd):
+    comments = pd.read_parquet(f"{odd}/subreddit_comments.parquet")
+    comments["day"] = pd.to_datetime(comments.timestamp, unit="s").dt.date
+    want = {}
+    for topic, rows in comments.groupby("topic"):
+        for day in sorted(set(rows.day))[1:]:
+            counts = []
+            for part in (rows[rows.day == day], rows[rows.day < day]):
+                pairs = {(i, w) for i, body in zip(part.id, part.body) for w in java_split_tokens(body) if w}
+                counts.append((Counter(w for _, w in pairs), part.id.nunique()))
+            (now, n), (before, m) = counts
+            rises = sorted((-round(now[w] / n - before[w] / m, 9), w) for w in now)
+            want.update({(topic, day, w): -r for r, w in [x for x in rises if x[0] < 0][:20]})
+    got = {(r.topic, r.day, r.word): r.rise for r in social.trending_comment_words(spark, odd).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 2e-9 for k in want)
