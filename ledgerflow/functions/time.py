@@ -28,7 +28,7 @@ def nearest_bucket(seconds, width: int = 60) -> Column:
     t = _col(seconds).cast("bigint")
     w = F.lit(int(width)).cast("bigint")
     rem = F.pmod(t, w)
-    quotient = ((t - rem) / w).cast("bigint")
+    quotient = F.call_function("div", t - rem, w)
     twice = rem * 2
     bump = (F.when(twice > w, F.lit(1).cast("bigint"))
             .when(twice == w, F.pmod(quotient, F.lit(2).cast("bigint")))

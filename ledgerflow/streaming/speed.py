@@ -105,7 +105,7 @@ def price_blocks_batch(events: DataFrame, batch_id: int, work: str) -> None:
     that touched it), ``blocks`` (each distinct (hash, timestamp) once, with
     its bucket) and ``prices`` (the prices each batch changed). A batch reads
     only earlier batches, so a retried batch writes the same rows; reads are
-    limited to the days the batch touches by partition pruning.
+    limited to the days the batch touches by a join.
     """
     spark = events.sparkSession
     ev = events.persist()

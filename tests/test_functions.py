@@ -78,3 +78,10 @@ def test_json_value_renders_binary_as_hex_and_narrows_decimals(spark):
         "hash binary, transactions array<binary>, difficulty decimal(20,3), extra string")
     doc = json.loads(bytes(df.select(json_value(df).alias("v")).first().v).decode())
     assert doc == {"hash": "0xab01", "transactions": ["0x00ff"], "difficulty": 12345.678, "extra": None}
+
+
+def test_buckets_are_exact_beyond_double_precision(spark):
+    from ledgerflow.functions.time import nearest_bucket
+    minute = 2 ** 56 + 1
+    row = spark.range(1).select(F.lit(minute * 60 + 29).alias("t")).select(nearest_bucket("t")).first()
+    assert row[0] == minute
