@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day
+from .pointers import deepest_descendants
+
 
 def _tx_count():
     return F.size("transactions")
@@ -174,3 +176,22 @@ def miner_fork_losses(blocks: DataFrame) -> DataFrame:
     lost = (~F.col("has_child")) & (F.col("continued") == 1)
     return (judged.groupBy("miner")
             .agg(F.count(F.lit(1)).alias("fork_blocks"), F.count(F.when(lost, 1)).alias("lost_blocks")))
+
+
+def lost_branches(headers: DataFrame) -> DataFrame:
+    """``(hash, number, miner, depth)`` of every block that a sibling outgrew, with the blocks its own branch reached.
+
+    A child names its parent's hash and is one higher, so a branch is as long
+    as the heights from its first to its highest block. Siblings share parent
+    and height; those that tie for the longest branch are not lost.
+    """
+    blocks = distinct_blocks(headers.select("hash", "number", "miner", "parentHash"))
+    parents = blocks.select(F.col("hash").alias("parentHash"), (F.col("number") + 1).alias("number"),
+                            F.col("hash").alias("parent"))
+    tree = blocks.join(parents, ["parentHash", "number"], "left")
+    deepest = deepest_descendants(tree.select(F.col("hash").alias("node"), "parent", F.col("number").alias("level")))
+    reach = (blocks.join(deepest.withColumnRenamed("node", "hash"), "hash")
+             .withColumn("depth", F.col("deepest") - F.col("number") + 1))
+    longest = reach.groupBy("parentHash", "number").agg(F.max("depth").alias("longest"))
+    return (reach.join(longest, ["parentHash", "number"]).filter(F.col("depth") < F.col("longest"))
+            .select("hash", "number", "miner", "depth"))

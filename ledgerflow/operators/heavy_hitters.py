@@ -1,71 +1,34 @@
-"""Heavy hitters in bounded memory: Misra-Gries summaries merged across partitions.
+"""Heavy hitters in bounded memory: a frequent-items sketch names candidates, and a second pass counts them exactly.
 
-Each task keeps at most ``counters`` (k) counters over its rows: a batch's
-counts are added to the summary and, whenever more than k words are held, the
-(k+1)-th largest counter is subtracted from all and non-positive ones are
-dropped. A word's summary count then undercounts its task count by at most
-n_task / (k + 1). Summed over tasks, every word's estimate lies within
-N / (k + 1) below its true count, so all words at or above a share s of the N
-occurrences are among those whose estimate reaches s N - N / (k + 1); there
-are at most 1 / (s - 1 / (k + 1)) such candidates. That bound lets the
-candidates be broadcast for an exact recount in a second pass, so the
-reported counts are exact while no task ever holds more than k words plus
-one input batch.
+The sketch tracks at least ``tracked`` items and never underestimates; over N
+occurrences it overestimates by 3.5 N / ``tracked`` at most. All words that
+hold a share s are therefore among the 1 / (s - 3.5 / tracked) words with the
+greatest estimates. So few words fit into a filter of the second pass.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
 
-
-def _summarise(counters: int):
-    """Per task: at most ``counters`` (word, est) rows plus one (null, n) row with the task's total."""
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counts = batch["word"].value_counts()
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(object), "est": summary.to_numpy(dtype="int64"),
-                            "n": 0})
-        yield pd.DataFrame({"word": [None], "est": [0], "n": [total]})
-    return run
-
-
-def candidate_bound(share: float, counters: int) -> int:
-    """Most candidates the first pass can return for a share and summary size."""
-    slack = share - 1.0 / (counters + 1)
+def candidate_bound(share: float, tracked: int) -> int:
+    """Most words whose estimate can reach ``share`` of all occurrences."""
+    slack = share - 3.5 / tracked
     if slack <= 0:
-        raise ValueError("counters too few for this share")
+        raise ValueError("too few tracked words for this share")
     return int(1.0 / slack) + 1
 
 
-def heavy_hitters(words: DataFrame, share: float = 1 / 200, limit: int = 100,
-                  counters: int = 1000) -> DataFrame:
+def heavy_hitters(words: DataFrame, share: float = 1 / 200, limit: int = 100, tracked: int = 10_000) -> DataFrame:
     """(word, est_count) for words holding at least ``share`` of all occurrences, the ``limit`` largest.
 
     ``words`` has one row per occurrence in a ``word`` column.
     """
-    candidate_bound(share, counters)
-    checkpoint_root(words.sparkSession)
-    merged = (words.select("word").mapInPandas(_summarise(counters), "word string, est long, n long")
-              .groupBy("word").agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
-              .checkpoint())
-    total = merged.filter(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return words.sparkSession.createDataFrame([], "word string, est_count double")
-    slack = total / (counters + 1)
-    candidates = (merged.filter(F.col("word").isNotNull()
-                                & (F.col("est") + F.lit(slack) >= F.lit(share * total))).select("word"))
-    exact = (words.join(F.broadcast(candidates), "word", "left_semi")
-             .groupBy("word").agg(F.count(F.lit(1)).cast("double").alias("est_count"))
-             .filter(F.col("est_count") >= F.lit(share * total)))
-    return exact.orderBy(F.col("est_count").desc(), "word").limit(limit)
+    found = words.agg(F.count("word").alias("total"),
+                      F.expr(f"approx_top_k(word, {candidate_bound(share, tracked)}, {tracked})").alias("top")).first()
+    candidates = [item["item"] for item in found.top or []]
+    return (words.filter(F.col("word").isin(candidates)).groupBy("word")
+            .agg(F.count(F.lit(1)).cast("double").alias("est_count"))
+            .filter(F.col("est_count") >= F.lit(share * found.total))
+            .orderBy(F.col("est_count").desc(), "word").limit(limit))

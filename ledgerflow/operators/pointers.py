@@ -72,3 +72,24 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         "node",
         F.when(F.col("state") == RESOLVED, F.col("dist")).alias("depth"),
         F.when(F.col("state") == RESOLVED, F.col("label")).alias("label"))
+
+
+def deepest_descendants(nodes: DataFrame) -> DataFrame:
+    """``(node, deepest)``: the greatest ``level`` among a node and all nodes below it.
+
+    ``nodes`` has one row per node with its ``parent`` (the key of another
+    node, or null) and ``level``; levels grow from parents to children. In
+    each round a node hands what it knows to the ancestor it points at and
+    then points twice as far up, so a line of n nodes takes log2(n) rounds.
+    Nodes that point past the top are left out of the joins.
+    """
+    checkpoint_root(nodes.sparkSession)
+    state = nodes.select("node", F.col("parent").alias("up"), F.col("level").alias("deepest")).checkpoint()
+    while not (climbing := state.filter(F.col("up").isNotNull())).isEmpty():
+        known = climbing.groupBy(F.col("up").alias("node")).agg(F.max("deepest").alias("below"))
+        further = (climbing.select(F.col("node").alias("from"), F.col("up").alias("node"))
+                   .join(climbing.select("node", F.col("up").alias("next")), "node")
+                   .select(F.col("from").alias("node"), "next"))
+        state = (state.select("node", "deepest").join(known, "node", "left").join(further, "node", "left")
+                 .select("node", F.col("next").alias("up"), F.greatest("deepest", "below").alias("deepest")).checkpoint())
+    return state.select("node", "deepest")

@@ -1,10 +1,12 @@
-"""Walking parent pointers: block chain depth and comment thread placement."""
+"""Walks over links: block chain depth and lost forks, comment threads and the influence of their authors."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.blocks import lost_branches
+from ..operators.influence import author_influence
 from ..operators.pointers import DEAD, PENDING, RESOLVED, resolve_chains
 from ..sources.tables import read_table
 
@@ -70,3 +72,13 @@ def eth_chain_depth(spark: SparkSession, folder: str) -> DataFrame:
 def comment_thread_depth(spark: SparkSession, folder: str) -> DataFrame:
     """Post and nesting depth of every archived comment."""
     return thread_depth(read_table(spark, folder, "subreddit_comments"))
+
+
+def miner_reorg_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """How many blocks each lost fork reached before the chain left it."""
+    return lost_branches(read_table(spark, folder, "eth_headers"))
+
+
+def comment_author_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Influence of every comment author in the reply network; all add up to 1."""
+    return author_influence(read_table(spark, folder, "subreddit_comments"))

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from ..functions.codec import big_endian_long
 from ..schemas import BTC_BLOCK_TOPIC, COMMENT_TOPICS, ETH_BLOCK_TOPIC, MAX_RECORDS_PER_FILE, TICK_TOPIC
 from ..session import new_work_dir, use_rocksdb_state
-from ..sources.tables import path_exists, read_table, read_table_stream, table_exists
+from ..sources.tables import read_newest, read_table, read_table_stream, table_exists
 from ..sources.topics import broker_available, read_broker, read_message_stream, write_message_folder
-from ..streaming import speed, words
+from ..streaming import follow, speed, words
 from ..streaming.archive import archive_schema, archive_topic, read_archived
 from ..streaming.changelog import latest_values, publish_updates
-from ..streaming.runner import append_to_parquet, await_all, drain, read_sink
+from ..streaming.runner import append_to_parquet, await_all, drain, interrupt, read_sink
 
 # Expected-result SQL (DuckDB dialect) for the final state of the streaming jobs, used by the tests.
 STREAMING_AVG_PRICE_BY_PAIR_SQL = """
@@ -173,7 +173,7 @@ def streaming_block_stats(spark: SparkSession, folder: str) -> DataFrame:
         speed.stats_from_miner_totals(snapshot).write.mode("overwrite").parquet(f"{work}/totals/batch={batch_id}")
 
     drain(publish_updates(per_miner, f"{work}/changes", f"{work}/checkpoint", on_batch=emit_totals))
-    current = speed.latest_snapshot(spark, f"{work}/snapshots", 1 << 62)
+    current = read_newest(spark, f"{work}/snapshots", "batch")
     if current is None:
         current = spark.createDataFrame([], "miner string, rows bigint, txs bigint, gas bigint")
     return speed.stats_from_miner_totals(current)
@@ -190,32 +190,57 @@ def streaming_eth_block_prices(spark: SparkSession, folder: str, symbol: str = "
 
 
 def stream_archive_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay tick files as a stream into a fresh archive, stopping and restarting midway.
-
-    The ticks are staged as files in two stages (``randomSplit`` divides the
-    rows into two disjoint parts that together hold every row; nothing is
-    sampled away). The copy job drains the first stage and stops; the second
-    stage of files is added and the job is
-    restarted from its checkpoint, which must pick up exactly the new files.
-    The stream writes its own folder, apart from any batch writer.
+    """Replay the tick files as a stream into a fresh archive, interrupting the job and starting it again.
+
+    The job is stopped in its first micro-batch, one file long, and then picks
+    up from its checkpoint, so the archive must hold every tick exactly once.
     """
     work = new_work_dir(spark, "replay")
-    ticks = read_table(spark, folder, "price_ticks")
-    first, second = ticks.randomSplit([1.0, 1.0], seed=20200610)
-    source = f"{work}/source"
-    first.write.mode("append").parquet(source)
-    schema = ticks.schema
 
     def copy_job():
-        stream = spark.readStream.schema(schema).parquet(source)
-        return append_to_parquet(stream, f"{work}/archive", f"{work}/checkpoint")
+        return append_to_parquet(read_table_stream(spark, folder, "price_ticks", max_files_per_trigger=1),
+                                 f"{work}/archive", f"{work}/checkpoint")
 
-    drain(copy_job())
-    second.write.mode("append").parquet(source)
+    interrupt(copy_job())
     drain(copy_job())
     return read_sink(spark, f"{work}/archive")
 
 
+def block_hash_monitor(spark: SparkSession, folder: str, topic: str = ETH_BLOCK_TOPIC, strict: bool = False) -> DataFrame:
+    """Key and block hash of every message of the block stream.
+
+    Undecodable messages end a ``strict`` job with an error; otherwise they
+    are written beside the others, under ``decodable=false``, with their
+    partition and offset.
+    """
+    work = new_work_dir(spark, "hashes")
+    if strict:
+        drain(append_to_parquet(words.block_hashes(_messages(spark, folder), topic), f"{work}/out", f"{work}/checkpoint"))
+        return read_sink(spark, f"{work}/out")
+    reports = words.hash_reports(_messages(spark, folder), topic)
+    drain(append_to_parquet(reports, f"{work}/out", f"{work}/checkpoint").partitionBy("decodable"))
+    return spark.read.schema(reports.schema).parquet(f"{work}/out").filter("decodable").select("key", "hash")
+
+
+FOLLOW_ANNOUNCED_BLOCKS_SQL = """
+WITH b AS (SELECT 'eth' AS chain, hash, max(number) AS height FROM eth_blocks GROUP BY hash
+           UNION ALL SELECT 'btc', hash, max(height) FROM btc_blocks GROUP BY hash)
+SELECT chain, hash, count(*) AS announcements, timezone('UTC', min(announced_at)) AS first_announced,
+       bool_or(b.hash IS NOT NULL) AS found, max(height) AS height
+FROM block_announcements LEFT JOIN b USING (chain, hash) WHERE chain IN ('eth', 'btc') GROUP BY 1, 2"""
+
+
+def follow_announced_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which announced blocks turned up in the archive, however late, and which never did."""
+    use_rocksdb_state(spark)
+    work = new_work_dir(spark, "follow-blocks")
+    tables = {"eth": "eth_blocks", "btc": "btc_blocks"}
+    drain(follow.follow_blocks(read_table_stream(spark, folder, "block_announcements"),
+                               {chain: read_table_stream(spark, folder, table) for chain, table in tables.items()},
+                               lambda chain: read_table(spark, folder, tables[chain]), work, f"{work}/checkpoint"))
+    return follow.block_status(spark, work)
+
+
 def broker_transport_adapter(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """Publish the message table through a transport and read it back as a stream.
 

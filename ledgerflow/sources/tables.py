@@ -8,6 +8,8 @@ vectorized and prunes columns and row groups.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The Avro data source under its class name; the short name "avro" needs the
@@ -46,19 +48,49 @@ def table_exists(spark: SparkSession, path: str) -> bool:
                for status in fs.listStatus(hadoop_path))
 
 
+def newest_number(spark: SparkSession, path: str, name: str, before: int | None = None) -> int | None:
+    """The greatest number (below ``before``) of the completely written folders ``<name>=<number>`` under ``path``.
+
+    Only folder names are read, no data.
+    """
+    fs, hadoop_path = _filesystem(spark, path)
+    if not fs.exists(hadoop_path):
+        return None
+    names = (status.getPath().getName() for status in fs.listStatus(hadoop_path))
+    numbers = sorted((int(n.split("=")[1]) for n in names if n.startswith(f"{name}=")), reverse=True)
+    return next((n for n in numbers if (before is None or n < before) and path_exists(spark, f"{path}/{name}={n}/_SUCCESS")), None)
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the newest version of the table at ``path``; earlier versions stay for those still reading them."""
+    df.write.parquet(f"{path}/version={time.time_ns()}")
+
+
+def read_newest(spark: SparkSession, path: str, name: str = "version", before: int | None = None) -> DataFrame | None:
+    """The newest ``<name>=<number>`` part of the table at ``path`` (below ``before``), or None."""
+    newest = newest_number(spark, path, name, before)
+    return None if newest is None else spark.read.parquet(f"{path}/{name}={newest}")
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     fs, hadoop_path = _filesystem(spark, path)
     return fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``name`` as a file stream: every file already there, then each new one."""
+def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int = 16 << 30) -> DataFrame:
+    """Table ``name`` as a file stream: every file already there, then each new one.
+
+    A micro-batch takes files of ``max_bytes_per_trigger`` together, or
+    ``max_files_per_trigger`` of them where that is given.
+    """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if _is_directory(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").load(folder)

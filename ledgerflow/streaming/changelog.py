@@ -22,9 +22,11 @@ def publish_updates(updates: DataFrame, folder: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        path = f"{folder}/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
         if on_batch is not None:
-            on_batch(rows, batch_id)
+            # What was written is read back: using ``rows`` again would repeat the aggregation.
+            on_batch(batch.sparkSession.read.schema(rows.schema).parquet(path), batch_id)
 
     return (updates.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -60,6 +62,14 @@ def stop(query: StreamingQuery, timeout_seconds: float = 10.0) -> None:
     query.awaitTermination(timeout_seconds)
 
 
+def interrupt(writer: DataStreamWriter) -> None:
+    """Start ``writer`` and stop it as soon as it works on a micro-batch; a later start resumes from the checkpoint."""
+    query = writer.start()
+    while query.isActive and not (query.status["isTriggerActive"] and query.status["isDataAvailable"]) and not query.lastProgress:
+        time.sleep(0.02)
+    stop(query)
+
+
 def print_stream(stream: DataFrame, rows: int = 20, truncate: bool = False,
                  checkpoint: str | None = None) -> DataStreamWriter:
     """A console writer that prints every micro-batch's records, as a monitor does."""

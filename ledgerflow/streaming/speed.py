@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import nearest_bucket
 from ..operators.ticks import for_pair, running_price_by_pair, valid_ticks
+from ..sources.tables import read_newest, table_exists
 
 
 def running_avg_price(ticks: DataFrame) -> DataFrame:
@@ -42,18 +43,6 @@ def stats_from_miner_totals(per_miner: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("miner_count"))
 
 
-def latest_snapshot(spark, path: str, before_batch: int) -> DataFrame | None:
-    """The newest ``batch=<id>`` snapshot under ``path`` older than ``before_batch``, or None."""
-    from ..sources.tables import table_exists
-    if not table_exists(spark, path):
-        return None
-    newest = (spark.read.parquet(path).filter(F.col("batch") < before_batch)
-              .agg(F.max("batch")).first()[0])
-    if newest is None:
-        return None
-    return spark.read.parquet(f"{path}/batch={newest}")
-
-
 def roll_miner_snapshot(changed: DataFrame, batch_id: int, path: str) -> DataFrame:
     """Write the per-miner totals as of ``batch_id``: the previous snapshot with the changed miners replaced.
 
@@ -63,7 +52,7 @@ def roll_miner_snapshot(changed: DataFrame, batch_id: int, path: str) -> DataFra
     """
     spark = changed.sparkSession
     cols = ["miner", "rows", "txs", "gas"]
-    previous = latest_snapshot(spark, path, batch_id)
+    previous = read_newest(spark, path, "batch", before=batch_id)
     snapshot = changed.select(*cols)
     if previous is not None:
         snapshot = previous.select(*cols).join(snapshot.select("miner"), "miner", "left_anti").unionByName(snapshot)
@@ -83,11 +72,11 @@ def block_price_events(blocks: DataFrame, ticks: DataFrame, symbol: str = "ETH",
     return b.unionByName(t).withColumn("day", day)
 
 
-def _history(spark, path: str, batch_id: int, upto: bool = False) -> DataFrame | None:
-    from ..sources.tables import table_exists
+def touched_history(spark, path: str, days: list[int], batch_id: int, upto: bool = False) -> DataFrame | None:
+    """Rows of earlier batches (``upto``: and this one) for ``days``; the folders of other days are not listed for reading."""
     if not table_exists(spark, path):
         return None
-    log = spark.read.parquet(path)
+    log = spark.read.parquet(path).filter(F.col("day").isin(days))
     return log.filter(F.col("batch") <= batch_id if upto else F.col("batch") < batch_id)
 
 
@@ -104,8 +93,8 @@ def price_blocks_batch(events: DataFrame, batch_id: int, work: str) -> None:
     running tick sum and count of each bucket, one row per bucket per batch
     that touched it), ``blocks`` (each distinct (hash, timestamp) once, with
     its bucket) and ``prices`` (the prices each batch changed). A batch reads
-    only earlier batches, so a retried batch writes the same rows; reads are
-    limited to the days the batch touches by a join.
+    only earlier batches, so a retried batch writes the same rows, and only the
+    folders of the days that it touches.
     """
     spark = events.sparkSession
     ev = events.persist()
@@ -113,12 +102,11 @@ def price_blocks_batch(events: DataFrame, batch_id: int, work: str) -> None:
         deltas = (ev.filter("is_tick").groupBy("day", "bucket")
                   .agg(F.sum("price").alias("s"), F.count(F.lit(1)).alias("n")))
         arrived = ev.filter(~F.col("is_tick")).select("day", "bucket", "hash", "timestamp").distinct()
-        days = ev.select("day").distinct()
+        days = [r.day for r in ev.select("day").distinct().collect()]
 
-        prev_totals = _history(spark, f"{work}/totals", batch_id)
+        prev_totals = touched_history(spark, f"{work}/totals", days, batch_id)
         if prev_totals is not None:
-            latest = (prev_totals.join(F.broadcast(days), "day", "left_semi")
-                      .groupBy("day", "bucket").agg(F.max_by(F.struct("s", "n"), "batch").alias("t"))
+            latest = (prev_totals.groupBy("day", "bucket").agg(F.max_by(F.struct("s", "n"), "batch").alias("t"))
                       .select("day", "bucket", F.col("t.s").alias("s0"), F.col("t.n").alias("n0")))
             totals = (deltas.join(latest, ["day", "bucket"], "left")
                       .select("day", "bucket", (F.coalesce("s0", F.lit(0.0)) + F.col("s")).alias("s"),
@@ -127,16 +115,15 @@ def price_blocks_batch(events: DataFrame, batch_id: int, work: str) -> None:
             totals = deltas
         _write(totals, f"{work}/totals", batch_id)
 
-        known = _history(spark, f"{work}/blocks", batch_id)
+        known = touched_history(spark, f"{work}/blocks", days, batch_id)
         fresh = arrived
         if known is not None:
-            fresh = arrived.join(known.join(F.broadcast(days), "day", "left_semi"),
-                                 ["day", "bucket", "hash", "timestamp"], "left_anti")
+            fresh = arrived.join(known, ["day", "bucket", "hash", "timestamp"], "left_anti")
         _write(fresh, f"{work}/blocks", batch_id)
 
         touched = deltas.select("day", "bucket").unionByName(fresh.select("day", "bucket")).distinct()
-        blocks_now = _history(spark, f"{work}/blocks", batch_id, upto=True)
-        totals_now = _history(spark, f"{work}/totals", batch_id, upto=True)
+        blocks_now = touched_history(spark, f"{work}/blocks", days, batch_id, upto=True)
+        totals_now = touched_history(spark, f"{work}/totals", days, batch_id, upto=True)
         if blocks_now is None or totals_now is None:
             return
         current = (totals_now.join(touched, ["day", "bucket"], "left_semi")
@@ -160,7 +147,6 @@ def block_price_writer(blocks: DataFrame, ticks: DataFrame, work: str, checkpoin
 
 def latest_block_prices(spark, work: str) -> DataFrame:
     """(hash, timestamp, avg_price): the latest published price of every priced block."""
-    from ..sources.tables import table_exists
     if not table_exists(spark, f"{work}/prices"):
         return spark.createDataFrame([], "hash string, timestamp bigint, avg_price double")
     prices = spark.read.parquet(f"{work}/prices")

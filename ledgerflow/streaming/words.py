@@ -41,20 +41,25 @@ def changelog_records(counts: DataFrame) -> DataFrame:
     return counts.select(utf8_bytes("word").alias("key"), long_big_endian("count").alias("value"))
 
 
-def block_hashes(messages: DataFrame, topic: str = ETH_BLOCK_TOPIC, repeats: bool = True) -> DataFrame:
-    """(key, hash) of every distinct message of ``topic``; fails on any undecodable message.
+def hash_reports(messages: DataFrame, topic: str = ETH_BLOCK_TOPIC, repeats: bool = True) -> DataFrame:
+    """``(partition, offset, key, hash, decodable)`` of every distinct message of ``topic``.
 
-    Strict: a value that is not UTF-8 JSON holding an object with a ``hash``
-    member raises an error instead of being skipped. A string hash is given
-    bare, any other JSON value as its JSON text.
+    A message is decodable when its value is UTF-8 JSON holding an object with
+    a ``hash`` member. A string hash is given bare, any other JSON value as
+    its JSON text; undecodable messages have none.
     """
     chosen = _distinct(select_topics(messages, [topic]), repeats)
     member = field_of("doc", "hash")
     text = F.when(json_type(member) == "STRING", F.try_variant_get(member, "$", "string")).otherwise(
         F.to_json(member))
-    checked = F.when(F.col("doc").isNull() | ~is_object("doc") | member.isNull(),
-                     F.raise_error(F.concat(F.lit("undecodable message at partition "),
-                                            F.col("partition").cast("string"), F.lit(" offset "),
-                                            F.col("offset").cast("string")))).otherwise(text)
-    return (with_document(chosen)
-            .select(F.col("key").cast("string").alias("key"), checked.cast("string").alias("hash")))
+    decodable = F.coalesce(F.col("doc").isNotNull() & is_object("doc") & member.isNotNull(), F.lit(False))
+    return with_document(chosen).select("partition", "offset", F.col("key").cast("string").alias("key"),
+                                        F.when(decodable, text).alias("hash"), decodable.alias("decodable"))
+
+
+def block_hashes(messages: DataFrame, topic: str = ETH_BLOCK_TOPIC, repeats: bool = True) -> DataFrame:
+    """(key, hash) of every distinct message of ``topic``; strict: any undecodable message raises an error."""
+    problem = F.concat(F.lit("undecodable message at partition "), F.col("partition").cast("string"),
+                       F.lit(" offset "), F.col("offset").cast("string"))
+    return hash_reports(messages, topic, repeats).select(
+        "key", F.when(F.col("decodable"), F.col("hash")).otherwise(F.raise_error(problem).cast("string")).alias("hash"))

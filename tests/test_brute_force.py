@@ -183,7 +183,7 @@ def test_heavy_hitters_small_summaries(spark):
     # A skewed made-up word stream: one word holds a third of all rows.
     words = ["hot"] * 3000 + ["warm"] * 400 + ["cool"] * 30 + [f"w{i}" for i in range(2000)]
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(4)
-    got = {r.word: r.est_count for r in heavy_hitters(df, share=1 / 200, counters=250).collect()}
+    got = {r.word: r.est_count for r in heavy_hitters(df, share=1 / 200, tracked=1024).collect()}
     assert got == {"hot": 3000.0, "warm": 400.0, "cool": 30.0}
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerflow.plans import chain, feeds, market, social, streams
+from ledgerflow.plans import chain, feeds, market, overview, social, streams
 
 from .helpers import duck, rows, same_rows
 
@@ -49,6 +49,9 @@ CASES = [
     (market.price_gaps_by_pair, market.PRICE_GAPS_BY_PAIR_SQL),
     (market.feed_outages, market.FEED_OUTAGES_SQL),
     (chain.miner_fork_losses, chain.MINER_FORK_LOSSES_SQL),
+    (overview.hourly_coin_overview, overview.HOURLY_COIN_OVERVIEW_SQL),
+    (overview.chatter_price_correlation, overview.CHATTER_PRICE_CORRELATION_SQL),
+    (streams.follow_announced_blocks, streams.FOLLOW_ANNOUNCED_BLOCKS_SQL),
 ]
 
 

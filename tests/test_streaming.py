@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.codec import big_endian_long
 from ledgerflow.schemas import ENVELOPE_SCHEMA, TICK_FIELDS
+from ledgerflow.sources.tables import read_newest
 from ledgerflow.streaming import words
 from ledgerflow.streaming.archive import archive_topic, read_archived
 from ledgerflow.streaming.changelog import latest_values, publish_updates, read_changelog
@@ -271,7 +272,7 @@ def test_block_stats_snapshots_across_restart(spark, sf001, work):
     run()
     second.write.mode("append").parquet(f"{work}/src")
     run()
-    final = speed.stats_from_miner_totals(speed.latest_snapshot(spark, f"{work}/snapshots", 1 << 62)).first()
+    final = speed.stats_from_miner_totals(read_newest(spark, f"{work}/snapshots", "batch")).first()
     want = block_stream_stats(blocks).first()
     assert (final.block_count, final.miner_count) == (want.block_count, want.miner_count)
     assert final.avg_txs == pytest.approx(want.avg_txs) and final.avg_gas_used == pytest.approx(want.avg_gas_used)
