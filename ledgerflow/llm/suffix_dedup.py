@@ -7,7 +7,9 @@ that are equal as a whole repeat the first of them. Where segments share a
 leader but differ, their strings are sorted: a multikey quicksort with eight
 bytes a character puts them in order to a shallow depth, then blind tries order
 the groups with longer common prefixes, skipping to the bytes where they
-branch. Strings that never part are equal.
+branch. Strings that never part are equal. Where very many segments share a
+leader, as around a line that countless documents have, each string is looked
+up by itself instead, so that no task has to sort all of them.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from ledgerflow.llm.work import written
 LENGTH = 100
 SEED = 32
 SHALLOW_WORDS = 3
+# The most segments with one leader that are sorted together.
+SORTED_TOGETHER = 20_000
 _WINDOW = LENGTH - SEED + 1
 _CHUNK = 1 << 20
 # An odd number and its inverse modulo 2**64, whose powers place the bytes of a rolling hash.
@@ -155,12 +159,17 @@ def equal_strings(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate([o for o, _ in done]), np.concatenate([g for _, g in done])
 
 
+def _strings_of(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All strings of the pieces that ``edges`` part: the piece of each, and where in it the string begins."""
+    counts = np.diff(edges) - LENGTH + 1
+    piece = np.repeat(np.arange(len(counts)), counts)
+    return piece, np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def _later_copies(rows: pa.Table) -> pa.RecordBatch:
     """``(doc_id, first, n)`` of the strings in ``rows(gram, doc_id, first, piece)`` that an earlier one equals."""
     data, edges = text_buffers(rows["piece"])
-    counts = np.diff(edges) - LENGTH + 1
-    piece = np.repeat(np.arange(len(counts)), counts)
-    within = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+    piece, within = _strings_of(edges)
     found, group = equal_strings(data, edges[piece] + within)
     ids = rows["doc_id"].combine_chunks()
     at = rows["first"].to_numpy()[piece[found]] + within[found]
@@ -177,7 +186,23 @@ def _later_copies(rows: pa.Table) -> pa.RecordBatch:
          pa.array((at[last] - at[begins] + 1).astype(np.int32))], ["doc_id", "first", "n"])
 
 
-def _sorted_groups(batches: Iterator[pa.RecordBatch], least: int = 20_000) -> Iterator[pa.RecordBatch]:
+def _single_strings(batches: Iterator[pa.RecordBatch], rows: int = 5000) -> Iterator[pa.RecordBatch]:
+    """``(gram, whole, doc_id, first)`` of each string in pieces; ``whole`` hashes its bytes."""
+    powers, inverses = _powers(_BASE), _powers(_INVERSE)
+    for batch in batches:
+        for part in (batch.slice(at, rows) for at in range(0, len(batch), rows)):
+            data, edges = text_buffers(part.column("piece"))
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(_CODES[data] * powers[:len(data)], out=sums[1:])
+            piece, within = _strings_of(edges)
+            at = edges[piece] + within
+            whole = _mixed((sums[at + LENGTH] - sums[at]) * inverses[at])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("gram").take(pa.array(piece)), pa.array(whole.view(np.int64)), part.column("doc_id").take(pa.array(piece)),
+                 pa.array((part.column("first").to_numpy()[piece] + within).astype(np.int32))], ["gram", "whole", "doc_id", "first"])
+
+
+def _sorted_groups(batches: Iterator[pa.RecordBatch], least: int = SORTED_TOGETHER) -> Iterator[pa.RecordBatch]:
     """Sort the strings of pieces that come ordered by gram, a bounded number of whole grams at a time."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
@@ -194,7 +219,16 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch], least: int = 20_000) -> It
         yield _later_copies(pa.Table.from_batches(waiting).combine_chunks())
 
 
-def repeated_strings(texts: DataFrame) -> DataFrame:
+def _pieces(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``(gram, doc_id, first, piece)``: the bytes of the segments ``places(gram, doc_id, first, n)``."""
+    by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "n")).alias("places"))
+    return (texts.withColumn("bytes", F.col("text").cast("binary")).join(by_document, "doc_id")
+            .select("doc_id", "bytes", F.explode("places").alias("at"))
+            .select("at.gram", "doc_id", "at.first",
+                    F.substring("bytes", F.col("at.first") + 1, F.col("at.n") + LENGTH - 1).alias("piece")))
+
+
+def repeated_strings(texts: DataFrame, sorted_together: int = SORTED_TOGETHER) -> DataFrame:
     """``(doc_id, first, n)``: the strings from byte ``first`` to ``first + n - 1`` of a document also start earlier.
 
     Earlier means in a document with a smaller id, or before in the same one.
@@ -205,18 +239,22 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     known = (segments(texts.where(F.col("doc_id").isNotNull()))
              .withColumn("place", F.rank().over(equal.orderBy("doc_id", "first")))
              .withColumn("differ", F.min("whole").over(led) != F.max("whole").over(led))
+             .withColumn("frequent", F.count(F.lit(1)).over(led) > sorted_together)
              .withColumn("copy", F.col("copy") | (F.col("place") > 1))
              .where(F.col("copy") | F.col("differ")))
-    known = written(known.select("gram", "doc_id", "first", "n", "copy"), "suffix-segments")
-    places = (known.where(~F.col("copy")).groupBy("doc_id")
-              .agg(F.collect_list(F.struct("gram", "first", "n")).alias("places")))
-    pieces = (texts.withColumn("bytes", F.col("text").cast("binary")).join(places, "doc_id")
-              .select("doc_id", "bytes", F.explode("places").alias("at"))
-              .select("at.gram", "doc_id", "at.first",
-                      F.substring("bytes", F.col("at.first") + 1, F.col("at.n") + LENGTH - 1).alias("piece")))
-    later = (pieces.repartition("gram").sortWithinPartitions("gram")
+    known = written(known.select("gram", "doc_id", "first", "n", "copy", "frequent"), "suffix-segments")
+    later = (_pieces(texts, known.where("NOT copy AND NOT frequent")).repartition("gram").sortWithinPartitions("gram")
              .mapInArrow(_sorted_groups, f"doc_id {id_type}, first int, n int"))
-    return known.where("copy").select("doc_id", "first", "n").union(later)
+    found = known.where("copy").select("doc_id", "first", "n").union(later)
+    frequent = known.where("NOT copy AND frequent")
+    if frequent.isEmpty():
+        return found
+    strings = written(_pieces(texts, frequent).mapInArrow(_single_strings, f"gram long, whole long, doc_id {id_type}, first int"),
+                      "suffix-strings")
+    firsts = (strings.groupBy("gram", "whole").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("n"))
+              .where("n > 1").drop("n"))
+    return found.union(strings.join(firsts, ["gram", "whole"]).where(F.struct("doc_id", "first") != F.col("earliest"))
+                       .select("doc_id", "first", F.lit(1).alias("n")))
 
 
 def _cut(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:

@@ -212,6 +212,10 @@ def test_repeated_strings_equal_brute_force(spark, odd_documents, no_documents):
         expected.append((len(data), len(gone), sum(b - 1 not in gone for b in gone), bytes(x for b, x in enumerate(data) if b not in gone)))
     found = {r.doc_id: tuple(r)[1:] for r in suffix_dedup.without_repeated_strings(documents(spark, texts)).collect()}
     assert [(*found[i][:3], bytes(found[i][3])) for i in range(len(texts))] == expected
+    texts = documents(spark, texts).select("doc_id", "text")
+    starts = [{(r.doc_id, at) for r in suffix_dedup.repeated_strings(texts, most).collect() for at in range(r.first, r.first + r.n)}
+              for most in (20_000, 3, 0)]
+    assert starts[0] == starts[1] == starts[2]
     odd = suffix_dedup.without_repeated_strings(odd_documents).collect()
     assert len(odd) == 10 and {r.doc_id for r in odd if r.n_removed == r.n_bytes > 0} == {5}
     assert suffix_dedup.without_repeated_strings(no_documents).count() == 0
