@@ -220,12 +220,14 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch], least: int = SORTED_TOGETH
 
 
 def _pieces(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """``(gram, doc_id, first, piece)``: the bytes of the segments ``places(gram, doc_id, first, n)``."""
+    """``(gram, doc_id, first, piece)``: the bytes of the segments ``places(gram, doc_id, first, n)``.
+
+    Texts are joined as they are, so that Spark shuffles them once for all joins by document.
+    """
     by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "n")).alias("places"))
-    return (texts.withColumn("bytes", F.col("text").cast("binary")).join(by_document, "doc_id")
-            .select("doc_id", "bytes", F.explode("places").alias("at"))
+    return (texts.join(by_document, "doc_id").select("doc_id", "text", F.explode("places").alias("at"))
             .select("at.gram", "doc_id", "at.first",
-                    F.substring("bytes", F.col("at.first") + 1, F.col("at.n") + LENGTH - 1).alias("piece")))
+                    F.substring(F.col("text").cast("binary"), F.col("at.first") + 1, F.col("at.n") + LENGTH - 1).alias("piece")))
 
 
 def repeated_strings(texts: DataFrame, sorted_together: int = SORTED_TOGETHER) -> DataFrame:
@@ -249,8 +251,7 @@ def repeated_strings(texts: DataFrame, sorted_together: int = SORTED_TOGETHER) -
     frequent = known.where("NOT copy AND frequent")
     if frequent.isEmpty():
         return found
-    strings = written(_pieces(texts, frequent).mapInArrow(_single_strings, f"gram long, whole long, doc_id {id_type}, first int"),
-                      "suffix-strings")
+    strings = _pieces(texts, frequent).mapInArrow(_single_strings, f"gram long, whole long, doc_id {id_type}, first int")
     firsts = (strings.groupBy("gram", "whole").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
     return found.union(strings.join(firsts, ["gram", "whole"]).where(F.struct("doc_id", "first") != F.col("earliest"))
@@ -283,9 +284,11 @@ def without_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str
     searched.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    spans = repeated_strings(texts).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
+    named = texts.where(F.col("doc_id").isNotNull())
+    spans = repeated_strings(named).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
     cut = arrow_udf(_cut, "struct<n_removed long, n_spans long, kept binary>")(
         F.col("text").cast("binary"), F.col("spans.first"), F.col("spans.n"))
-    return (texts.join(spans, "doc_id", "left")
+    nameless = texts.where(F.col("doc_id").isNull()).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return (named.join(spans, "doc_id", "left").union(nameless)
             .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), cut.alias("cut"))
             .select("doc_id", "n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept"))
