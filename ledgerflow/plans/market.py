@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..operators import forecast
 from ..operators import ticks as ops
 from ..schemas import TICK_SCHEMA
 from ..session import new_work_dir
-from ..sources.tables import read_table
+from ..sources.tables import read_newest, read_table, write_version
 from .views import rates
 
 VALID = "PRICE > 0 AND LASTUPDATE > 0"
@@ -146,3 +147,17 @@ FROM g WHERE LASTUPDATE - previous > 600"""
 def feed_outages(spark: SparkSession, folder: str, threshold_seconds: int = 600) -> DataFrame:
     """Every stretch longer than ``threshold_seconds`` without a valid tick, per pair, for alerting."""
     return ops.pair_outages(rates(spark, folder), threshold_seconds)
+
+
+def forecast_eth_price(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Forecasts of the next quarter hour's ETH price in US dollars, back-tested on the last fifth of the time.
+
+    The fitted model and its errors are written to ``store``, as ``model`` and
+    ``errors``, where ``read_newest`` finds the latest of each.
+    """
+    store = store or new_work_dir(spark, "eth-forecast")
+    slots = forecast.price_slots(read_table(spark, folder, "price_ticks"))
+    write_version(forecast.fit_follow_up(slots), f"{store}/model")
+    found = forecast.forecasts(slots, read_newest(spark, f"{store}/model").first().follow_up)
+    write_version(forecast.forecast_errors(found), f"{store}/errors")
+    return found.drop("last")
