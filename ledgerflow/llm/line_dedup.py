@@ -1,15 +1,15 @@
-"""Removal of multi-line chunks that other documents, or earlier lines, already hold.
+"""Removal of multi-line passages that other documents, or earlier lines, already hold.
 
-Lines are hashed, and hashes of two neighbouring lines roll over the text. A
-chunk begins where this rolling hash is smaller than both of its neighbours.
-Boundaries thus depend on four lines only: text that is inserted or removed
-elsewhere does not shift them. Every chunk has at least two lines. Chunks whose
-bytes are equal are kept once, where they occur first.
+Every two neighbouring lines of all documents are compared by a digest of their
+bytes. Where such a pair occurs a second time, its lines go; pairs that overlap
+or touch join up, so a passage of any length goes from its first to its last
+line, wherever it stands and whatever surrounds it. The first of all equal lines
+always stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,52 +19,42 @@ def _neighbours(column: str, combine) -> Column:
     return F.zip_with(F.slice(column, 1, rest), F.slice(column, 2, rest), combine)
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, first_line, n_lines, chunk)`` of every text with two lines or more.
-
-    Each step is a column of its own, because an expression that is used
-    several times would be evaluated as often.
-    """
-    spans = (docs.where(F.col("text").contains("\n"))
-             .select("doc_id", "text_key", F.split("text", "\n", -1).alias("lines"))
-             .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-             .withColumn("rolling", _neighbours("hashes", lambda a, b: F.xxhash64(a, b)))
-             .withColumn("turns", _neighbours("rolling", lambda a, b: F.when(a > b, 1).when(a < b, -1).otherwise(0)))
-             .withColumn("least", _neighbours("turns", lambda a, b: (a == 1) & (b == -1)))
-             .withColumn("starts", F.filter(F.transform("least", lambda least, i: F.when(least, i + 3)),
-                                            lambda start: start.isNotNull()))
-             .withColumn("edges", F.concat(F.array(F.lit(1)), "starts", F.array(F.size("lines") + 1)))
-             .withColumn("spans", _neighbours("edges", lambda a, b: F.struct(a.alias("at"), (b - a).alias("n")))))
-    found = F.transform("spans", lambda s: F.struct(
-        s["at"].alias("first_line"), s["n"].alias("n_lines"),
-        F.array_join(F.slice("lines", s["at"], s["n"]), "\n").alias("chunk")))
-    return spans.select("doc_id", "text_key", F.inline(found))
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """``(pair, place)`` of every two neighbouring lines: their SHA-256, and a struct ``(doc_id, text_key, line)``."""
+    digests = (docs.where(F.col("text").contains("\n"))
+               .select("doc_id", "text_key", F.split("text", "\n", -1).alias("lines"))
+               .select("doc_id", "text_key", F.posexplode(_neighbours(
+                   "lines", lambda a, b: F.unhex(F.sha2(F.concat(a, F.lit("\n"), b), 256)))).alias("at", "pair")))
+    return digests.select("pair", F.struct("doc_id", "text_key", (F.col("at") + 1).alias("line")).alias("place"))
 
 
-def _keys(chunk: Column) -> list[Column]:
-    return [F.xxhash64(chunk).alias("key_a"), F.xxhash64(F.lit(1), chunk).alias("key_b")]
+def _ranges(lines: str) -> Column:
+    """The runs ``(first_line, n_lines)`` of a sorted array column of line numbers."""
+    firsts = F.filter(lines, lambda line, i: (i == 0) | (F.get(lines, i - 1) < line - 1))
+    lasts = F.filter(lines, lambda line, i: (i == F.size(lines) - 1) | (F.get(lines, i + 1) > line + 1))
+    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first_line"), (b - a + 1).alias("n_lines")))
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, drop)``: the line ranges of each document that repeat an earlier chunk.
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text_key, drop)``: the line ranges of each document that repeat earlier passages of two lines or more.
 
-    Chunks are grouped by their bytes; two 64-bit keys then stand for a group.
-    Copies in later documents go, and those after the first in the same one.
+    Earlier means a smaller id, or a line further up. In a run of one equal
+    line a pair overlaps the one before it, and only the line that is new goes.
     """
-    found = chunks(docs)
-    repeated = (found.groupBy("chunk").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
-                .where("n > 1").select(*_keys(F.col("chunk")), "first_doc"))
-    places = found.select("doc_id", "text_key", "first_line", "n_lines", *_keys(F.col("chunk")))
-    in_document = Window.partitionBy("doc_id", "text_key", "key_a", "key_b").orderBy("first_line")
-    again = (places.join(repeated, ["key_a", "key_b"]).repartition("doc_id")
-             .withColumn("place", F.rank().over(in_document))
-             .where((F.col("doc_id") != F.col("first_doc")) | (F.col("place") > 1)))
-    return (again.groupBy("doc_id", "text_key")
-            .agg(F.array_sort(F.collect_set(F.struct("first_line", "n_lines"))).alias("drop")))
+    pairs = line_pairs(docs)
+    repeated = pairs.groupBy("pair").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    again = pairs.join(repeated, "pair").where(F.col("place") != F.col("first"))
+    line = F.col("place.line")
+    overlaps = ((F.col("place.doc_id") == F.col("first.doc_id")) & (F.col("place.text_key") == F.col("first.text_key"))
+                & (line == F.col("first.line") + 1))
+    return (again.select("place.doc_id", "place.text_key", F.explode(
+                F.when(overlaps, F.array(line + 1)).otherwise(F.array(line, line + 1))).alias("line"))
+            .groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("line")).alias("lines"))
+            .select("doc_id", "text_key", _ranges("lines").alias("drop")))
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every repeated multi-line chunk cut out of its text, and a column ``dropped_lines``.
+    """``docs`` with every repeated multi-line passage cut out of its text, and a column ``dropped_lines``.
 
     ``dropped_lines`` lists the ranges ``(first_line, n_lines)`` that went, in
     the text's own numbering from 1. Rows that are equal in id and text are one
@@ -72,7 +62,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     they are. A text whose lines all repeat becomes empty.
     """
     keyed = docs.withColumns({"_id": F.col(doc_id), "_key": F.xxhash64(text)})
-    drops = repeated_chunks(docs.where(F.col(doc_id).isNotNull()).select(
+    drops = repeated_lines(docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key")))
     joined = (keyed.drop("dropped_lines")
               .join(drops.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),

@@ -139,6 +139,25 @@ def test_repeated_chunks_go_and_the_rest_stays(spark, odd_documents, no_document
     assert line_dedup.drop_repeated_lines(no_documents).count() == 0
 
 
+def test_short_repeated_passages_and_runs_of_one_line_go(spark):
+    rng = random.Random(10)
+    own = iter([sentence(rng, "en", 9) + f" {i}" for i in range(60)])
+    passages = [[next(own) for _ in range(n)] for n in (2, 3, 4, 5, 9)]
+    texts, kept = [], []
+    for copy in range(3):
+        text, rest = [], []
+        for passage in passages[::-1 if copy else 1]:
+            around = [next(own)]
+            text += passage + around
+            rest += around if copy else passage + around
+        texts.append("\n".join(text))
+        kept.append("\n".join(rest))
+    texts += ["\n".join(["head"] + ["again and again"] * 92 + ["tail"])] + ["x\nx\nx", "one line", "one line"]
+    kept += ["head\nagain and again\nagain and again\ntail", "x\nx", "one line", "one line"]
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == kept
+
+
 def test_benchmark_passages(spark, odd_documents, no_documents):
     rng = random.Random(6)
     item = sentence(rng, "en", 40).split()
