@@ -16,15 +16,27 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.spans import matches, trained
 from ledgerflow.llm.work import written
 
-CANDIDATE = r"(?<![A-Za-z0-9+/=_.~@-])(?=[A-Za-z+/=_.~@-]{0,200}+[0-9])[A-Za-z0-9+/=_.~@-]{16,}+"
+CREDENTIAL = r"(?i:token|secret|passw(?:or)?d|api.?key|access.?key|private.?key|credential|bearer|auth)"
+# Forms that issuers give their tokens, so that these can be told without any context.
+KNOWN = (r"^(?:gh[pousr]_[A-Za-z0-9]{30,}|github_pat_\w{30,}|glpat-[\w-]{20,}|(?:AKIA|ASIA)[A-Z0-9]{16}$|AIza[\w-]{35}$"
+         r"|[sr]k_(?:live|test)_[A-Za-z0-9]{16,}|xox[abprs]-[A-Za-z0-9-]{16,}|npm_[A-Za-z0-9]{36}|eyJ[\w-]{10,}\.eyJ[\w-]+)")
+_WORD = "A-Za-z0-9+/_~@-"
+# After the name of a credential and '=' or ':', or after 'Bearer', any value of six characters counts.
+_VALUE = r"\s\"'`,;&<>(){}\[\]"
+_NAMED = (rf"(?:(?<=[=:>]\x20{{0,2}}[\"']?)(?<={CREDENTIAL}[A-Za-z0-9_-]{{0,16}}[\"']?\x20{{0,2}}[=:]>?\x20{{0,2}}[\"']?)"
+          rf"|(?<=(?i:bearer)\x20))(?![=:])(?>[^{_VALUE}]{{5,}}[^{_VALUE}.:!?])(?![(\[{{])")
+# Elsewhere a value is long and has a digit. A name that '=' follows is none, but '=' may fill up its end.
+_LONG = (rf"(?<![.{_WORD}])(?=[A-Za-z+/_.~@-]{{0,200}}+[0-9])(?=[.{_WORD}]{{16}})[{_WORD}]*+(?:\.++[{_WORD}]++)*+"
+         rf"(?:={{1,2}}+(?![.={_WORD}]))?+(?!=)")
+CANDIDATE = f"{_NAMED}|{_LONG}"
 # Words that names, addresses and placeholders are made of, but random strings are not.
 DICTIONARY = ("account", "admin", "archive", "asset", "build", "client", "config", "content", "data", "default", "demo",
               "document", "download", "dummy", "example", "file", "home", "html", "http", "image", "index", "local", "mail",
               "media", "member", "name", "package", "page", "password", "path", "photo", "place", "public", "report",
-              "sample", "server", "service", "source", "static", "temp", "test", "update", "upload", "user", "version", "your")
-CREDENTIAL = r"(?i)(?:token|secret|passw(?:or)?d|api.?key|access.?key|private.?key|credential|bearer|auth)"
+              "sample", "server", "service", "source", "static", "temp", "test", "update", "upload", "user", "version", "your",
+              "change", "false", "none", "null", "param", "require", "secret", "self", "string", "token", "true", "value")
 FEATURES = ["length", "transitions", "covered", "digit_share", "upper_share", "distinct_share", "in_path", "named", "assigned",
-            "quoted", "address"]
+            "address"]
 
 
 def findings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -37,8 +49,7 @@ def findings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                         F.inline(matches(F.col(text), CANDIDATE)))
     before = F.substring("text", F.greatest(F.col("start") - 31, F.lit(1)), F.least("start", F.lit(32)))
-    near = found.select("doc_id", "start", "end", "value", before.alias("before"),
-                        F.substring("text", F.col("end") + 1, F.lit(1)).alias("after"))
+    near = found.select("doc_id", "start", "end", "value", before.alias("before"))
     value, length = F.col("value"), F.char_length("value")
 
     def count(pattern: str) -> Column:
@@ -50,8 +61,9 @@ def findings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "length": length, "transitions": count(changes) / length, "covered": 1 - uncovered / length,
         "digit_share": count("[0-9]") / length, "upper_share": count("[A-Z]") / length,
         "distinct_share": F.size(F.array_distinct(F.split(value, ""))) / F.least(length, F.lit(40)),
-        "in_path": value.rlike(r"/.*/|\.[a-z]{2,4}$"), "named": F.col("before").rlike(CREDENTIAL),
-        "assigned": F.col("before").rlike("[=:]\\s*[\"']?$"), "quoted": F.col("before").rlike("[\"']$"),
+        "in_path": value.rlike(r"/.*/|\.[a-z]{2,4}$"),
+        "named": F.col("before").rlike(rf"{CREDENTIAL}[^&;,\n]*$") | value.rlike(KNOWN),
+        "assigned": F.col("before").rlike("(?:[=:]>?\\s*|(?i:bearer)\\s)[\"']?$") | value.rlike(KNOWN),
         "address": value.contains("@"),
     }
     return near.select("doc_id", "start", "end", "value",
@@ -61,11 +73,15 @@ def findings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def likely_labels(found: DataFrame) -> DataFrame:
     """``found`` with a ``label`` for training where nobody has checked findings by hand.
 
-    A string counts as a secret when it is assigned to the name of a
-    credential and neither made of dictionary words nor of few characters.
+    A string counts as a secret when it has a token's known form, or follows
+    the name of a credential or 'Bearer' and is neither made of dictionary
+    words nor of few characters. One that follows such a name and is a plain
+    word may be a password or prose, and has no label.
     """
-    random = (F.col("covered") < 0.3) & (F.col("distinct_share") > 0.2) & (F.col("transitions") > 0.1)
-    return found.withColumn("label", ((F.col("named") == 1) & (F.col("assigned") == 1) & random).cast("double"))
+    given = (F.col("named") == 1) & (F.col("assigned") == 1)
+    own = F.col("covered") < 0.3
+    random = (F.col("distinct_share") > 0.2) & (F.col("transitions") > 0.1)
+    return found.withColumn("label", F.when(given & own & ~random, None).otherwise(given & own).cast("double"))
 
 
 def secrets(found: DataFrame, labelled: DataFrame, least: float = 0.5, max_training_rows: int = 50_000) -> DataFrame:
@@ -82,4 +98,4 @@ def secrets(found: DataFrame, labelled: DataFrame, least: float = 0.5, max_train
 def scan(docs: DataFrame) -> DataFrame:
     """``(doc_id, start, end, value, probability)`` of every secret in ``docs``, learned from ``likely_labels``."""
     found = written(findings(docs), "secret-findings")
-    return secrets(found, likely_labels(found)).select("doc_id", "start", "end", "value", "probability")
+    return secrets(found, likely_labels(found).where(F.col("label").isNotNull())).select("doc_id", "start", "end", "value", "probability")

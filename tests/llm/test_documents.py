@@ -263,3 +263,22 @@ def test_secrets_without_false_positives(spark, odd_documents, no_documents):
     assert {r.doc_id: r.value for r in found} == dict(enumerate(tokens))
     assert all(texts[r.doc_id][r.start:r.end] == r.value for r in found)
     assert secret_scan.scan(odd_documents).count() == 0 and secret_scan.scan(no_documents).count() == 0
+
+
+def test_secrets_in_every_common_form(spark):
+    rng = random.Random(11)
+
+    def made_up(n, signs="0123456789abcdef"):
+        return "".join(rng.choices(signs, k=n))
+
+    # All names, tokens and passwords are made up for this test.
+    letters = "abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ"
+    forms = [("API_KEY={}", 32, letters[:6] + "0123456789"), ("see https://host.example/a?token={}&page=2", 40, "0123456789abcdef"),
+             ("Authorization: Bearer {}", 36, letters + "0123456789"), ("it prints {} once", 36, letters + "0123456789"),
+             ("password: {}", 10, letters + "23456789"), ("DB_PASSWORD={}.", 14, letters), ("'secret': '{}'", 24, letters)]
+    values = [("ghp_" if "prints" in form else "") + made_up(n, signs) for form, n, signs in forms * 12]
+    texts = [form.format(value) for (form, *_), value in zip(forms * 12, values)]
+    texts += [f"see /archive/report/example-file-{i}-version2.html there" for i in range(60)]
+    texts += ["token = self.token_value", "password = read_password(name)", "MY_LONG_SETTING_NAME_2=yes"] * 5
+    found = secret_scan.scan(documents(spark, texts)).collect()
+    assert {r.doc_id: r.value for r in found} == dict(enumerate(values))
