@@ -2,8 +2,9 @@
 
 Strict patterns with checks find addresses, card and phone numbers. Beside
 them, generous generators propose overlapping spans of similar forms. Gradient
-boosted trees, which learn from the strict findings, judge these by format and
-context, and a threshold calibrated for each kind selects which to add.
+boosted trees, which learn from the strict findings and from spans that can't be
+personal data, judge these by format and context, and a threshold calibrated for
+each kind selects which to add.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CONTEXT = {"email": "mail|contact|write|@", "ip": "ip|host|server|address", "card": "card|visa|pay|account",
             "phone": "tel|phone|call|mobile|fax"}
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
-FEATURES = ["length", "digits", "letters", "separators", "dots", "plus", "at", "luhn", "octets", "groups",
-            "keyword", "joined_before", "joined_after", "digit_near"]
+# None of them tells by which spelling the strict patterns accept a span, or the trees would only repeat these.
+FEATURES = ["length", "digits", "letters", "separators", "dots", "groups", "keyword", "joined_before", "joined_after", "digit_near"]
 
 
 def _digits(value: Column) -> Column:
@@ -63,37 +64,57 @@ def strict_spans(text: Column, kind: str) -> Column:
     return F.filter(matches(text, STRICT[kind]), lambda s: _valid(kind, s["value"]))
 
 
+def _plain(kind: Column, value: Column) -> Column:
+    """A span as the strict patterns would have it: addresses with '@' and dots, numbers without country code or odd separators."""
+    address = F.regexp_replace(F.regexp_replace(value, r"\x20?[(\[]at[)\]]\x20?|\x20?@\x20?", "@"), r"\x20?[(\[]dot[)\]]\x20?", ".")
+    return (F.when(kind == "email", address).when(kind == "ip", F.regexp_replace(value, "[,\x20]", "."))
+            .when(kind == "card", F.regexp_replace(value, "[._]", "\x20")).otherwise(F.regexp_replace(value, r"^\+(?:[0-9]{1,3}[\x20.-]+)?", "")))
+
+
+def _impossible(kind: Column, plain: Column, after: Column) -> Column:
+    """Whether a span that no strict pattern accepts surely isn't of its kind."""
+    n, keyword = F.char_length(_digits(plain)), F.col("keyword")
+    date = r"^(?:[0-9]{4}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2[0-9]{4})(?![0-9])"
+    bare = plain.rlike("^[1-9][0-9]*$") & ~keyword
+    part = F.col("before").rlike(r"[0-9][\x20.,-]?$") | after.rlike(r"^[\x20.,-]?[0-9]")
+    return (F.when(kind == "email", ~plain.rlike(r"@.*\.[A-Za-z]{2,}$")).when(kind == "ip", ~(_valid("ip", plain) & keyword))
+            .when(kind == "card", ~_valid("card", plain))
+            .otherwise(~n.between(9, 15) | bare | part | plain.rlike(date) | ~plain.rlike("[0-9]{2}")))
+
+
 def candidates(texts: DataFrame) -> DataFrame:
     """One row for each generous span of ``texts(row_key, text, strict)``, with its features.
 
-    ``strict`` maps kinds to strict spans; ``label`` is 1 where one of them
-    covers the same place.
+    ``strict`` maps kinds to strict spans. ``label`` is 1 where one of them
+    covers the same place, 0 where the span can't be of its kind or is of
+    another one, and null where neither is known.
     """
     spans = texts.select("row_key", "text", "strict", F.inline(F.flatten(F.array(*(
         F.transform(matches(F.col("text"), GENEROUS[kind]), _of(kind)) for kind in KINDS)))))
     at = F.col("start")
     before = F.substring("text", F.greatest(at - 23, F.lit(1)), F.least(at, F.lit(24)))
     after = F.substring("text", F.col("end") + 1, F.lit(8))
-    located = spans.select(
-        "row_key", "kind", "start", "end", "value", before.alias("before"), after.alias("after"),
-        F.exists("strict", lambda s: (s["kind"] == F.col("kind")) & (s["start"] < F.col("end"))
-                 & (s["end"] > F.col("start"))).cast("double").alias("label"))
-    value = F.col("value")
+    kinds = F.transform(F.filter("strict", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))), lambda s: s["kind"])
     keyword = F.lit(False)
     for kind, words in _CONTEXT.items():
         keyword = F.when(F.col("kind") == kind, F.lower("before").rlike(words)).otherwise(keyword)
+    located = (spans.select("row_key", "kind", "start", "end", _plain(F.col("kind"), F.col("value")).alias("plain"),
+                            before.alias("before"), after.alias("after"), kinds.alias("kinds"))
+               .withColumn("keyword", keyword))
+    plain = F.col("plain")
+    label = (F.when(F.array_contains("kinds", F.col("kind")), 1.0)
+             .when((F.size("kinds") > 0) | _impossible(F.col("kind"), plain, F.col("after")), 0.0))
 
     def count(pattern: str) -> Column:
-        return F.regexp_count(value, F.lit(pattern))
+        return F.regexp_count(plain, F.lit(pattern))
 
     numbers = {
-        "length": F.char_length(value), "digits": count("[0-9]"), "letters": count("[A-Za-z]"),
-        "separators": count(r"[\x20()/-]"), "dots": count(r"\."), "plus": value.startswith("+") | F.col("before").endswith("+"),
-        "at": value.contains("@"), "luhn": F.call_function("luhn_check", _digits(value)), "octets": _valid("ip", value), "groups": count("[0-9]+"),
-        "keyword": keyword, "joined_before": F.col("before").rlike(r"\S$"), "joined_after": F.col("after").rlike(r"^[\w@]"),
+        "length": F.char_length(plain), "digits": count("[0-9]"), "letters": count("[A-Za-z]"),
+        "separators": count(r"[\x20()/-]"), "dots": count(r"\."), "groups": count("[0-9]+"),
+        "keyword": F.col("keyword"), "joined_before": F.col("before").rlike(r"[^\s+]$"), "joined_after": F.col("after").rlike(r"^[\w@]"),
         "digit_near": F.col("before").rlike(r"[0-9]\D{0,2}$"),
     }
-    return located.select("row_key", "kind", "start", "end", "label",
+    return located.select("row_key", "kind", "start", "end", label.alias("label"),
                           *[F.coalesce(numbers[f].cast("double"), F.lit(0.0)).alias(f) for f in FEATURES])
 
 
@@ -115,11 +136,11 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     suspects = F.col("text").rlike(r"@|\(at\)|\[at\]|[0-9]\D{0,3}[0-9]")
     base = written(found.select("doc_id", "row_key", "strict", F.when(suspects, F.col("text")).alias("text")), "personal-data")
     proposed = written(candidates(base.where(F.col("text").isNotNull()).dropDuplicates(["row_key"])), "personal-candidates")
-    learning = F.col("row_key") % 2 == 0
-    score = trained(GBTClassifier(maxIter=12, maxDepth=4, seed=3), proposed.where(learning), FEATURES, max_training_rows)
+    learning, labelled = F.col("row_key") % 2 == 0, F.col("label").isNotNull()
+    score = trained(GBTClassifier(maxIter=12, maxDepth=4, seed=3), proposed.where(learning & labelled), FEATURES, max_training_rows)
     scored = score(proposed)
-    limit = calibrated_threshold(scored.where(~learning), precision)
-    added = (scored.where((F.col("label") == 0) & (F.col("probability") >= limit)).groupBy("row_key")
+    limit = calibrated_threshold(scored.where(~learning & labelled), precision)
+    added = (scored.where(~labelled & (F.col("probability") >= limit)).groupBy("row_key")
              .agg(F.collect_set(F.struct("kind", "start", "end")).cast(_SPANS).alias("added")))
     return (base.drop("text").join(added, "row_key", "left")
             .select("doc_id", "strict", F.coalesce("added", F.array().cast(_SPANS)).alias("added")))

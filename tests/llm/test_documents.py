@@ -253,6 +253,21 @@ def test_personal_data(spark, odd_documents, no_documents):
     assert personal_data.find_personal_data(no_documents).count() == 0
 
 
+def test_personal_data_in_other_spellings_is_added(spark):
+    rng = random.Random(12)
+    # All addresses and numbers are made up.
+    texts, expected = [], {}
+    for i in range(240):
+        name, number = "".join(rng.choices("abcdefgh", k=6)), f"{rng.randrange(1000):03}-{rng.randrange(10000):04}"
+        forms = [f"{name}@host.example", f"+1 (555) {number}", f"{name} (at) host (dot) example", f"(555) {number}",
+                 f"{name}@host", f"2024-01-{i % 28 + 1:02} 10", f"10.0.{i}.7", f"{rng.randrange(10 ** 9, 10 ** 10)}"]
+        form = forms[i % 8]
+        texts.append(f"{sentence(rng, 'en', 6)} {form} {sentence(rng, 'en', 6)}")
+        expected[i] = [form] if i % 8 in (2, 3) else []
+    found = personal_data.find_personal_data(documents(spark, texts)).collect()
+    assert {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.added] for r in found} == expected
+
+
 def test_secrets_without_false_positives(spark, odd_documents, no_documents):
     rng = random.Random(9)
     # Tokens are random strings made up for this test.
