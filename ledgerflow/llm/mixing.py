@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.work import written
+from ledgerflow.session import checkpoint_root
 
 MARGINS = ["source", "lang", "topic"]
-NONE, OTHER = "(none)", "(other)"
+NONE = "(none)"
 
 
 def topic_of(text: Column) -> Column:
@@ -48,42 +49,71 @@ def rake(places: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray], roun
     return weight
 
 
+def margin_goals(cells: DataFrame, margin: str, wanted: float, temper: float, given: dict[str, float] | None) -> DataFrame:
+    """``(margin, goal)``: how many of the ``wanted`` tokens each value of a margin shall get."""
+    sizes = cells.groupBy(margin).agg(F.pow(F.sum("tokens").cast("double"), F.lit(temper)).alias("goal"))
+    if given is not None:
+        named = cells.sparkSession.createDataFrame([(v, float(w)) for v, w in given.items()], f"{margin} string, goal double")
+        sizes = sizes.drop("goal").join(named, margin, "left").select(margin, F.coalesce("goal", F.lit(0.0)).alias("goal"))
+    whole = sizes.agg(F.sum("goal")).first()[0] or 0.0
+    return sizes.withColumn("goal", F.col("goal") / max(whole, 1e-12) * wanted)
+
+
+def rake_table(cells: DataFrame, wanted: float, rounds: int = 500) -> DataFrame:
+    """``cells`` with the ``weight`` that ``rake`` finds, for more cells than the driver should hold.
+
+    ``cells`` has ``tokens`` and a column ``<margin>_goal`` for each margin.
+    Every round is checkpointed.
+    """
+    checkpoint_root(cells.sparkSession)
+    size = cells.agg(F.sum("tokens")).first()[0] or 0
+    weights = cells.withColumn("weight", F.col("tokens") * F.lit(wanted / max(size, 1))).checkpoint()
+    for _ in range(rounds):
+        weights = weights.withColumn("before", F.col("weight"))
+        for margin in MARGINS:
+            totals = weights.groupBy(margin).agg(F.greatest(F.sum("weight"), F.lit(1e-12)).alias("total"))
+            scaled = F.col("weight") * (F.col(f"{margin}_goal") / F.col("total"))
+            weights = (weights.join(totals, margin)
+                       .withColumn("weight", F.least(scaled, F.col("tokens").cast("double"))).drop("total").checkpoint())
+        settled = weights.where(F.abs(F.col("before") - F.col("weight")) > 1e-9 * F.col("weight")).isEmpty()
+        weights = weights.drop("before")
+        if settled:
+            break
+    return weights
+
+
 def cell_probabilities(cells: DataFrame, share: float, temper: float, targets: dict[str, dict[str, float]],
-                       max_values: int) -> DataFrame:
+                       max_local_cells: int = 100_000) -> DataFrame:
     """``cells`` with the probability of drawing a document of each.
 
-    The fit runs on the driver over at most ``(max_values + 1) ** 3``
-    aggregated cells: values of a margin beyond its ``max_values`` largest
-    ones share one target.
+    Every value of a margin has a target of its own. Up to ``max_local_cells``
+    cells are fitted on the driver, more of them as a table, with equal results.
     """
     spark = cells.sparkSession
-    shared = {}
+    wanted = float(cells.agg(F.sum("tokens")).first()[0] or 0) * share
+    aimed = cells
     for margin in MARGINS:
-        largest = cells.groupBy(margin).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), margin).limit(max_values)
-        shared[f"{margin}_to"] = F.when(F.col(margin).isin([r[0] for r in largest.collect()]), F.col(margin)).otherwise(OTHER)
-    to = list(shared)
-    grouped = cells.withColumns(shared)
-    rows = grouped.groupBy(*to).agg(F.sum("tokens").alias("tokens")).orderBy(*to).collect()
+        goals = margin_goals(cells, margin, wanted, temper, targets.get(margin))
+        aimed = aimed.join(goals.withColumnRenamed("goal", f"{margin}_goal"), margin)
+    aimed = written(aimed, "mixing-goals")
+    if aimed.count() > max_local_cells:
+        fitted = rake_table(aimed, wanted)
+        return fitted.select(*MARGINS, (F.col("weight") / F.greatest("tokens", F.lit(1))).alias("probability"))
+    rows = aimed.orderBy(*MARGINS).collect()
     tokens = np.array([r["tokens"] for r in rows], np.float64)
     places, sums = [], []
-    for margin, column in zip(MARGINS, to):
-        values, place = np.unique([r[column] for r in rows], return_inverse=True)
-        wanted = np.bincount(place, tokens, len(values)) ** temper if len(rows) else np.zeros(0)
-        if margin in targets:
-            wanted = np.array([targets[margin].get(v, 0.0) for v in values])
+    for margin in MARGINS:
+        _, first, place = np.unique([r[margin] for r in rows], return_index=True, return_inverse=True)
         places.append(place.astype(np.int64))
-        sums.append(wanted / max(wanted.sum(), 1e-12) * tokens.sum() * share)
-    weight = rake(np.array(places), tokens, sums) if len(rows) else tokens
-    fitted = spark.createDataFrame(
-        [(*(r[c] for c in to), float(w / max(t, 1))) for r, w, t in zip(rows, weight, tokens)],
-        ", ".join(f"{c} string" for c in to) + ", probability double")
-    return grouped.join(F.broadcast(fitted), to).select(*MARGINS, "probability")
+        sums.append(np.array([rows[i][f"{margin}_goal"] for i in first]))
+    weight = rake(np.array(places), tokens, sums) if rows else tokens
+    return spark.createDataFrame([(*(r[m] for m in MARGINS), float(w / max(t, 1))) for r, w, t in zip(rows, weight, tokens)],
+                                 ", ".join(f"{m} string" for m in MARGINS) + ", probability double")
 
 
 def with_probabilities(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                        lang: str = "lang", topic: Column | None = None, share: float = 0.5, temper: float = 0.7,
-                       targets: dict[str, dict[str, float]] | None = None, max_values: int = 99,
-                       seed: int = 7) -> DataFrame:
+                       targets: dict[str, dict[str, float]] | None = None, seed: int = 7) -> DataFrame:
     """``docs`` with ``topic``, ``tokens``, ``probability`` and ``sampled``; columns of these names are replaced.
 
     ``share`` of all tokens is drawn. ``targets`` gives the wanted proportions
@@ -99,7 +129,7 @@ def with_probabilities(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
          "tokens": tokens_of(F.col(text))})
     keys = [F.col("_source").alias("source"), F.col("_lang").alias("lang"), "topic"]
     cells = written(named.groupBy(*keys).agg(F.sum("tokens").alias("tokens")), "mixing-cells")
-    chances = written(cell_probabilities(cells, share, temper, targets or {}, max_values), "mixing-weights")
+    chances = written(cell_probabilities(cells, share, temper, targets or {}), "mixing-weights")
     chances = chances.select(*[F.col(m).alias(f"_to_{m}") for m in MARGINS], "probability")
     same = reduce(Column.__and__, [F.col(f"_to_{m}") == F.col(c) for m, c in zip(MARGINS, ["_source", "_lang", "topic"])])
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11) / F.lit(float(1 << 53))

@@ -197,6 +197,20 @@ def test_mixture_draws_what_it_aims_at(spark, odd_documents, no_documents):
     assert mixing.with_probabilities(no_documents).count() == 0
 
 
+def test_every_source_has_its_own_target(spark):
+    rows = [(f"s{i:03}", lang, "prose", 1000 + 10 * i) for i in range(150) for lang in ("en", "de")]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")
+    found = {}
+    for most in (1000, 10):
+        given = {"source": {"s000": 0.5, "s149": 0.5}}
+        chances = mixing.cell_probabilities(cells, 0.002, 0.7, given, most).collect()
+        assert {r.source for r in chances if r.probability > 0} == {"s000", "s149"}
+        found[most] = {(r.source, r.lang): r.probability for r in mixing.cell_probabilities(cells, 0.3, 0.5, {}, most).collect()}
+    assert found[10] == pytest.approx(found[1000])
+    drawn = [found[10][f"s{i:03}", "en"] * (1000 + 10 * i) for i in (0, 149)]
+    assert drawn[1] / drawn[0] == pytest.approx((2490 / 1000) ** 0.5)
+
+
 def test_nearest_finds_most_of_the_nearest(spark):
     rng = np.random.default_rng(7)
     vectors = rng.standard_normal((1500, 16)) * rng.uniform(0.5, 2, (1500, 1))
