@@ -1,8 +1,7 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate documents by SimHash fingerprints and the Hamming balls around them.
 
-A fingerprint has 64 bits in segments of 16. Each distinct one enumerates the
-small Hamming ball around it, one segment after the other, and looks the
-results up in a table of all balls. Two fingerprints meet there exactly when
+Each distinct fingerprint of 64 bits enumerates the small Hamming ball around
+its whole value, and looks the results up in a table of all balls. Two fingerprints meet there exactly when
 their distance is at most twice the balls' radius, and a table entry is met by
 a ball's size of them at most, so large groups of near copies need no pairs.
 """
