@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, language_id, line_dedup, mixing, neighbours, personal_data, quality, secret_scan, simhash, suffix_dedup
+from ledgerflow.llm import (decontaminate, language_id, line_dedup, mixing, neighbours, passage_dedup, personal_data, quality,
+                            secret_scan, simhash, suffix_dedup, vector_codes)
 from ledgerflow.llm.work import written
 from ledgerflow.sources.tables import read_table
 
@@ -84,3 +87,21 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     """What is left of every document without strings of 100 bytes that occur earlier, as counts and a digest."""
     found = suffix_dedup.without_repeated_strings(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occur earlier, as counts and a digest."""
+    found = passage_dedup.without_repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four one-byte codes, how far these are off, and how far those of its label are in all."""
+    coded, codebooks = vector_codes.compress(read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    coded = written(coded, "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    entries = ",".join(str(x) for part in (range(0, codebooks.shape[1], codebooks.shape[1] // 4) if codebooks.size else ())
+                       for x in codebooks[:, part:part + codebooks.shape[1] // 4].ravel())
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return (coded.join(labels, coded["label"].eqNullSafe(F.col("of_label")))
+            .select("vec_id", code.alias("code"), "error", "label_error", F.lit(sha256(entries.encode()).hexdigest()).alias("codebooks_sha256")))
