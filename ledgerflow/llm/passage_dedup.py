@@ -27,11 +27,13 @@ from ledgerflow.llm.work import written
 
 WINDOW = 20
 ROUNDS = 2
+# Symbols of three words or more are preferred as anchors, then those of two, since short ones occur everywhere.
+LONG = (3, 2)
 _CHUNK = 1 << 20
 _OUTSIDE = 1 << 40
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.array([1] + [_BASE] * (WINDOW - 1), np.uint64))
-# An anchor's rank: rounds it lacks, a hash of its name, and its place among all symbols of a chunk.
+# An anchor's rank: whether it is short, a hash of its name, and its place among all symbols of a chunk.
 _PLACE_BITS, _HASH_BITS = 24, 38
 
 
@@ -53,13 +55,13 @@ def word_names(text: pa.Scalar) -> np.ndarray:
 
 
 class Symbols:
-    """Names of consecutive symbols, and the words ``low`` to ``high`` (exclusive) that settle each of them.
+    """Names of consecutive symbols, the words in each, and the words ``low`` to ``high`` (exclusive) that settle it.
 
     ``piece`` numbers the texts; symbols of different texts never join up.
     """
 
-    def __init__(self, name: np.ndarray, low: np.ndarray, high: np.ndarray, piece: np.ndarray):
-        self.name, self.low, self.high, self.piece = name, low, high, piece
+    def __init__(self, name: np.ndarray, words: np.ndarray, low: np.ndarray, high: np.ndarray, piece: np.ndarray):
+        self.name, self.words, self.low, self.high, self.piece = name, words, low, high, piece
 
     def _neighbours(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the next symbol is of the same text; the ``low`` of each one before and the ``high`` of each one after."""
@@ -75,7 +77,7 @@ class Symbols:
         last = np.append(first[1:], len(self.name)) - 1
         length = (last - first + 1).astype(np.uint64)
         name = np.where(length > 1, _mixed(self.name[first] ^ _mixed(length)), self.name[first])
-        return Symbols(name, before[first], after[last], self.piece[first])
+        return Symbols(name, np.add.reduceat(self.words, first), before[first], after[last], self.piece[first])
 
     def pairs(self, salt: int) -> Symbols:
         """Every left symbol and the right one behind it become one; others are settled with the neighbour they lack."""
@@ -85,22 +87,24 @@ class Symbols:
         second = np.append(False, paired[:-1])
         following = np.append(self.name[1:], np.uint64(0))
         name = np.where(paired, _mixed(_mixed(self.name) + following), self.name)
-        low = np.where(right & ~second, before, self.low)
-        return Symbols(name[~second], low[~second], np.where(right, self.high, after)[~second], self.piece[~second])
+        words = self.words + np.where(paired, np.append(self.words[1:], 0), 0)
+        low, high = np.where(right & ~second, before, self.low), np.where(right, self.high, after)
+        return Symbols(name[~second], words[~second], low[~second], high[~second], self.piece[~second])
 
 
 def anchors(names: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the window that begins at each word: the name of its anchor, and a number that tells occurrences apart."""
     at = np.arange(len(names))
-    levels = [Symbols(names, at, at + 1, piece)]
+    levels = [Symbols(names, np.ones_like(at), at, at + 1, piece)]
     for salt in range(1, ROUNDS + 1):
         levels.append(levels[-1].runs().pairs(salt))
     spans = [np.full(len(names) + 2 * WINDOW, np.iinfo(np.uint64).max, np.uint64) for _ in range(WINDOW.bit_length())]
     found, seen = [], 0
-    for lacking, level in enumerate(reversed(levels)):
+    for level in levels:
         inside = np.flatnonzero(level.high - level.low <= WINDOW)
         name, low, high = level.name[inside], level.low[inside], level.high[inside]
-        rank = ((np.uint64(lacking) << np.uint64(_PLACE_BITS + _HASH_BITS))
+        short = sum((level.words[inside] < w).astype(np.uint64) for w in LONG)
+        rank = ((short << np.uint64(_PLACE_BITS + _HASH_BITS))
                 | (_mixed(name, 7) >> np.uint64(64 - _HASH_BITS) << np.uint64(_PLACE_BITS))
                 | np.arange(seen, seen + len(name), dtype=np.uint64))
         found.append(name)
@@ -191,6 +195,7 @@ def _single_windows(texts: DataFrame, places: DataFrame) -> DataFrame:
                     [pa.array(np.repeat(places.field("anchor").to_numpy(), n)), pa.array(hashes[at].view(np.int64)),
                      batch.column(0).take(pa.array(np.full(len(at), row))), pa.array(at.astype(np.int32))], ["anchor", "whole", "doc_id", "first"])
 
+    # Texts are joined as they are, so that Spark shuffles them once for all joins by document.
     return (texts.join(by_document, "doc_id").select("doc_id", F.col("text").cast("binary"), "places")
             .mapInArrow(windows, f"anchor long, whole long, doc_id {id_type}, first int"))
 
@@ -206,13 +211,13 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
 
     Earlier means in a document with a smaller id, or before in the same one.
     """
-    found = segments(texts.where(F.col("doc_id").isNotNull()))
+    found = segments(texts)
     shared = found.groupBy("anchor").agg(F.count("*").alias("met")).where("met > 1")
     met = written(found.join(shared, "anchor"), "shared-segments")
     firsts = met.groupBy("anchor", "whole").agg(F.min(F.struct("doc_id", "first", "n")).alias("earliest"), F.count("*").alias("copies"),
                                                 F.first("met").alias("met"))
     differing = firsts.where("copies < met").select("anchor", "earliest.*")
-    windows = written(_single_windows(texts, differing), "single-windows")
+    windows = _single_windows(texts, differing)
     earliest = windows.groupBy("anchor", "whole").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("copies"))
     return (_later_ones(met, firsts).select("doc_id", "first", "n")
             .union(_later_ones(windows, earliest).select("doc_id", "first", F.lit(1).alias("n"))))
@@ -244,7 +249,7 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     named = texts.where(F.col("doc_id").isNotNull())
-    spans = repeated_windows(texts).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
+    spans = repeated_windows(named).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
     cut = arrow_udf(_cut, "struct<n_words long, n_removed long, kept string>")(
         F.col("text").cast("binary"), F.col("spans.first"), F.col("spans.n"))
     nameless = texts.where(F.col("doc_id").isNull()).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
