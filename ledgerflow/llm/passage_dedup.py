@@ -4,8 +4,8 @@ A text is rewritten in rounds: first every run of one symbol gets a name of its
 own, then every pair of a left and a right symbol does; whether a symbol is left
 or right is a bit of its name. Names depend on nothing but the words inside, so
 equal passages are rewritten alike wherever they stand, except at their edges,
-which the words outside may change. For each window of 20 words, the highest
-symbol that the window itself settles is its anchor, and windows that follow one
+which the words outside may change. For each window of 20 words, the longest
+symbol that the window itself settles is its anchor, named by the words that settle it, and windows that follow one
 another under one anchor form a segment. Only segments whose anchor occurs
 again are looked at further: those that are equal as a whole repeat the first of
 them, and the windows of the others are compared one by one.
@@ -13,7 +13,7 @@ them, and the windows of the others are compared one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -31,8 +31,9 @@ ROUNDS = 2
 LONG = (3, 2)
 _CHUNK = 1 << 20
 _OUTSIDE = 1 << 40
+# An odd number and its inverse modulo 2**64, whose powers place the words of a passage.
 _BASE = 0x9E3779B97F4A7C15
-_POWERS = np.cumprod(np.array([1] + [_BASE] * (WINDOW - 1), np.uint64))
+_INVERSE = pow(_BASE, -1, 1 << 64)
 # An anchor's rank: whether it is short, a hash of its name, and its place among all symbols of a chunk.
 _PLACE_BITS, _HASH_BITS = 24, 38
 
@@ -93,25 +94,25 @@ class Symbols:
 
 
 def anchors(names: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the window that begins at each word: the name of its anchor, and a number that tells occurrences apart."""
+    """For the window that begins at each word: the words ``low`` to ``high`` (exclusive) that settle its anchor."""
     at = np.arange(len(names))
     levels = [Symbols(names, np.ones_like(at), at, at + 1, piece)]
     for salt in range(1, ROUNDS + 1):
         levels.append(levels[-1].runs().pairs(salt))
     spans = [np.full(len(names) + 2 * WINDOW, np.iinfo(np.uint64).max, np.uint64) for _ in range(WINDOW.bit_length())]
-    found, seen = [], 0
+    lows, highs, seen = [], [], 0
     for level in levels:
         inside = np.flatnonzero(level.high - level.low <= WINDOW)
-        name, low, high = level.name[inside], level.low[inside], level.high[inside]
-        short = sum((level.words[inside] < w).astype(np.uint64) for w in LONG)
+        low, high = level.low[inside], level.high[inside]
+        short = sum((level.words[inside] < words).astype(np.uint64) for words in LONG)
         rank = ((short << np.uint64(_PLACE_BITS + _HASH_BITS))
-                | (_mixed(name, 7) >> np.uint64(64 - _HASH_BITS) << np.uint64(_PLACE_BITS))
-                | np.arange(seen, seen + len(name), dtype=np.uint64))
-        found.append(name)
-        seen += len(name)
+                | (_mixed(level.name[inside], 7) >> np.uint64(64 - _HASH_BITS) << np.uint64(_PLACE_BITS))
+                | np.arange(seen, seen + len(inside), dtype=np.uint64))
+        lows.append(low)
+        highs.append(high)
+        seen += len(inside)
         # Each symbol ranks for the windows from high - WINDOW to low: two spans of a power of two cover these.
-        size = WINDOW + 1 - (high - low)
-        power = np.frexp(size)[1] - 1
+        power = np.frexp(WINDOW + 1 - (high - low))[1] - 1
         for p in np.unique(power):
             now = power == p
             np.minimum.at(spans[p], high[now], rank[now])
@@ -121,15 +122,14 @@ def anchors(names: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarra
         np.minimum(spans[p - 1], spans[p], out=spans[p - 1])
         np.minimum(spans[p - 1][half:], spans[p][:-half], out=spans[p - 1][half:])
     place = spans[0][WINDOW:WINDOW + len(names)] & np.uint64((1 << _PLACE_BITS) - 1)
-    return np.concatenate(found)[place], place
+    return np.concatenate(lows)[place], np.concatenate(highs)[place]
 
 
-def window_hashes(names: np.ndarray) -> np.ndarray:
-    """A hash of the ``WINDOW`` words from each word on, as far as there are so many."""
-    hashes = np.zeros(max(len(names) - WINDOW + 1, 0), np.uint64)
-    for at in range(WINDOW if len(hashes) else 0):
-        hashes += names[at:at + len(hashes)] * _POWERS[at]
-    return _mixed(hashes)
+def passage_hashes(names: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the words from ``low`` to ``high`` (exclusive), for any number of such passages."""
+    powers, inverses = (np.cumprod(np.append(np.uint64(1), np.full(len(names), base, np.uint64))) for base in (_BASE, _INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(names * powers[:-1]))
+    return lambda low, high: _mixed((sums[high] - sums[low]) * inverses[low] + (high - low).astype(np.uint64))
 
 
 def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -162,16 +162,15 @@ def segments(texts: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for names, row, at in _chunks(batch.column(1)):
-                anchor, place = anchors(names, row)
+                low, high = anchors(names, row)
+                hashed = passage_hashes(names)
                 n = len(names) - WINDOW + 1
                 inside = row[:n] == row[WINDOW - 1:]
-                begins = inside & np.append(True, (place[1:n] != place[:n - 1]) | ~inside[:-1])
-                ends = inside & np.append(begins[1:] | ~inside[1:], True)
-                first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-                whole = np.add.reduceat(_mixed(window_hashes(names) + (np.arange(n) - first[np.cumsum(begins) - 1]).astype(np.uint64)),
-                                        np.stack([first, last + 1], 1).ravel()[:-1])[::2] if len(first) else np.empty(0, np.uint64)
+                begins = inside & np.append(True, (low[1:n] != low[:n - 1]) | (high[1:n] != high[:n - 1]) | ~inside[:-1])
+                first, last = np.flatnonzero(begins), np.flatnonzero(inside & np.append(begins[1:] | ~inside[1:], True))
+                anchor, whole = hashed(low[first], high[first]), hashed(first, last + WINDOW)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor[first].view(np.int64)), pa.array(whole.view(np.int64)), batch.column(0).take(pa.array(row[first])),
+                    [pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), batch.column(0).take(pa.array(row[first])),
                      pa.array(at[first].astype(np.int32)), pa.array((last - first + 1).astype(np.int32))],
                     ["anchor", "whole", "doc_id", "first", "n"])
 
@@ -187,12 +186,12 @@ def _single_windows(texts: DataFrame, places: DataFrame) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in enumerate(batch.column(1)):
-                hashes = window_hashes(word_names(text))
+                hashed = passage_hashes(word_names(text))
                 places = batch.column(2)[row].values
                 first, n = places.field("first").to_numpy(), places.field("n").to_numpy()
                 at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(places.field("anchor").to_numpy(), n)), pa.array(hashes[at].view(np.int64)),
+                    [pa.array(np.repeat(places.field("anchor").to_numpy(), n)), pa.array(hashed(at, at + WINDOW).view(np.int64)),
                      batch.column(0).take(pa.array(np.full(len(at), row))), pa.array(at.astype(np.int32))], ["anchor", "whole", "doc_id", "first"])
 
     # Texts are joined as they are, so that Spark shuffles them once for all joins by document.
@@ -253,4 +252,4 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     cut = arrow_udf(_cut, "struct<n_words long, n_removed long, kept string>")(
         F.col("text").cast("binary"), F.col("spans.first"), F.col("spans.n"))
     nameless = texts.where(F.col("doc_id").isNull()).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
-    return named.join(spans, "doc_id", "left").union(nameless).select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")
+    return nameless.union(named.join(spans, "doc_id", "left")).select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")

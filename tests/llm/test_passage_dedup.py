@@ -63,8 +63,10 @@ def test_equal_windows_have_equal_anchors_whatever_surrounds_them():
         for _ in range(40):
             before, after = (rng.integers(0, alphabet, rng.integers(0, 40)).astype(np.uint64) for _ in range(2))
             names = np.concatenate([before, window, after])
-            found.add(passage_dedup.anchors(names, np.zeros(len(names), int))[0][len(before)])
-        assert len(found) == 1
+            low, high = passage_dedup.anchors(names, np.zeros(len(names), int))
+            found.add((low[len(before)] - len(before), high[len(before)] - len(before)))
+        (low, high), = found
+        assert 0 <= low < high <= WINDOW
 
 
 def test_long_texts_lose_no_window_between_chunks(spark, monkeypatch):
