@@ -206,12 +206,12 @@ def stream_archive_replay(spark: SparkSession, folder: str) -> DataFrame:
     return read_sink(spark, f"{work}/archive")
 
 
-def block_hash_monitor(spark: SparkSession, folder: str, topic: str = ETH_BLOCK_TOPIC, strict: bool = False) -> DataFrame:
+def block_hash_monitor(spark: SparkSession, folder: str, topic: str = ETH_BLOCK_TOPIC, strict: bool = True) -> DataFrame:
     """Key and block hash of every message of the block stream.
 
     Undecodable messages end a ``strict`` job with an error; otherwise they
     are written beside the others, under ``decodable=false``, with their
-    partition and offset.
+    partition and offset (see ``block_hash_reports``).
     """
     work = new_work_dir(spark, "hashes")
     if strict:
@@ -222,6 +222,11 @@ def block_hash_monitor(spark: SparkSession, folder: str, topic: str = ETH_BLOCK_
     return spark.read.schema(reports.schema).parquet(f"{work}/out").filter("decodable").select("key", "hash")
 
 
+def block_hash_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """``block_hash_monitor`` that goes on after undecodable messages."""
+    return block_hash_monitor(spark, folder, strict=False)
+
+
 FOLLOW_ANNOUNCED_BLOCKS_SQL = """
 WITH b AS (SELECT 'eth' AS chain, hash, max(number) AS height FROM eth_blocks GROUP BY hash
            UNION ALL SELECT 'btc', hash, max(height) FROM btc_blocks GROUP BY hash)

@@ -29,17 +29,6 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["topic", "partition", "offset"])
 
 
-def distinct_messages_stream(messages: DataFrame, repeats: bool = True) -> DataFrame:
-    """Streaming form of ``distinct_messages``, which lets late messages through like any other.
-
-    The keys of all messages stay in the state, as a copy may arrive at any
-    time; keep it in RocksDB. With ``repeats=False`` nothing is dropped and no
-    state is kept: Spark's Kafka source reads each offset once per checkpoint,
-    while message folders can hold copies.
-    """
-    return distinct_messages(messages) if repeats else messages
-
-
 def write_message_folder(envelopes: DataFrame, root: str, mode: str = "append") -> None:
     """Publish envelopes (topic, key, value) to a folder per topic."""
     (envelopes.write.mode(mode).partitionBy("topic").parquet(root))

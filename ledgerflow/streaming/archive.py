@@ -23,7 +23,8 @@ from ..functions.json import field_value
 from ..operators.conform import message_outcomes, with_document
 from ..schemas import Field, MAX_RECORDS_PER_FILE, TOPIC_FIELDS, struct_of
 from ..sources.tables import AVRO, table_exists
-from ..sources.topics import distinct_messages_stream, select_topics
+from ..sources.topics import select_topics
+from .repeats import distinct_messages_stream
 
 _FORMATS = {"avro": AVRO, "parquet": "parquet"}
 # The most rows and files that one write task handles. A micro-batch is

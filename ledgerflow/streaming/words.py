@@ -16,7 +16,8 @@ from ..functions.json import bytes_as_text, field_of, is_object, json_type
 from ..functions.text import word_tokens
 from ..operators.conform import with_document
 from ..schemas import ETH_BLOCK_TOPIC
-from ..sources.topics import distinct_messages, distinct_messages_stream, select_topics
+from ..sources.topics import distinct_messages, select_topics
+from .repeats import distinct_messages_stream
 
 
 def _distinct(messages: DataFrame, repeats: bool) -> DataFrame:

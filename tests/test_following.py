@@ -41,9 +41,9 @@ def test_monitor_reports_what_it_can_and_cannot_read(spark, work):
     values = ['{"hash": "0xa"}', "{bad", '{"hash": null}', "[1]", '{"other": 1}']
     rows = [("eth-block", b"k", v.encode(), 0, i, NOW) for i, v in enumerate(values)]
     spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{work}/topic_messages.parquet")
-    assert sorted(map(tuple, streams.block_hash_monitor(spark, work).collect())) == [("k", "0xa"), ("k", "null")]
+    assert sorted(map(tuple, streams.block_hash_reports(spark, work).collect())) == [("k", "0xa"), ("k", "null")]
     with pytest.raises(Exception, match="undecodable message"):
-        streams.block_hash_monitor(spark, work, strict=True)
+        streams.block_hash_monitor(spark, work)
 
 
 def test_interrupted_replay_of_many_files_keeps_every_tick_once(spark, work):

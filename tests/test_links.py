@@ -7,6 +7,9 @@ import pandas as pd
 import pytest
 
 from ledgerflow.operators.blocks import lost_branches
+from pyspark.sql import DataFrame
+
+from ledgerflow.operators.influence import author_influence
 from ledgerflow.plans import graphs
 
 
@@ -43,9 +46,7 @@ def test_lost_branches_of_random_trees(spark):
     assert set(map(tuple, found.collect())) == plain_lost_branches(blocks)
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_author_influence_solves_its_equation(spark, data_root, which):
-    comments = pd.read_parquet(f"{data_root}/{which}/subreddit_comments.parquet")[["author", "id", "parrent_id"]].drop_duplicates()
+def exact_influence(comments):
     comments = comments[~comments.author.isin(["", "[deleted]"])]
     names = sorted(comments.author.unique())
     place = {a: i for i, a in enumerate(names)}
@@ -58,6 +59,26 @@ def test_author_influence_solves_its_equation(spark, data_root, which):
     total = weight.sum(1, keepdims=True)
     passed = np.where(total > 0, weight / np.maximum(total, 1), 1 / len(names))
     want = np.linalg.solve(np.eye(len(names)) - 0.85 * passed.T, np.full(len(names), 0.15 / len(names)))
+    return dict(zip(names, want))
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_author_influence_solves_its_equation(spark, data_root, which):
+    comments = pd.read_parquet(f"{data_root}/{which}/subreddit_comments.parquet")[["author", "id", "parrent_id"]].drop_duplicates()
     found = {r.author: r.influence for r in graphs.comment_author_influence(spark, f"{data_root}/{which}").collect()}
-    assert sorted(found) == names and sum(found.values()) == pytest.approx(1)
-    assert [found[a] for a in names] == pytest.approx(want, rel=1e-4)
+    assert sum(found.values()) == pytest.approx(1)
+    assert found == pytest.approx(exact_influence(comments), rel=1e-4)
+
+
+def test_author_influence_of_groups_that_only_talk_to_each_other(spark, monkeypatch):
+    rounds, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a, **k: rounds.append(1) or checkpoint(df, *a, **k))
+    replies = [("a", "b"), ("b", "a"),
+               ("c", "d"), ("c", "e"), ("d", "c"), ("e", "c"),
+               *((f"x{i}", f"x{(i + 1) % 10}") for i in range(10)), ("x3", "x7"), ("x7", "x3")]
+    authors = sorted({a for pair in replies for a in pair})
+    rows = [(a, f"first-{a}", "t3_post") for a in authors] + [(a, f"reply-{i}", f"t1_first-{b}") for i, (a, b) in enumerate(replies)]
+    found = author_influence(spark.createDataFrame(rows, "author string, id string, parrent_id string"))
+    expected = exact_influence(pd.DataFrame(rows, columns=["author", "id", "parrent_id"]))
+    assert {r.author: r.influence for r in found.collect()} == pytest.approx(expected, rel=1e-4)
+    assert len(rounds) < 100
