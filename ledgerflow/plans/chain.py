@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import blocks as ops
 from ..operators.bucket_join import block_prices, bucket_join, unpriced_blocks
-from ..operators.ticks import for_pair
+from ..operators.last_price import last_prices
+from ..operators.ticks import for_pair, valid_ticks
 from ..session import new_work_dir
 from ..sources.tables import path_exists, read_table, table_exists
 from .views import register_views
@@ -320,3 +321,24 @@ FROM m JOIN c USING (number) GROUP BY miner"""
 def miner_fork_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Per miner, blocks mined at fork heights and how many of them the chain did not continue from."""
     return ops.miner_fork_losses(read_table(spark, folder, "eth_blocks"))
+
+
+LAST_PRICE_AT_BLOCK_SQL = f"""
+WITH b AS (SELECT DISTINCT 'eth' AS chain, hash, timestamp AS block_time FROM eth_blocks WHERE timestamp != 0
+           UNION ALL SELECT DISTINCT 'btc', hash, time FROM btc_blocks WHERE time != 0),
+     t AS (SELECT lower(FROMSYMBOL) AS chain, LASTUPDATE AS priced_at, avg(PRICE) AS price FROM price_ticks
+           WHERE {VALID} AND TOSYMBOL = 'USD' AND FROMSYMBOL IN ('ETH', 'BTC') GROUP BY 1, 2)
+SELECT b.chain, b.hash, b.block_time, t.price, t.priced_at
+FROM b ASOF LEFT JOIN t ON b.chain = t.chain AND b.block_time >= t.priced_at"""
+
+
+def last_price_at_block(spark: SparkSession, folder: str, quote: str = "USD") -> DataFrame:
+    """Last known price of the coin at every Ethereum and Bitcoin block, however old it is."""
+    rates = valid_ticks(read_table(spark, folder, "price_ticks"))
+    blocks, ticks = [], []
+    for chain, table, time in (("eth", "eth_blocks", "timestamp"), ("btc", "btc_blocks", "time")):
+        blocks.append(read_table(spark, folder, table).filter(F.col(time) != 0)
+                      .select(F.lit(chain).alias("chain"), "hash", F.col(time).alias("block_time")))
+        ticks.append(for_pair(rates, chain.upper(), quote)
+                     .select(F.lit(chain).alias("chain"), F.col("LASTUPDATE").alias("second"), F.col("PRICE").alias("price")))
+    return last_prices(blocks[0].unionByName(blocks[1]), ticks[0].unionByName(ticks[1]))

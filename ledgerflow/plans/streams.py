@@ -17,8 +17,8 @@ from ..schemas import BTC_BLOCK_TOPIC, COMMENT_TOPICS, ETH_BLOCK_TOPIC, MAX_RECO
 from ..session import new_work_dir, use_rocksdb_state
 from ..sources.tables import read_newest, read_table, read_table_stream, table_exists
 from ..sources.topics import broker_available, read_broker, read_message_stream, write_message_folder
-from ..streaming import follow, speed, words
-from ..streaming.archive import archive_schema, archive_topic, read_archived
+from ..streaming import alerts, follow, speed, words
+from ..streaming.archive import append_batches, archive_schema, archive_topic, merge_archive, read_archived
 from ..streaming.changelog import latest_values, publish_updates
 from ..streaming.runner import append_to_parquet, await_all, drain, interrupt, read_sink
 
@@ -125,7 +125,7 @@ def _word_changelog(spark: SparkSession, folder: str, topic: str) -> str:
     work = new_work_dir(spark, "word-count")
     counts = words.word_counts(_messages(spark, folder), topic)
     drain(publish_updates(counts, f"{work}/changelog", f"{work}/checkpoint",
-                          transform=words.changelog_records))
+                          transform=words.changelog_records, keys=["key"]))
     return f"{work}/changelog"
 
 
@@ -153,7 +153,7 @@ def streaming_avg_price_by_pair(spark: SparkSession, folder: str) -> DataFrame:
     use_rocksdb_state(spark)
     work = new_work_dir(spark, "stream-avg-price")
     running = speed.running_avg_price(read_table_stream(spark, folder, "price_ticks"))
-    drain(publish_updates(running, f"{work}/changelog", f"{work}/checkpoint"))
+    drain(publish_updates(running, f"{work}/changelog", f"{work}/checkpoint", keys=["FROMSYMBOL", "TOSYMBOL"]))
     return latest_values(spark, f"{work}/changelog", ["FROMSYMBOL", "TOSYMBOL"])
 
 
@@ -189,6 +189,21 @@ def streaming_eth_block_prices(spark: SparkSession, folder: str, symbol: str = "
     return speed.latest_block_prices(spark, f"{work}/tables")
 
 
+STREAMING_PRICE_ALERTS_SQL = """
+WITH p AS (SELECT FROMSYMBOL, TOSYMBOL, CAST(round_even(LASTUPDATE / 60, 0) AS BIGINT) AS bucket, avg(PRICE) AS price
+           FROM price_ticks WHERE PRICE > 0 AND LASTUPDATE > 0 GROUP BY 1, 2, 3),
+     l AS (SELECT *, lag(price) OVER (PARTITION BY FROMSYMBOL, TOSYMBOL ORDER BY bucket) AS previous_price FROM p)
+SELECT FROMSYMBOL, TOSYMBOL, bucket, previous_price, price, price / previous_price - 1 AS change
+FROM l WHERE abs(price - previous_price) > 0.1 * previous_price"""
+
+
+def streaming_price_alerts(spark: SparkSession, folder: str, threshold: float = 0.1) -> DataFrame:
+    """Minutes in which a pair's price is more than a tenth off its previous one, whatever order the ticks came in."""
+    work = new_work_dir(spark, "price-alerts")
+    drain(alerts.alert_writer(read_table_stream(spark, folder, "price_ticks"), work, f"{work}/checkpoint", threshold))
+    return alerts.price_alerts(spark, work, threshold)
+
+
 def stream_archive_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the tick files as a stream into a fresh archive, interrupting the job and starting it again.
 
@@ -206,6 +221,18 @@ def stream_archive_replay(spark: SparkSession, folder: str) -> DataFrame:
     return read_sink(spark, f"{work}/archive")
 
 
+COMPACT_BLOCK_ARCHIVE_SQL = "SELECT * FROM eth_blocks"
+
+
+def compact_block_archive(spark: SparkSession, folder: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """The block archive after its files of 20 rows were merged into large ones."""
+    archive = f"{(work := new_work_dir(spark, 'compact-blocks'))}/archive"
+    blocks = read_table_stream(spark, folder, "eth_blocks")
+    drain(append_batches(blocks, archive, f"{work}/checkpoint", MAX_RECORDS_PER_FILE[ETH_BLOCK_TOPIC]))
+    merge_archive(spark, archive, schema=blocks.schema, target_bytes=target_bytes, lookup="hash")
+    return read_archived(spark, archive, schema=blocks.schema)
+
+
 def block_hash_monitor(spark: SparkSession, folder: str, topic: str = ETH_BLOCK_TOPIC, strict: bool = True) -> DataFrame:
     """Key and block hash of every message of the block stream.
 

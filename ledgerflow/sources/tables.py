@@ -28,37 +28,43 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and ``path`` as one of its paths."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` (any Hadoop file system) exists."""
-    fs, hadoop_path = _filesystem(spark, path)
+    fs, hadoop_path = filesystem(spark, path)
     return fs.exists(hadoop_path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table: it exists and lists a file or folder that is not hidden."""
-    fs, hadoop_path = _filesystem(spark, path)
+    fs, hadoop_path = filesystem(spark, path)
     if not fs.exists(hadoop_path):
         return False
     return any(not status.getPath().getName().startswith(("_", "."))
                for status in fs.listStatus(hadoop_path))
 
 
+def numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers of the folders ``<name>=<number>`` under ``path``."""
+    fs, hadoop_path = filesystem(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    names = (status.getPath().getName() for status in fs.listStatus(hadoop_path))
+    return [int(n.split("=")[1]) for n in names if n.startswith(f"{name}=")]
+
+
 def newest_number(spark: SparkSession, path: str, name: str, before: int | None = None) -> int | None:
     """The greatest number (below ``before``) of the completely written folders ``<name>=<number>`` under ``path``.
 
     Only folder names are read, no data.
     """
-    fs, hadoop_path = _filesystem(spark, path)
-    if not fs.exists(hadoop_path):
-        return None
-    names = (status.getPath().getName() for status in fs.listStatus(hadoop_path))
-    numbers = sorted((int(n.split("=")[1]) for n in names if n.startswith(f"{name}=")), reverse=True)
-    return next((n for n in numbers if (before is None or n < before) and path_exists(spark, f"{path}/{name}={n}/_SUCCESS")), None)
+    newest_first = sorted(numbers(spark, path, name), reverse=True)
+    return next((n for n in newest_first if (before is None or n < before) and path_exists(spark, f"{path}/{name}={n}/_SUCCESS")), None)
 
 
 def write_version(df: DataFrame, path: str) -> None:
@@ -73,7 +79,7 @@ def read_newest(spark: SparkSession, path: str, name: str = "version", before: i
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _filesystem(spark, path)
+    fs, hadoop_path = filesystem(spark, path)
     return fs.getFileStatus(hadoop_path).isDirectory()
 
 

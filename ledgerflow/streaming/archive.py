@@ -23,6 +23,7 @@ from ..functions.json import field_value
 from ..operators.conform import message_outcomes, with_document
 from ..schemas import Field, MAX_RECORDS_PER_FILE, TOPIC_FIELDS, struct_of
 from ..sources.tables import AVRO, table_exists
+from ..sources.segments import batches_after, merge_batches, newest_manifest, segment_folders
 from ..sources.topics import select_topics
 from .repeats import distinct_messages_stream
 
@@ -107,13 +108,54 @@ def archive_schema(topic: str, fields: Sequence[Field] | None = None,
 
 def read_archived(spark: SparkSession, archive: str, fmt: str = "parquet",
                   schema: T.StructType | None = None) -> DataFrame:
-    """Every row archived under ``archive`` by ``archive_topic``.
+    """Every row archived under ``archive`` by ``archive_topic``, whether merged since or not.
 
     With ``schema``, a topic that has archived nothing yet reads as an empty table.
     """
     if schema is not None and not table_exists(spark, archive):
         return spark.createDataFrame([], schema)
+    manifest = newest_manifest(spark, archive)
+    folders = [archive]
+    if manifest.segments:
+        folders = segment_folders(archive, manifest) + list(batches_after(spark, archive, manifest.last).values())
+    return _read_files(spark, folders, fmt, schema)
+
+
+def _read_files(spark: SparkSession, folders: list[str], fmt: str, schema: T.StructType | None) -> DataFrame:
     reader = spark.read.format(_FORMATS.get(fmt, fmt)).option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.option("pathGlobFilter", "*." + ("avro" if fmt == "avro" else "parquet")).load(archive)
+    return reader.option("pathGlobFilter", "*." + ("avro" if fmt == "avro" else "parquet")).load(folders)
+
+
+def append_batches(rows: DataFrame, archive: str, checkpoint: str, max_records: int):
+    """A stream writer that archives ``rows`` as they are, in files of at most ``max_records`` rows."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            (batch.write.mode("overwrite").option("maxRecordsPerFile", max_records)
+             .parquet(f"{archive}/batch-{batch_id:09d}"))
+
+    return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+
+
+def merge_archive(spark: SparkSession, archive: str, fmt: str = "parquet", schema: T.StructType | None = None,
+                  target_bytes: int = 128 << 20, lookup: str | None = None) -> bool:
+    """Merge the archive's small files into files of about ``target_bytes``, while jobs go on reading and appending.
+
+    Returns False when nothing was archived since the last merge. Only one merge
+    may run at a time; a second one fails without harm. Parquet files get a
+    Bloom filter on the column ``lookup``, by which a search for single values
+    skips most of them.
+    """
+
+    def merge(segments: list[str], batches: list[str], size: int, path: str) -> None:
+        # A file source packs small files into few tasks; the size on disk bounds the size after merging.
+        rows = _read_files(spark, segments + batches, fmt, schema).coalesce(max(1, math.ceil(size / target_bytes)))
+        writer = rows.write.format(_FORMATS.get(fmt, fmt))
+        if lookup and fmt == "parquet":
+            writer = (writer.option(f"parquet.bloom.filter.enabled#{lookup}", "true")
+                      .option("parquet.bloom.filter.adaptive.enabled", "true"))
+        writer.save(path)
+
+    return merge_batches(spark, archive, merge, again=lambda segment, newer: segment < target_bytes)

@@ -52,7 +52,7 @@ def follow_blocks(announcements: DataFrame, blocks: dict[str, DataFrame], read_b
             (read_blocks(row.chain).join(found.filter(F.col("chain") == row.chain).select("hash"), "hash", "left_semi")
              .dropDuplicates(["hash"]).write.mode("overwrite").parquet(f"{work}/found/{row.chain}/batch={batch_id}"))
 
-    return publish_updates(announced_blocks(announcements, blocks), f"{work}/status", checkpoint, on_batch=publish)
+    return publish_updates(announced_blocks(announcements, blocks), f"{work}/status", checkpoint, on_batch=publish, keys=["chain", "hash"])
 
 
 def block_status(spark: SparkSession, work: str) -> DataFrame:

@@ -2,18 +2,19 @@
 
 These are streaming counterparts of batch questions. Late rows count like any
 other, so no watermark bounds them; state is per key (pair or miner), which
-grows with the number of keys, not with rows. Block prices keep their state in
-tables partitioned by day instead, so no key ever holds a collection.
+grows with the number of keys, not with rows. Block prices keep totals by minute
+and the blocks of each day in tables instead, so no key ever holds a collection.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import nearest_bucket
 from ..operators.ticks import for_pair, running_price_by_pair, valid_ticks
-from ..sources.tables import read_newest, table_exists
+from ..sources.tables import read_newest
+from .days import read_days, write_days
 
 
 def running_avg_price(ticks: DataFrame) -> DataFrame:
@@ -72,71 +73,42 @@ def block_price_events(blocks: DataFrame, ticks: DataFrame, symbol: str = "ETH",
     return b.unionByName(t).withColumn("day", day)
 
 
-def touched_history(spark, path: str, days: list[int], batch_id: int, upto: bool = False) -> DataFrame | None:
-    """Rows of earlier batches (``upto``: and this one) for ``days``; the folders of other days are not listed for reading."""
-    if not table_exists(spark, path):
-        return None
-    log = spark.read.parquet(path).filter(F.col("day").isin(days))
-    return log.filter(F.col("batch") <= batch_id if upto else F.col("batch") < batch_id)
-
-
-def _write(df: DataFrame, path: str, batch_id: int) -> None:
-    # Only this batch's (day, batch) folders are replaced, so a retry rewrites its own output.
-    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
+_TOTALS = "bucket bigint, s double, n bigint"
+_BLOCKS = "bucket bigint, hash string, timestamp bigint"
 
 
 def price_blocks_batch(events: DataFrame, batch_id: int, work: str) -> None:
-    """Apply one micro-batch of block and tick events and publish the prices it changes.
-
-    ``work`` holds three tables partitioned by (day, batch): ``totals`` (the
-    running tick sum and count of each bucket, one row per bucket per batch
-    that touched it), ``blocks`` (each distinct (hash, timestamp) once, with
-    its bucket) and ``prices`` (the prices each batch changed). A batch reads
-    only earlier batches, so a retried batch writes the same rows, and only the
-    folders of the days that it touches.
+    """Apply one micro-batch of block and tick events and publish the prices it may change.
+
+    ``work`` holds daily snapshots of ``totals`` (tick sum and count of each
+    bucket) and ``blocks`` (each distinct (hash, timestamp) with its bucket),
+    and under ``prices/batch=<id>`` what each batch published. A batch reads
+    the newest snapshots of the days it touches, however many came before.
     """
     spark = events.sparkSession
     ev = events.persist()
     try:
-        deltas = (ev.filter("is_tick").groupBy("day", "bucket")
-                  .agg(F.sum("price").alias("s"), F.count(F.lit(1)).alias("n")))
-        arrived = ev.filter(~F.col("is_tick")).select("day", "bucket", "hash", "timestamp").distinct()
-        days = [r.day for r in ev.select("day").distinct().collect()]
-
-        prev_totals = touched_history(spark, f"{work}/totals", days, batch_id)
-        if prev_totals is not None:
-            latest = (prev_totals.groupBy("day", "bucket").agg(F.max_by(F.struct("s", "n"), "batch").alias("t"))
-                      .select("day", "bucket", F.col("t.s").alias("s0"), F.col("t.n").alias("n0")))
-            totals = (deltas.join(latest, ["day", "bucket"], "left")
-                      .select("day", "bucket", (F.coalesce("s0", F.lit(0.0)) + F.col("s")).alias("s"),
-                              (F.coalesce("n0", F.lit(0)) + F.col("n")).alias("n")))
-        else:
-            totals = deltas
-        _write(totals, f"{work}/totals", batch_id)
-
-        known = touched_history(spark, f"{work}/blocks", days, batch_id)
-        fresh = arrived
-        if known is not None:
-            fresh = arrived.join(known, ["day", "bucket", "hash", "timestamp"], "left_anti")
-        _write(fresh, f"{work}/blocks", batch_id)
-
-        touched = deltas.select("day", "bucket").unionByName(fresh.select("day", "bucket")).distinct()
-        blocks_now = touched_history(spark, f"{work}/blocks", days, batch_id, upto=True)
-        totals_now = touched_history(spark, f"{work}/totals", days, batch_id, upto=True)
-        if blocks_now is None or totals_now is None:
-            return
-        current = (totals_now.join(touched, ["day", "bucket"], "left_semi")
-                   .groupBy("day", "bucket").agg(F.max_by(F.struct("s", "n"), "batch").alias("t"))
-                   .filter(F.col("t.n") > 0))
-        priced = (blocks_now.join(touched, ["day", "bucket"], "left_semi")
-                  .join(current, ["day", "bucket"], "inner")
-                  .select("day", "hash", "timestamp", (F.col("t.s") / F.col("t.n")).alias("avg_price")))
-        _write(priced, f"{work}/prices", batch_id)
+        touched = ev.select("day", "bucket").distinct()
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        totals = (ev.filter("is_tick").select("day", "bucket", F.col("price").alias("s"), F.lit(1).alias("n"))
+                  .unionByName(read_days(spark, f"{work}/totals", _TOTALS, days, before=batch_id))
+                  .groupBy("day", "bucket").agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
+        write_days(totals, f"{work}/totals", batch_id)
+        blocks = (ev.filter(~F.col("is_tick")).select("day", "bucket", "hash", "timestamp")
+                  .unionByName(read_days(spark, f"{work}/blocks", _BLOCKS, days, before=batch_id)).distinct())
+        write_days(blocks, f"{work}/blocks", batch_id)
+        _priced(spark, work, days).join(touched, ["day", "bucket"], "left_semi").select("hash", "timestamp", "avg_price") \
+            .write.mode("overwrite").parquet(f"{work}/prices/batch={batch_id}")
     finally:
         ev.unpersist()
 
 
+def _priced(spark: SparkSession, work: str, days: list[int] | None = None) -> DataFrame:
+    """The price of every block with a tick in its bucket, by the newest snapshots."""
+    totals, blocks = (read_days(spark, f"{work}/{name}", schema, days) for name, schema in (("totals", _TOTALS), ("blocks", _BLOCKS)))
+    return blocks.join(totals, ["day", "bucket"]).select("day", "bucket", "hash", "timestamp", (F.col("s") / F.col("n")).alias("avg_price"))
+
+
 def block_price_writer(blocks: DataFrame, ticks: DataFrame, work: str, checkpoint: str,
                        symbol: str = "ETH", width: int = 60):
     """A stream writer keeping block prices up to date as blocks and ticks arrive in any order."""
@@ -145,10 +117,6 @@ def block_price_writer(blocks: DataFrame, ticks: DataFrame, work: str, checkpoin
             .option("checkpointLocation", checkpoint))
 
 
-def latest_block_prices(spark, work: str) -> DataFrame:
-    """(hash, timestamp, avg_price): the latest published price of every priced block."""
-    if not table_exists(spark, f"{work}/prices"):
-        return spark.createDataFrame([], "hash string, timestamp bigint, avg_price double")
-    prices = spark.read.parquet(f"{work}/prices")
-    latest = prices.groupBy("hash", "timestamp").agg(F.max_by("avg_price", "batch").alias("avg_price"))
-    return latest.select("hash", "timestamp", "avg_price")
+def latest_block_prices(spark: SparkSession, work: str) -> DataFrame:
+    """(hash, timestamp, avg_price): the current price of every priced block."""
+    return _priced(spark, work).select("hash", "timestamp", "avg_price")

@@ -30,6 +30,9 @@ CASES = [
     (chain.fork_heights, chain.FORK_HEIGHTS_SQL),
     (chain.block_transactions, chain.BLOCK_TRANSACTIONS_SQL),
     (chain.merge_eth_blocks_by_hash, chain.MERGE_ETH_BLOCKS_BY_HASH_SQL),
+    (chain.last_price_at_block, chain.LAST_PRICE_AT_BLOCK_SQL),
+    (streams.compact_block_archive, streams.COMPACT_BLOCK_ARCHIVE_SQL),
+    (streams.streaming_price_alerts, streams.STREAMING_PRICE_ALERTS_SQL),
     (chain.resolve_announced_eth_blocks, chain.RESOLVE_ANNOUNCED_ETH_BLOCKS_SQL),
     (chain.resolve_announced_btc_blocks, chain.RESOLVE_ANNOUNCED_BTC_BLOCKS_SQL),
     (social.bitcoin_comment_bodies, social.BITCOIN_COMMENT_BODIES_SQL),
