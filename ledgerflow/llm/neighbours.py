@@ -120,7 +120,9 @@ def _search(forest: Forest, block, k: int, share: float):
             found = []
             for at in range(0, len(query_ids), step):
                 part = slice(at, at + step)
-                met = forest.candidates(own, strings[:, part], share * len(ids))
+                # So many matches over all trees mean more than k different vectors, or the whole shard.
+                least = max(share * len(ids), forest.trees * min(k + 1, len(ids)))
+                met = forest.candidates(own, strings[:, part], least)
                 met &= ids != query_ids[part, None]
                 # One product of the whole block is cheaper than gathering the candidates of each query.
                 rough = np.where(met, queries[part] @ vectors.T, -np.inf)
@@ -140,7 +142,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 16
     ``vectors`` and ``queries`` have ``(vec_id, vector)`` as ``usable_vectors``
     returns them; a query is not its own neighbour. ``share`` says how many
     prefix matches, summed over the trees, end the ascent, as a multiple of the
-    shard's vectors. Equal scores go to the smaller id.
+    shard's vectors; at least ``k`` vectors are met where there are so many.
+    Equal scores go to the smaller id.
     """
     spark = vectors.sparkSession
     stats = vectors.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).alias("longest"),

@@ -55,8 +55,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _of(kind: str):
     """Names the kind of a span."""
-    return lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-                              s["value"].alias("value"))
+    return lambda s: F.struct(F.lit(kind).alias("kind"), *(s[f].alias(f) for f in ("start", "end", "value", "before", "after")))
 
 
 def strict_spans(text: Column, kind: str) -> Column:
@@ -82,6 +81,11 @@ def _impossible(kind: Column, plain: Column, after: Column) -> Column:
             .otherwise(~n.between(9, 15) | bare | part | plain.rlike(date) | ~plain.rlike("[0-9]{2}")))
 
 
+def _by_stretch(spans: DataFrame, start: str, end: str, width: int = 64) -> DataFrame:
+    """A row for each ``stretch`` of ``width`` characters that a span touches; spans that overlap share one."""
+    return spans.withColumn("stretch", F.explode(F.sequence(F.floor(F.col(start) / width), F.floor((F.col(end) - 1) / width))))
+
+
 def candidates(texts: DataFrame) -> DataFrame:
     """One row for each generous span of ``texts(row_key, text, strict)``, with its features.
 
@@ -89,17 +93,20 @@ def candidates(texts: DataFrame) -> DataFrame:
     covers the same place, 0 where the span can't be of its kind or is of
     another one, and null where neither is known.
     """
-    spans = texts.select("row_key", "text", "strict", F.inline(F.flatten(F.array(*(
+    spans = texts.select("row_key", F.inline(F.flatten(F.array(*(
         F.transform(matches(F.col("text"), GENEROUS[kind]), _of(kind)) for kind in KINDS)))))
-    at = F.col("start")
-    before = F.substring("text", F.greatest(at - 23, F.lit(1)), F.least(at, F.lit(24)))
-    after = F.substring("text", F.col("end") + 1, F.lit(8))
-    kinds = F.transform(F.filter("strict", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))), lambda s: s["kind"])
+    known = texts.select("row_key", F.inline("strict")).toDF("row_key", "strict_kind", "strict_start", "strict_end")
+    overlap = (F.col("strict_start") < F.col("end")) & (F.col("strict_end") > F.col("start"))
+    kinds = (_by_stretch(spans.select("row_key", "kind", "start", "end"), "start", "end")
+             .join(_by_stretch(known, "strict_start", "strict_end"), ["row_key", "stretch"]).where(overlap)
+             .groupBy("row_key", "kind", "start", "end").agg(F.collect_set("strict_kind").alias("kinds")))
+    spans = spans.join(kinds, ["row_key", "kind", "start", "end"], "left").withColumn(
+        "kinds", F.coalesce("kinds", F.array().cast("array<string>")))
     keyword = F.lit(False)
     for kind, words in _CONTEXT.items():
         keyword = F.when(F.col("kind") == kind, F.lower("before").rlike(words)).otherwise(keyword)
     located = (spans.select("row_key", "kind", "start", "end", _plain(F.col("kind"), F.col("value")).alias("plain"),
-                            before.alias("before"), after.alias("after"), kinds.alias("kinds"))
+                            F.right("before", F.lit(24)).alias("before"), "after", "kinds")
                .withColumn("keyword", keyword))
     plain = F.col("plain")
     label = (F.when(F.array_contains("kinds", F.col("kind")), 1.0)

@@ -46,10 +46,7 @@ def findings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Positions count code points from 0. Null texts have none; repeated rows
     and rows without an id are searched like any other.
     """
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
-                        F.inline(matches(F.col(text), CANDIDATE)))
-    before = F.substring("text", F.greatest(F.col("start") - 31, F.lit(1)), F.least("start", F.lit(32)))
-    near = found.select("doc_id", "start", "end", "value", before.alias("before"))
+    near = docs.select(F.col(doc_id).alias("doc_id"), F.inline(matches(F.col(text), CANDIDATE)))
     value, length = F.col("value"), F.char_length("value")
 
     def count(pattern: str) -> Column:

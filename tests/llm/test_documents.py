@@ -152,8 +152,8 @@ def test_short_repeated_passages_and_runs_of_one_line_go(spark):
             rest += around if copy else passage + around
         texts.append("\n".join(text))
         kept.append("\n".join(rest))
-    texts += ["\n".join(["head"] + ["again and again"] * 92 + ["tail"])] + ["x\nx\nx", "one line", "one line"]
-    kept += ["head\nagain and again\nagain and again\ntail", "x\nx", "one line", "one line"]
+    texts += ["\n".join(["head"] + ["again and again"] * 92 + ["tail"])] + ["}\n}\n}", "one line", "one line"]
+    kept += ["head\nagain and again\nagain and again\ntail", "}\n}\n}", "one line", "one line"]
     found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
     assert [found[i] for i in range(len(texts))] == kept
 
@@ -311,3 +311,39 @@ def test_secrets_in_every_common_form(spark):
     texts += ["token = self.token_value", "password = read_password(name)", "MY_LONG_SETTING_NAME_2=yes"] * 5
     found = secret_scan.scan(documents(spark, texts)).collect()
     assert {r.doc_id: r.value for r in found} == dict(enumerate(values))
+
+
+def test_short_lines_that_meet_by_chance_stay(spark):
+    # Made-up source files and prose; each later text repeats small pieces of the first, and one a whole passage.
+    body = "\n".join(f"    total_{i} = total_{i - 1} + weights[{i}] * rates[{i}]" for i in range(1, 9))
+    texts = [f"def first(weights):\n{body}\n    return None\n\n\nprint(1)\n}}\n", "def other():\n    pass\n    return None\n\n\nprint(2)\n}\n",
+             f"import this\n{body}\n# the end", "A.\n\n\nB.\n\n\nC."]
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(4)] == [texts[0], texts[1], "import this\n# the end", texts[3]]
+
+
+def test_lines_keep_columns_with_any_name(spark):
+    docs = documents(spark, ["a", "b"]).withColumns({c: F.lit("mine") for c in ("_id", "_key", "lines", "text_key", "drop")})
+    found = line_dedup.drop_repeated_lines(docs)
+    assert found.columns == [*docs.columns, "dropped_lines"] and sorted(found.drop("dropped_lines").collect()) == sorted(docs.collect())
+
+
+def test_sixty_languages_in_several_scripts(spark):
+    starts = [0x61, 0x3B1, 0x430, 0x5D0, 0x627, 0x905, 0xE01, 0x10D0, 0x1200, 0x3042, 0x4E00, 0xAC00]
+    rng = random.Random(12)
+    rows = []
+    for number in range(60):
+        letters = [chr(starts[number % 12] + i) for i in rng.sample(range(26), 9)]
+        rows += [(number * 10 + i, " ".join("".join(rng.choices(letters, k=5)) for _ in range(40)), f"l{number:02}", None, 0) for i in range(6)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    models = language_id.learn_languages(docs.where("doc_id % 10 < 5"))
+    found = language_id.identify_languages(docs.where("doc_id % 10 = 5"), models).collect()
+    assert len(models.groups) == 60 and sum(r.lang == r.lang_pred for r in found) >= 57
+
+
+def test_small_tables_lose_no_neighbours(spark):
+    rng = np.random.default_rng(13)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(14)]
+    vectors = neighbours.usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = neighbours.nearest(vectors, vectors.where("vec_id in (0, 7)"), k=20).collect()
+    assert sorted((r.query_id, r.vec_id) for r in found) == [(q, i) for q in (0, 7) for i in range(14) if i != q]
