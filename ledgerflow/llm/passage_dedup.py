@@ -211,7 +211,8 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     Earlier means in a document with a smaller id, or before in the same one.
     """
     found = segments(texts)
-    shared = found.groupBy("anchor").agg(F.count("*").alias("met")).where("met > 1")
+    # As a table of its own, so that Spark can split the join where very many segments share an anchor.
+    shared = written(found.groupBy("anchor").agg(F.count("*").alias("met")).where("met > 1"), "shared-anchors")
     met = written(found.join(shared, "anchor"), "shared-segments")
     firsts = met.groupBy("anchor", "whole").agg(F.min(F.struct("doc_id", "first", "n")).alias("earliest"), F.count("*").alias("copies"),
                                                 F.first("met").alias("met"))
