@@ -211,11 +211,11 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     Earlier means in a document with a smaller id, or before in the same one.
     """
     found = segments(texts)
-    # As a table of its own, so that Spark can split the join where very many segments share an anchor.
+    # What is counted is a table of its own each time, so that Spark can split a join where very many segments are alike.
     shared = written(found.groupBy("anchor").agg(F.count("*").alias("met")).where("met > 1"), "shared-anchors")
     met = written(found.join(shared, "anchor"), "shared-segments")
-    firsts = met.groupBy("anchor", "whole").agg(F.min(F.struct("doc_id", "first", "n")).alias("earliest"), F.count("*").alias("copies"),
-                                                F.first("met").alias("met"))
+    firsts = written(met.groupBy("anchor", "whole").agg(
+        F.min(F.struct("doc_id", "first", "n")).alias("earliest"), F.count("*").alias("copies"), F.first("met").alias("met")), "first-segments")
     differing = firsts.where("copies < met").select("anchor", "earliest.*")
     windows = _single_windows(texts, differing)
     earliest = windows.groupBy("anchor", "whole").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("copies"))
