@@ -7,7 +7,7 @@ import pytest
 from ledgerflow.plans import streams
 from ledgerflow.schemas import ENVELOPE_SCHEMA
 from ledgerflow.sources.tables import read_newest, write_version
-from ledgerflow.streaming import follow, speed
+from ledgerflow.streaming import days, follow
 from ledgerflow.streaming.runner import drain
 
 NOW = datetime.datetime(2020, 6, 10, 12)
@@ -59,8 +59,9 @@ def test_newest_version_is_read_and_unfinished_ones_are_not(spark, work):
     assert read_newest(spark, f"{work}/table").count() == 5
 
 
-def test_speed_layer_reads_only_touched_days(spark, work):
-    spark.range(6).selectExpr("cast(id as int) day", "cast(id % 2 as int) batch", "id").write.partitionBy("day", "batch").parquet(f"{work}/t")
-    plan = speed.touched_history(spark, f"{work}/t", [2, 4], 9)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "day" in plan.split("PartitionFilters: [")[1].split("]")[0]
-    assert sorted(r.id for r in speed.touched_history(spark, f"{work}/t", [2, 4], 9).collect()) == [2, 4]
+def test_speed_layer_reads_one_snapshot_of_touched_days(spark, work):
+    for batch in range(12):
+        days.write_days(spark.range(6).selectExpr("cast(id as int) day", f"id * 100 + {batch} id"), f"{work}/t", batch)
+    found = days.read_days(spark, f"{work}/t", "id bigint", [2, 4, 9], before=11)
+    assert sorted(r.id for r in found.collect()) == [210, 410] and len(found.inputFiles()) == 2
+    assert sorted(r.id for r in days.read_days(spark, f"{work}/t", "id bigint").collect()) == [i * 100 + 11 for i in range(6)]
