@@ -17,7 +17,7 @@ from ..schemas import BTC_BLOCK_TOPIC, COMMENT_TOPICS, ETH_BLOCK_TOPIC, MAX_RECO
 from ..session import new_work_dir, use_rocksdb_state
 from ..sources.tables import read_newest, read_table, read_table_stream, table_exists
 from ..sources.topics import broker_available, read_broker, read_message_stream, write_message_folder
-from ..streaming import alerts, follow, speed, words
+from ..streaming import alerts, follow, phrases, sessions, speed, words
 from ..streaming.archive import append_batches, archive_schema, archive_topic, merge_archive, read_archived
 from ..streaming.changelog import latest_values, publish_updates
 from ..streaming.runner import append_to_parquet, await_all, drain, interrupt, read_sink
@@ -204,6 +204,30 @@ def streaming_price_alerts(spark: SparkSession, folder: str, threshold: float =
     return alerts.price_alerts(spark, work, threshold)
 
 
+COMMENT_SESSIONS_SQL = """
+WITH r AS (SELECT * FROM subreddit_comments WHERE author NOT IN ('', '[deleted]') AND timestamp <> 0),
+     c AS (SELECT author, id, min(timestamp) AS t FROM r GROUP BY 1, 2),
+     g AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY author ORDER BY t) > 1800, true) AS starts FROM c),
+     s AS (SELECT *, sum(CAST(starts AS INT)) OVER (PARTITION BY author ORDER BY t) AS session FROM g)
+SELECT author, min(t) AS started, max(t) AS ended, count(DISTINCT id) AS comments, count(DISTINCT topic) AS topics
+FROM s JOIN r USING (author, id) GROUP BY author, session"""
+
+
+def comment_sessions(spark: SparkSession, folder: str, pause: int = 1800) -> DataFrame:
+    """How long authors stay in the discussion: their comments without a pause of more than half an hour."""
+    use_rocksdb_state(spark)
+    work = new_work_dir(spark, "comment-sessions")
+    drain(sessions.session_writer(read_table_stream(spark, folder, "subreddit_comments"), work, f"{work}/checkpoint", pause))
+    return sessions.comment_sessions(spark, work)
+
+
+def streaming_top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-word phrases that make up more than 1/200 of a community's day, with counts estimated in bounded memory."""
+    work = new_work_dir(spark, "top-phrases")
+    drain(phrases.phrase_writer(read_table_stream(spark, folder, "subreddit_comments"), work, f"{work}/checkpoint"))
+    return phrases.top_phrases(spark, work)
+
+
 def stream_archive_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the tick files as a stream into a fresh archive, interrupting the job and starting it again.
 

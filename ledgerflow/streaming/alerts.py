@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.time import nearest_bucket
 from ..operators.ticks import valid_ticks
 from ..sources.tables import read_newest
-from .days import read_days, write_days
+from .days import changes, read_days, write_days
 
 PAIR = ["FROMSYMBOL", "TOSYMBOL"]
 _PAIR_SCHEMA = "FROMSYMBOL string, TOSYMBOL string"
@@ -57,11 +57,7 @@ def current_alerts(spark: SparkSession, work: str, threshold: float, days: list[
 
 
 def alert_batch(ticks: DataFrame, batch_id: int, work: str, threshold: float = 0.1, width: int = 60) -> None:
-    """Apply a micro-batch of ticks, and publish under ``changes/batch=<id>`` what it changes.
-
-    A change has the alert as it is now, with ``status`` new or corrected, or
-    as it was, with ``status`` withdrawn.
-    """
+    """Apply a micro-batch of ticks, and publish under ``changes/batch=<id>`` what it changes (see ``days.changes``)."""
     spark = ticks.sparkSession
     bucket = nearest_bucket("LASTUPDATE", width)
     new = (valid_ticks(ticks).groupBy(*PAIR, bucket.alias("bucket")).agg(F.sum("PRICE").alias("s"), F.count("*").alias("n"))
@@ -84,14 +80,8 @@ def alert_batch(ticks: DataFrame, batch_id: int, work: str, threshold: float = 0
         if known is not None:
             edges = edges.unionByName(known.filter(~F.col("day").isin(days)))
         edges.coalesce(1).write.mode("overwrite").parquet(f"{work}/edges/batch={batch_id}")
-        now = current_alerts(spark, work, threshold, days).dropna(subset=PAIR).drop("day").withColumn("now", F.lit(True))
-        old = current_alerts(spark, work, threshold, days, before=batch_id).dropna(subset=PAIR).select(
-            *PAIR, "bucket", F.struct("previous_price", "price", "change").alias("old"))
-        both = now.join(old, [*PAIR, "bucket"], "full")
-        status = F.when(F.col("now").isNull(), "withdrawn").when(F.col("old").isNull(), "new").otherwise("corrected")
-        value = [F.when(F.col("now").isNull(), F.col(f"old.{c}")).otherwise(F.col(c)).alias(c) for c in ("previous_price", "price", "change")]
-        (both.filter(F.col("now").isNull() | F.col("old").isNull() | (F.struct("previous_price", "price", "change") != F.col("old")))
-         .select(*PAIR, "bucket", *value, status.alias("status")).write.mode("overwrite").parquet(f"{work}/changes/batch={batch_id}"))
+        now, old = (current_alerts(spark, work, threshold, days, before).dropna(subset=PAIR).drop("day") for before in (None, batch_id))
+        changes(now, old, [*PAIR, "bucket"]).write.mode("overwrite").parquet(f"{work}/changes/batch={batch_id}")
     finally:
         new.unpersist()
 

@@ -8,7 +8,7 @@ retried micro-batch starts from the same snapshots and replaces its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,24 @@ def read_days(spark: SparkSession, path: str, schema: str, days: Iterable[int] |
     return spark.read.schema(f"{schema}, day int, batch bigint").option("basePath", path).parquet(*folders).drop("batch")
 
 
-def write_days(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write the days in ``df`` as the snapshots of micro-batch ``batch_id``; other folders are left alone."""
-    (df.withColumn("batch", F.lit(batch_id)).repartition("day").write.mode("overwrite")
+def write_days(df: DataFrame, path: str, batch_id: int, spread: Sequence[str] = ()) -> None:
+    """Write the days in ``df`` as the snapshots of micro-batch ``batch_id``; other folders are left alone.
+
+    A task writes a whole day, or its share by the ``spread`` columns where a day has many rows.
+    """
+    (df.withColumn("batch", F.lit(batch_id)).repartition("day", *spread).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
+
+
+def changes(now: DataFrame, old: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What differs between two versions of a table with one row for each of ``keys``.
+
+    A row comes as it is ``now``, with ``status`` new or corrected, or as it was, with ``status`` withdrawn.
+    """
+    values = [c for c in now.columns if c not in keys]
+    both = (now.select(*keys, F.struct(*values).alias("now"))
+            .join(old.select(*keys, F.struct(*values).alias("old")), list(keys), "full"))
+    status = F.when(F.col("now").isNull(), "withdrawn").when(F.col("old").isNull(), "new").otherwise("corrected")
+    return (both.filter(~F.col("now").eqNullSafe(F.col("old")))
+            .select(*keys, F.coalesce("now", "old").alias("value"), status.alias("status"))
+            .select(*keys, "value.*", "status"))

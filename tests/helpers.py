@@ -41,7 +41,7 @@ def norm(v):
 
 
 def _sort_key(row):
-    return repr(tuple(float(f"{x:.6g}") if isinstance(x, float) else x for x in row))
+    return repr(tuple(float(f"{x:.6g}") if isinstance(x, float) else x for x in row)), repr(row)
 
 
 def rows(pdf: pd.DataFrame):

@@ -33,6 +33,7 @@ CASES = [
     (chain.last_price_at_block, chain.LAST_PRICE_AT_BLOCK_SQL),
     (streams.compact_block_archive, streams.COMPACT_BLOCK_ARCHIVE_SQL),
     (streams.streaming_price_alerts, streams.STREAMING_PRICE_ALERTS_SQL),
+    (streams.comment_sessions, streams.COMMENT_SESSIONS_SQL),
     (chain.resolve_announced_eth_blocks, chain.RESOLVE_ANNOUNCED_ETH_BLOCKS_SQL),
     (chain.resolve_announced_btc_blocks, chain.RESOLVE_ANNOUNCED_BTC_BLOCKS_SQL),
     (social.bitcoin_comment_bodies, social.BITCOIN_COMMENT_BODIES_SQL),
