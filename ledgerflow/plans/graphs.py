@@ -1,4 +1,4 @@
-"""Walks over links: block chain depth and lost forks, comment threads and the influence of their authors."""
+"""Walks over links: block chain depth, lost forks and settled transactions, comment threads and the influence of their authors."""
 
 from __future__ import annotations
 
@@ -8,8 +8,25 @@ from pyspark.sql import functions as F
 from ..operators.blocks import lost_branches
 from ..operators.influence import author_influence
 from ..operators.pointers import DEAD, PENDING, RESOLVED, resolve_chains
+from ..operators.settlement import settled_transactions
 from ..sources.tables import read_table
 
+# Expected-result SQL (DuckDB dialect), used by the tests.
+TRANSACTION_SETTLEMENT_SQL = """
+WITH RECURSIVE b AS (SELECT hash, min(number) AS number, min(parentHash) AS parentHash FROM eth_blocks GROUP BY 1),
+     line AS (SELECT hash, parentHash, number, number AS top FROM b
+              UNION ALL SELECT b.hash, b.parentHash, b.number, top FROM line JOIN b ON b.hash = line.parentHash AND b.number = line.number - 1),
+     reach AS (SELECT hash, parentHash, number, max(top) AS top FROM line GROUP BY 1, 2, 3),
+     dropped AS (SELECT DISTINCT x.hash, x.number FROM reach x JOIN reach y ON x.parentHash = y.parentHash AND x.number = y.number AND y.top > x.top
+                 UNION SELECT b.hash, b.number FROM dropped d JOIN b ON b.parentHash = d.hash AND b.number = d.number + 1),
+     kept AS (SELECT hash, number FROM b WHERE hash NOT IN (SELECT hash FROM dropped)),
+     listed AS (SELECT DISTINCT hash, unnest(transactions) AS tx_hash FROM eth_blocks),
+     found AS (SELECT tx_hash, count(k.hash) AS n, max(k.hash) AS hash, max(k.number) AS number
+               FROM listed LEFT JOIN kept k USING (hash) WHERE tx_hash IS NOT NULL GROUP BY 1)
+SELECT tx_hash, CASE WHEN n = 1 THEN hash END AS hash, CASE WHEN n = 1 THEN number END AS number,
+       CASE WHEN n = 1 THEN (SELECT max(number) FROM kept) - number + 1 ELSE 0 END AS confirmations
+FROM found"""
+
 
 def chain_nodes(blocks: DataFrame) -> DataFrame:
     """Pointer-walk input for blocks: a block whose parent is not archived is a root."""
@@ -79,6 +96,11 @@ def miner_reorg_depth(spark: SparkSession, folder: str) -> DataFrame:
     return lost_branches(read_table(spark, folder, "eth_headers"))
 
 
+def transaction_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """The block in which every Ethereum transaction settled, with its confirmations: the lookup behind a payment check."""
+    return settled_transactions(read_table(spark, folder, "eth_blocks"))
+
+
 def comment_author_influence(spark: SparkSession, folder: str) -> DataFrame:
     """Influence of every comment author in the reply network; all add up to 1."""
     return author_influence(read_table(spark, folder, "subreddit_comments"))

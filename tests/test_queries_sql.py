@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerflow.plans import chain, feeds, market, overview, social, streams
+from ledgerflow.plans import chain, feeds, graphs, market, overview, social, streams
 
 from .helpers import duck, rows, same_rows
 
@@ -36,6 +36,7 @@ CASES = [
     (streams.comment_sessions, streams.COMMENT_SESSIONS_SQL),
     (chain.resolve_announced_eth_blocks, chain.RESOLVE_ANNOUNCED_ETH_BLOCKS_SQL),
     (chain.resolve_announced_btc_blocks, chain.RESOLVE_ANNOUNCED_BTC_BLOCKS_SQL),
+    (graphs.transaction_settlement, graphs.TRANSACTION_SETTLEMENT_SQL),
     (social.bitcoin_comment_bodies, social.BITCOIN_COMMENT_BODIES_SQL),
     (social.tweet_hashtag_counts, social.TWEET_HASHTAG_COUNTS_SQL),
     (social.tweet_track_counts, social.TWEET_TRACK_COUNTS_SQL),
