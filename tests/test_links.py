@@ -10,6 +10,7 @@ from ledgerflow.operators.blocks import lost_branches
 from pyspark.sql import DataFrame
 
 from ledgerflow.operators.influence import author_influence
+from ledgerflow.operators.pointers import PENDING, RESOLVED, deepest_descendants, resolve_chains
 from ledgerflow.plans import graphs
 
 
@@ -82,3 +83,17 @@ def test_author_influence_of_groups_that_only_talk_to_each_other(spark, monkeypa
     expected = exact_influence(pd.DataFrame(rows, columns=["author", "id", "parrent_id"]))
     assert {r.author: r.influence for r in found.collect()} == pytest.approx(expected, rel=1e-4)
     assert len(rounds) < 100
+
+
+def test_size_estimates_stay_small_over_long_lines(spark, capsys):
+    """An estimate that multiplies from round to round is written with an exponent, and ends up filling the memory."""
+    line = spark.range(100)
+    levels = deepest_descendants(line.selectExpr("id AS node", "nullif(id - 1, -1) AS parent", "id AS level"))
+    depths = resolve_chains(line.selectExpr("id AS node", "nullif(id - 1, -1) AS next", "'top' AS label",
+                                            f"if(id = 0, {RESOLVED}, {PENDING}) AS state"))
+    assert {tuple(r) for r in levels.collect()} == {(n, 99) for n in range(100)}
+    assert {tuple(r) for r in depths.collect()} == {(n, n, "top") for n in range(100)}
+    for found in levels, depths:
+        found.explain("cost")
+        shown = capsys.readouterr().out
+        assert "sizeInBytes=" in shown and "E+" not in shown
