@@ -106,14 +106,28 @@ def _member_sql(doc: str, name: str) -> str:
     return f"try_variant_get({doc}, '{path}')"
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _members_sql(doc: str, types: dict[str, str]) -> str:
+    """SQL expression: a struct of the named members of ``doc``, all read in one pass; NULL where absent or of another type."""
+    row = ", ".join(f"{_quoted(name)}: {ddl}" for name, ddl in types.items())
+    return f"try_variant_get({doc}, '$', 'struct<" + row.replace("\\", "\\\\").replace("'", "\\'") + ">')"
+
+
 def field_problem_sql(doc: str, field: Field) -> str:
-    """SQL expression: why column ``doc``'s member fails a schema field, or NULL when it conforms.
+    """SQL expression: why column ``doc``'s member fails a schema field, or NULL when it conforms."""
+    return _member_problem_sql(_member_sql(doc, field.name), field)
+
+
+def _member_problem_sql(m: str, field: Field) -> str:
+    """SQL expression: why member ``m`` fails a schema field, or NULL when it conforms.
 
     Reasons: missing_required (absent without default), null_field (explicit
     null) and wrong_type. Double fields take any JSON number; integer fields
     take integral literals in range; arrays take strings with no null element.
     """
-    m = _member_sql(doc, field.name)
     kind = f"schema_of_variant({m})"
     if field.ddl == "string":
         ok = f"{kind} = 'STRING'"
@@ -123,7 +137,7 @@ def field_problem_sql(doc: str, field: Field) -> str:
         ok = (f"{kind} = 'BIGINT' AND try_variant_get({m}, '$', 'bigint') "
               f"BETWEEN {_INT_MIN} AND {_INT_MAX}")
     elif field.ddl == "double":
-        ok = f"({kind} IN ('BIGINT', 'DOUBLE') OR startswith({kind}, 'DECIMAL'))"
+        ok = f"(startswith({kind}, 'DECIMAL') OR {kind} IN ('BIGINT', 'DOUBLE'))"
     elif field.ddl == "array<string>":
         ok = (f"({kind} IN ('ARRAY<STRING>', 'ARRAY<VOID>') "
               f"AND NOT exists(try_variant_get({m}, '$', 'array<string>'), e -> e IS NULL))")
@@ -160,6 +174,17 @@ def field_value(doc: str, field: Field) -> Column:
     return F.expr(f"CAST({value} AS {field.ddl})").alias(field.name)
 
 
+def field_values(doc: str, fields) -> Column:
+    """Struct of all fields' members, read in one pass and converted to their types; null where absent."""
+    return F.expr(_members_sql(doc, {f.name: f.ddl for f in fields}))
+
+
+def with_default(members: str, field: Field) -> Column:
+    """One field of the struct column ``members`` that ``field_values`` made, or the default when absent."""
+    value = f"{members}.{_quoted(field.name)}"
+    return F.expr(f"coalesce({value}, {_SQL_DEFAULTS[field.ddl]})" if field.has_default else value).alias(field.name)
+
+
 def decode_value_strict(value) -> Column:
     """VARIANT of a binary message value; raises an error on a value that is not UTF-8 JSON text."""
     v = _col(value)

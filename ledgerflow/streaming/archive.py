@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.json import field_value
+from ..functions.json import field_values, with_default
 from ..operators.conform import message_outcomes, with_document
 from ..schemas import Field, MAX_RECORDS_PER_FILE, TOPIC_FIELDS, struct_of
 from ..sources.tables import AVRO, table_exists
@@ -29,7 +29,7 @@ from .repeats import distinct_messages_stream
 
 _FORMATS = {"avro": AVRO, "parquet": "parquet"}
 # The most rows and files that one write task handles. A micro-batch is
-# coalesced to so many tasks that neither is exceeded, so it writes few files
+# dealt to so many tasks that neither is exceeded, so it writes few files
 # however many shuffle partitions the deduplication state uses.
 ROWS_PER_WRITE_TASK = 250_000
 FILES_PER_WRITE_TASK = 200
@@ -45,30 +45,36 @@ def archive_batch(batch: DataFrame, batch_id: int, fields: Sequence[Field], arch
                   fmt: str = "parquet", max_records: int | None = None, keep_topic: bool = False) -> None:
     """Write one micro-batch: accepted rows to ``archive``, rejected messages to ``rejects``."""
     checked = message_outcomes(with_document(batch), fields)
-    extra = ["topic"] if keep_topic else []
-    flat = checked.select(*[field_value("doc", f) for f in fields], *([F.col("topic").alias("_topic")]),
-                         "partition", "offset", "key", "value", "accepted", "reason", "field")
-    flat = flat.persist()
+    values = F.when(F.col("accepted"), field_values("doc", fields))
+    sent = [F.when(~F.col("accepted"), F.col(c)).alias(c) for c in ("key", "value")]
+    flat = checked.select(values.alias("row"), "topic", "partition", "offset", *sent, "accepted", "reason", "field").persist()
     try:
         counts = {r.accepted: r["count"] for r in flat.groupBy("accepted").count().collect()}
         # Empty batches write no files.
         if counts.get(True, 0):
-            accepted = (flat.filter("accepted")
-                        .select(*[f.name for f in fields], *[F.col("_topic").alias(c) for c in extra])
-                        .coalesce(write_tasks(counts[True], max_records)))
+            accepted = (gathered(flat, True, counts[True], max_records)
+                        .select(*[with_default("row", f) for f in fields], *["topic"] * keep_topic))
             writer = accepted.write.mode("overwrite").format(_FORMATS.get(fmt, fmt))
             if max_records:
                 writer = writer.option("maxRecordsPerFile", int(max_records))
             writer.save(f"{archive}/batch-{batch_id:09d}")
         if counts.get(False, 0):
-            (flat.filter(~F.col("accepted"))
-             .select(F.col("_topic").alias("topic"), "partition", "offset", "key", "value", "reason", "field")
-             .coalesce(write_tasks(counts[False]))
+            (gathered(flat, False, counts[False])
+             .select("topic", "partition", "offset", "key", "value", "reason", "field")
              .write.mode("overwrite").parquet(f"{rejects}/batch-{batch_id:09d}"))
     finally:
         flat.unpersist()
 
 
+def gathered(flat: DataFrame, accepted: bool, count: int, max_records: int | None = None) -> DataFrame:
+    """The ``count`` rows with this outcome, dealt evenly to the tasks that write them.
+
+    Merging partitions instead would have the few tasks for a rare outcome read
+    all the other rows too, and leave all files of a block of offsets to one task.
+    """
+    return flat.filter(F.col("accepted") == accepted).repartition(write_tasks(count, max_records))
+
+
 def archive_topic(messages: DataFrame, topic: str, archive: str, rejects: str, checkpoint: str,
                   fields: Sequence[Field] | None = None, fmt: str = "parquet",
                   max_records: int | None = None, keep_topic: bool | None = None,

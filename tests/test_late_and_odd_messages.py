@@ -7,6 +7,7 @@ import datetime
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.lag import lag_by_topic
@@ -14,7 +15,7 @@ from ledgerflow.operators.social import tweet_track_counts
 from ledgerflow.plans.feeds import publish
 from ledgerflow.schemas import ENVELOPE_SCHEMA, ETH_BLOCK_FIELDS
 from ledgerflow.streaming import words
-from ledgerflow.streaming.archive import archive_topic, write_tasks
+from ledgerflow.streaming.archive import archive_topic, gathered, write_tasks
 from ledgerflow.streaming.lookup import resolve_stream
 from ledgerflow.streaming.runner import await_all, drain
 
@@ -102,3 +103,13 @@ def test_a_failing_job_stops_its_siblings(spark, work):
 def test_small_files_are_written_by_many_tasks():
     assert write_tasks(0) == write_tasks(200, 1) == write_tasks(250_000) == 1
     assert write_tasks(201, 1) == 2 and write_tasks(1_000_000, 1) == 5_000 and write_tasks(1_000_000) == 4
+
+
+def test_no_task_reads_or_writes_everything(spark):
+    reader = F.udf(lambda _: TaskContext.get().partitionId(), "int").asNondeterministic()
+    flat = spark.range(0, 800, 1, 8).select((F.col("id") % 10 > 0).alias("accepted"), "id").withColumn("task", reader("id"))
+    rejected = gathered(flat, False, 80)
+    assert rejected.rdd.getNumPartitions() == 1
+    assert {(r.id, r.task) for r in rejected.collect()} == {(n, n // 100) for n in range(0, 800, 10)}
+    one_block = gathered(flat.coalesce(1), True, 720, max_records=1)
+    assert [r["count"] for r in one_block.groupBy(F.spark_partition_id()).count().collect()] == [180] * 4
