@@ -47,9 +47,13 @@ def parse_document(text) -> Column:
 
 
 def decode_value(value) -> Column:
-    """VARIANT of a binary message value, or null when it is not UTF-8 JSON text."""
+    """VARIANT of a binary message value, or null when it is not UTF-8 JSON text.
+
+    Other bytes become a null text instead of a branch without a parse: Spark
+    repeats expressions inside a branch, and so would parse the text four times.
+    """
     v = _col(value)
-    return F.when(is_utf8(v), parse_document(v.cast("string")))
+    return parse_document(F.when(is_utf8(v), v.cast("string")))
 
 
 def json_type(doc) -> Column:
@@ -156,14 +160,15 @@ def field_problem(doc: str, field: Field) -> Column:
 def first_problem(doc: str, fields) -> Column:
     """struct<reason, field> of the first field, in schema order, that fails; null when all conform.
 
-    Each field is checked once: the checks form one array and the first
-    failing entry is taken from it.
+    The members are read in one pass, and the checks end at the first failure.
+    A lambda gives the members a name, as Spark would otherwise read them again for each check.
     """
     if not fields:
         return F.lit(None).cast("struct<reason:string,field:string>")
-    entries = ", ".join(f"named_struct('reason', {field_problem_sql(doc, f)}, 'field', '{f.name}')"
-                        for f in fields)
-    return F.expr(f"try_element_at(filter(array({entries}), x -> x.reason IS NOT NULL), 1)")
+    members = _members_sql(doc, {f.name: "variant" for f in fields})
+    checks = ", ".join(f"transform(array({_member_problem_sql('m.' + _quoted(f.name), f)}), "
+                       f"r -> if(r IS NULL, NULL, named_struct('reason', r, 'field', '{f.name}')))[0]" for f in fields)
+    return F.expr(f"transform(array({members}), m -> coalesce({checks}))[0]")
 
 
 def field_value(doc: str, field: Field) -> Column:
