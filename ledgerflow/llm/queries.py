@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (decontaminate, language_id, line_dedup, mixing, neighbours, passage_dedup, personal_data, quality,
-                            secret_scan, simhash, suffix_dedup, vector_codes)
-from ledgerflow.llm.work import written
+                            secret_scan, simhash, suffix_dedup, vector_codes, word_models)
+from ledgerflow.llm.work import shuffles_removed, written
 from ledgerflow.sources.tables import read_table
 
 
@@ -27,14 +27,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Perplexity of every document under text labelled as good, and whether it passes its language's threshold."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    """Perplexity of every document's words under text labelled as good, and whether it passes its language's threshold."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", F.xxhash64("doc_id", "text").alias("text_key"))
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    # Labels grow with the documents, so texts are merged with them at every size.
-    models = quality.learn_trusted(docs.join(good.hint("merge"), "doc_id", "left_semi"))
-    found = quality.perplexity(models, docs, F.col("text"))
-    scores = written(docs.select("doc_id", found.alias("found"))
-                     .select("doc_id", F.col("found.lang").alias("model_lang"), "found.perplexity"), "perplexity")
+    with shuffles_removed(spark):
+        # Labels grow with the documents, so texts are merged with them at every size.
+        trusted = written(docs.join(good.hint("merge"), "doc_id", "left_semi").where("lang IS NOT NULL AND text IS NOT NULL"), "trusted")
+        language = quality.perplexity(quality.learn_trusted(trusted), docs, F.col("text"))["lang"]
+        found = word_models.word_perplexity(docs.select("text_key", language.alias("lang"), "text").where("lang IS NOT NULL"),
+                                            *word_models.fit_word_models(trusted))
+        scores = written(docs.select("doc_id", "text_key").join(found, "text_key", "left")
+                         .select("doc_id", F.col("lang").alias("model_lang"), "perplexity"), "perplexity")
     return quality.classify(scores, quality.thresholds(scores.join(good, "doc_id", "left_semi")))
 
 
