@@ -34,7 +34,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         # Labels grow with the documents, so texts are merged with them at every size.
         trusted = written(docs.join(good.hint("merge"), "doc_id", "left_semi").where("lang IS NOT NULL AND text IS NOT NULL"), "trusted")
         language = quality.perplexity(quality.learn_trusted(trusted), docs, F.col("text"))["lang"]
-        found = word_models.word_perplexity(docs.select("text_key", language.alias("lang"), "text").where("lang IS NOT NULL"),
+        found = word_models.word_perplexity(docs.where("text != ''").select("text_key", language.alias("lang"), "text"),
                                             *word_models.fit_word_models(trusted))
         scores = written(docs.select("doc_id", "text_key").join(found, "text_key", "left")
                          .select("doc_id", F.col("lang").alias("model_lang"), "perplexity"), "perplexity")
