@@ -32,7 +32,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
     with shuffles_removed(spark):
         # Labels grow with the documents, so texts are merged with them at every size.
-        trusted = written(docs.join(good.hint("merge"), "doc_id", "left_semi").where("lang IS NOT NULL AND text IS NOT NULL"), "trusted")
+        trusted = written(docs.join(good.hint("merge"), "doc_id", "left_semi").where("lang IS NOT NULL AND text IS NOT NULL"),
+                          "trusted", compression="zstd")
         language = quality.perplexity(quality.learn_trusted(trusted), docs, F.col("text"))["lang"]
         found = word_models.word_perplexity(docs.where("text != ''").select("text_key", language.alias("lang"), "text"),
                                             *word_models.fit_word_models(trusted))

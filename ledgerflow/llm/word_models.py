@@ -4,6 +4,9 @@ A gram is a word, or a word and the one after it; both ends of a text count as
 one further word. Counts and texts are sharded by gram, so no task holds a
 whole model. The cost of a text is a sum: what it costs if no model knows any of
 its words, and a correction for every gram that the model of its language knows.
+The most frequent grams make up much of every text. A bounded number of them is
+looked up where the text is read, and a bitmap of fixed size tells most grams
+that no model knows, so that only the others need the join.
 """
 
 from __future__ import annotations
@@ -13,60 +16,97 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerflow.llm.work import written
 
-_CHUNK = 1 << 19
 _GRAM = ("lang", "first", "second")
+# Bytes of text that a task turns into grams at once, as these take many times the room.
+_SLICE = 1 << 22
 # Grams take several times the room of their texts, so they are shuffled in parts, one after the other.
-COUNTED_PARTS, SCORED_PARTS = 5, 10
+COUNTED_PARTS, SCORED_PARTS = 5, 3
+FREQUENT_GRAMS = 1 << 19
+# Bits of the bitmap of known grams, 32 MB at any size of the model. Spark parts bitmaps into 4096 bytes each.
+_BITMAP, _BITMAP_PART = 1 << 28, 4096
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches(text_key, lang, text)`` cut between texts, where about ``_SLICE`` bytes are full."""
+    for batch in batches:
+        full = np.cumsum(pc.binary_length(batch.column(2)).to_numpy(zero_copy_only=False).astype(np.int64)) // _SLICE
+        edges = [0, *(np.flatnonzero(np.diff(full)) + 1), batch.num_rows]
+        yield from (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]) if end > start)
+
+
+def _word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(row, first, second)`` for every word of ``texts`` and the one after it, as hashes.
+
+    ASCII white space parts words; both ends of a text are word 0.
+    """
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    # White space at the ends of a text leaves empty words.
+    filled = pc.binary_length(words.dictionary).to_numpy(zero_copy_only=False) > 0
+    distinct = pc.binary_join(pa.ListArray.from_arrays([0, len(filled)], words.dictionary), " ")[0].as_buffer().to_pybytes().split()
+    names = np.zeros(len(filled), np.uint64)
+    names[filled] = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))
+    place = words.indices.to_numpy()
+    inside = filled[place]
+    row = pc.list_parent_indices(split).to_numpy()[inside]
+    # The end of a text is also the start of the next one.
+    sequence = np.zeros(len(row) + len(texts) + 1, np.uint64)
+    sequence[np.arange(len(row)) + row + 1] = names[place[inside]]
+    return np.repeat(np.arange(len(texts)), np.bincount(row, minlength=len(texts)) + 1), sequence[:-1], sequence[1:]
+
+
+def _gram_ids(langs: pa.Array, row: np.ndarray, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
+    """One number for each gram, as ``gram_id`` gives it; without ``second``, of single words."""
+    found = pc.fill_null(langs, "").dictionary_encode()
+    seeds = np.array([xxh64_intdigest(lang, 42) for lang in found.dictionary.to_pylist()], np.uint64)
+    turned = first << np.uint64(1) | first >> np.uint64(63)
+    return turned ^ (~np.uint64(0) if second is None else second) ^ seeds[found.indices.to_numpy()][row]
+
+
+def gram_id(lang: str, first: str, second: str | None = None) -> Column:
+    """One number for a gram, of the columns with its language and the hashes of its words."""
+    turned = F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63))
+    return turned.bitwiseXOR(F.col(second) if second else F.lit(-1).cast("long")).bitwiseXOR(F.xxhash64(lang))
 
 
 def word_grams(texts: DataFrame, part: int = 0, parts: int = 1) -> DataFrame:
-    """``(text_key, lang, first, second, n)``: the grams of each text of ``texts(text_key, lang, text)``, as hashes of words.
+    """``(lang, first, second, n, texts)``: how often ``texts(text_key, lang, text)`` hold each gram, and how many of them do.
 
-    ``second`` is null for single words. ASCII white space parts words; both ends of a text are word 0.
-    Of ``parts`` that the first words deal the grams to, only ``part`` is returned.
+    Words are hashes, and ``second`` is null for single words. Of ``parts`` that
+    the first words deal the grams to, only ``part`` is returned.
     """
 
-    def joined(batch: pa.RecordBatch, found: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        rows, firsts, seconds, counts = zip(*found)
-        row = pa.array(np.repeat(rows, [len(n) for n in counts]))
-        alone = np.concatenate([np.arange(len(n)) >= len(second) for second, n in zip(seconds, counts)])
-        second = np.zeros(len(alone), np.uint64)
-        second[~alone] = np.concatenate(seconds)
+    def tallied(langs: pa.Array, row: np.ndarray, first: np.ndarray, second: np.ndarray | None = None) -> pa.RecordBatch:
+        mine = first % np.uint64(parts) == part
+        row, first, second = row[mine], first[mine], None if second is None else second[mine]
+        grams = _gram_ids(langs, row, first, second)
+        order = np.argsort(grams, kind="stable")
+        new = np.diff(grams[order], prepend=~grams[order[:1]]) != 0
+        start = np.flatnonzero(new)
+        held = np.cumsum(new | (np.diff(row[order], prepend=-1) != 0))
+        kept = order[start]
         return pa.RecordBatch.from_arrays(
-            [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.concatenate(firsts).view(np.int64)),
-             pa.array(second.view(np.int64), mask=alone), pa.array(np.concatenate(counts).astype(np.int32))],
-            ["text_key", "lang", "first", "second", "n"])
+            [langs.take(pa.array(row[kept])), pa.array(first[kept].view(np.int64)),
+             pa.nulls(len(kept), pa.int64()) if second is None else pa.array(second[kept].view(np.int64)),
+             pa.array(np.diff(start, append=len(order))), pa.array(np.diff(held[start], append=held[-1:] + 1))],
+            [*_GRAM, "n", "texts"])
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, size = [], 0
-            for row, text in enumerate(batch.column(2)):
-                words = text.as_buffer().to_pybytes().split()
-                names = np.zeros(len(words) + 2, np.uint64)
-                names[1:-1] = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
-                single, place, times = np.unique(names[1:], return_inverse=True, return_counts=True)
-                # The last word stands before the first one, as both ends are one word.
-                pairs, n = np.unique(np.append(place[-1], place[:-1]) * len(single) + place, return_counts=True)
-                before, after = np.divmod(pairs, len(single))
-                wanted = single % np.uint64(parts) == part
-                inside = wanted[before]
-                found.append((row, np.append(single[before[inside]], single[wanted]), single[after[inside]],
-                              np.append(n[inside], times[wanted])))
-                size += len(found[-1][1])
-                if size >= _CHUNK:
-                    yield joined(batch, found)
-                    found, size = [], 0
-            if found:
-                yield joined(batch, found)
-
-    return (texts.select("text_key", "lang", F.col("text").cast("binary"))
-            .mapInArrow(grams, "text_key long, lang string, first long, second long, n int"))
+        for batch in _slices(batches):
+            row, first, second = _word_pairs(batch.column(2))
+            yield tallied(batch.column(1), row, first, second)
+            yield tallied(batch.column(1), row, second)
+
+    return (texts.select("text_key", "lang", "text").mapInArrow(grams, "lang string, first long, second long, n long, texts long")
+            .groupBy(*_GRAM).agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")))
 
 
 def _counted(counts: DataFrame) -> DataFrame:
@@ -107,14 +147,12 @@ def _taken(n: str, discounts: str) -> Column:
 
 
 def fit_word_models(trusted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(gram, bits)``, the correction for each known gram, and ``(lang, unknown_bits)``, what any other word costs.
+    """``(gram, n, bits)``, the count of each known gram and its correction, and ``(lang, unknown_bits)``, what any other word costs.
 
     ``trusted(text_key, lang, text)`` has no nulls. A gram is known if two texts
     hold it: what a single text holds would only make that text look better than others.
     """
-    parts = [written(_summed(_counted(word_grams(trusted, part, COUNTED_PARTS).groupBy(*_GRAM)
-                                      .agg(F.sum("n").alias("n"), F.count("*").alias("texts")))), "gram-counts")
-             for part in range(COUNTED_PARTS)]
+    parts = [written(_summed(_counted(word_grams(trusted, part, COUNTED_PARTS))), "gram-counts") for part in range(COUNTED_PARTS)]
     counts = reduce(DataFrame.union, parts)
     words = written(_summed(counts.where("second IS NULL")).drop("second").withColumnRenamed("first", "word"), "word-counts")
     sizes = words.groupBy("lang").agg(*(F.sum(f"n{k}").alias(f"n{k}") for k in (1, 2, 3, 4)), F.sum("before").alias("pairs"),
@@ -133,23 +171,78 @@ def fit_word_models(trusted: DataFrame) -> tuple[DataFrame, DataFrame]:
              .join(words.select("lang", F.col("word").alias("first"), "freed", "total"), ["lang", "first"])
              .join(words.select("lang", F.col("word").alias("second"), "alone"), ["lang", "second"]))
     seen = (F.col("n") - _taken("n", "discounts")) / F.col("total")
-    bits = (known.select(F.xxhash64(*_GRAM).alias("gram"), (-F.log2(1 + seen / (F.col("freed") * F.col("alone")))).alias("bits"))
-            .union(words.select(F.xxhash64("lang", "word"), F.log2(F.col("unknown") / F.col("alone") / F.col("freed")))))
+    bits = (known.select(gram_id(*_GRAM).alias("gram"), "n", (-F.log2(1 + seen / (F.col("freed") * F.col("alone")))).alias("bits"))
+            .union(words.select(gram_id("lang", "word"), "total", F.log2(F.col("unknown") / F.col("alone") / F.col("freed")))))
     return written(bits, "gram-bits"), unknown.select("lang", (-F.log2("unknown")).alias("unknown_bits"))
 
 
-def word_perplexity(texts: DataFrame, bits: DataFrame, unknown: DataFrame) -> DataFrame:
+def frequent_grams(bits: DataFrame, most: int = FREQUENT_GRAMS) -> pa.Table:
+    """The rows of ``bits(gram, n, bits)`` with the highest counts, as ``(gram, bits)``: at most ``most``, all of a count or none."""
+    sizes = bits.groupBy("n").count().orderBy(F.desc("n")).limit(most).toArrow()
+    fitting = sizes.column("n").to_numpy()[np.cumsum(sizes.column("count").to_numpy()) <= most]
+    return bits.where(F.col("n") >= int(fitting[-1]) if len(fitting) else F.lit(False)).select("gram", "bits").toArrow()
+
+
+def known_bitmap(bits: DataFrame) -> np.ndarray:
+    """A bitmap of the last bits of every known gram: where its bit is 0, no model knows a gram."""
+    place = F.col("gram").bitwiseAND(F.lit(_BITMAP - 1)) + 1
+    rows = (bits.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit")).repartition("part")
+            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bitmap")).toArrow())
+    found = np.zeros((_BITMAP // 8 // _BITMAP_PART, _BITMAP_PART), np.uint8)
+    for part, bitmap in zip(rows.column("part").to_pylist(), rows.column("bitmap")):
+        found[part - 1] = np.frombuffer(bitmap.as_buffer(), np.uint8)
+    return found.ravel()
+
+
+def lookup(bits: DataFrame, most_frequent: int = FREQUENT_GRAMS) -> Broadcast:
+    """What tasks look up without a join: the frequent grams, their bits, and the bitmap of known grams."""
+    frequent = frequent_grams(bits, most_frequent)
+    return bits.sparkSession.sparkContext.broadcast(
+        (frequent.column("gram").to_numpy(), np.append(frequent.column("bits").to_numpy(), 0.0), known_bitmap(bits)))
+
+
+def rare_grams(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """``(text_key, lang, gram, bits, words)``: a row for each gram of a text that needs the join, and one for the text itself.
+
+    The latter has the number of words and the bits of all frequent grams, and
+    its key as ``gram``; ``bits`` is null in the others. ``shared`` is a ``lookup``.
+    """
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent_ids, bits, bitmap = shared.value
+        looked_up = pa.array(frequent_ids)
+        for batch in _slices(batches):
+            keys, langs, size = batch.column(0), batch.column(1), batch.num_rows
+            row, first, second = _word_pairs(batch.column(2))
+            found = np.concatenate([_gram_ids(langs, row, first, second), _gram_ids(langs, row, second)]).view(np.int64)
+            place = pc.fill_null(pc.index_in(pa.array(found), looked_up), len(looked_up)).to_numpy()
+            rare = np.flatnonzero(place == len(looked_up))
+            bit = found[rare] & (_BITMAP - 1)
+            rare = rare[(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1) > 0]
+            both = np.append(row, row)
+            source = pa.array(np.append(np.arange(size), both[rare]))
+            own = np.arange(len(source)) >= size
+            total, words = np.zeros(len(source)), np.zeros(len(source), np.int64)
+            total[:size], words[:size] = np.bincount(both, bits[place], size), np.bincount(row, minlength=size)
+            yield pa.RecordBatch.from_arrays(
+                [keys.take(source), langs.take(source), pa.array(np.append(keys.to_numpy(), found[rare])),
+                 pa.array(total, mask=own), pa.array(words)], ["text_key", "lang", "gram", "bits", "words"])
+
+    return texts.select("text_key", "lang", "text").mapInArrow(grams, "text_key long, lang string, gram long, bits double, words long")
+
+
+def word_perplexity(texts: DataFrame, bits: DataFrame, unknown: DataFrame, most_frequent: int = FREQUENT_GRAMS) -> DataFrame:
     """``(text_key, lang, perplexity)`` per word of ``texts(text_key, lang, text)``, which has no nulls.
 
-    Texts that share a key must be equal; they get one row.
+    Texts that share a key must be equal; they get one row. Up to
+    ``most_frequent`` grams are looked up without a join.
     """
+    shared = lookup(bits, most_frequent)
+    known = bits.select("gram", F.col("bits").alias("known_bits"))
 
     def scored(part: DataFrame) -> DataFrame:
-        # A hash leaves nulls out, so a single word has the same gram here as in the model.
-        grams = word_grams(part).select("text_key", "lang", F.xxhash64(*_GRAM).alias("gram"), "n",
-                                        F.when(F.col("second").isNull(), F.col("n")).otherwise(0).alias("words"))
-        sums = (grams.join(bits, "gram", "left").groupBy("text_key", "lang")
-                .agg(F.coalesce(F.sum(F.col("n") * F.col("bits")), F.lit(0.0)).alias("bits"), F.sum("words").alias("words")))
+        sums = (rare_grams(part, shared).join(known, "gram", "left").groupBy("text_key", "lang")
+                .agg(F.sum(F.coalesce("bits", "known_bits")).alias("bits"), F.sum("words").alias("words")))
         return (sums.join(F.broadcast(unknown), "lang")
                 .select("text_key", "lang", F.pow(F.lit(2.0), F.col("bits") / F.col("words") + F.col("unknown_bits")).alias("perplexity")))
 

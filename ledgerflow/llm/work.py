@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.session import new_work_dir
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``df`` written once under the session's checkpoint folder and read back, so that later steps don't redo it."""
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from ledgerflow.llm import word_models
 from ledgerflow.llm.queries import document_quality
 from ledgerflow.llm.word_models import fit_word_models, word_perplexity
 
@@ -54,6 +55,22 @@ def test_perplexity_of_words_as_in_a_plain_model(spark):
         assert found[key].lang == lang and found[key].perplexity == pytest.approx(plain_perplexity(texts[lang], text))
 
 
+def test_only_rare_known_grams_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(word_models, "COUNTED_PARTS", 2)
+    monkeypatch.setattr(word_models, "SCORED_PARTS", 1)
+    trusted = ["a b a b a b", "a b a b", "a c", "a c d"]
+    bits, unknown = fit_word_models(spark.createDataFrame([(i, "en", t) for i, t in enumerate(trusted)], SCHEMA))
+    asked = ["a b a b", "never seen", "a c", " c  b\n"]
+    texts = spark.createDataFrame([(i, "en", t) for i, t in enumerate(asked)] + [(9, None, "a b")], SCHEMA)
+    for most_frequent in (0, 4, 1000):
+        found = {r.text_key: r.perplexity for r in word_perplexity(texts, bits, unknown, most_frequent).collect()}
+        assert found == {i: pytest.approx(plain_perplexity(trusted, t)) for i, t in enumerate(asked)}
+    assert word_models.rare_grams(texts, word_models.lookup(bits)).count() == 5
+    # Of "never seen", only the end of the text is a known word.
+    joined = word_models.rare_grams(texts, word_models.lookup(bits, 0)).where("bits IS NULL")
+    assert joined.where("text_key = 1").count() == 1 and joined.where("text_key = 0").count() == 10
+
+
 def test_words_in_an_order_that_no_trusted_text_has_fail(spark, work):
     """Every made-up text has the same words, so that only their order tells the bad one."""
     rng = random.Random(6)
