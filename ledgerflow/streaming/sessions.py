Comment sessions (comment_sessions): add up sessions with fewer collected sets and sorts

Symptom: comment_sessions spends most of its CPU time on aggregating sessions, though most have a single comment.
Evidence: Topics were collected into a set three times over, for each half hour, session and day, and the last state of a session was found by a sort. Over 52000 comments: 1511 CPU seconds a GB (JVM 1348, GC 89), 11 MB shuffled.
Fix: Comments are grouped by their topics, which needs no set; one window adds up a session from day to day, and its last state is the maximum of each number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 912 -> 404 s, shuffle 0.12 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 71 MB; at 6 GB of input CPU 950 -> 603 s, shuffle 0.47 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.71 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 68 -> 75 MB; with hot keys, at 1 GB of input CPU 860 -> 434 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 71 MB.

@@ -8,7 +8,7 @@ and goes on to the next day only while late comments change an open session.
 
 Comments of one author that fall in the same stretch of ``pause`` seconds are
 always in the same session. They are added up first, so that an author with a
-large share of all comments has only a few dozen rows a day to sort.
+large share of all comments has only a few dozen rows a day and topic to sort.
 """
 
 from __future__ import annotations
@@ -37,31 +37,28 @@ def distinct_comments(comments: DataFrame) -> DataFrame:
                                          F.collect_set(_day("timestamp")).alias("days")))
 
 
-def _all_topics():
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_set("topics")))).alias("topics")
-
-
 def day_sessions(comments: DataFrame, opened: DataFrame, pause: int) -> DataFrame:
     """Sessions of successive days, as they stand at the end of each day that has a comment of theirs.
 
     ``comments`` are distinct, with their ``day``, and ``opened`` are the sessions that the day before left open.
     """
     stretch = F.floor(F.floor("time") / pause)
-    pieces = (comments.groupBy("author", "day", stretch.alias("stretch"))
-              .agg(F.min("time").alias("started"), F.max("time").alias("ended"), F.count(F.lit(1)).alias("comments"), _all_topics())
+    pieces = (comments.groupBy("author", "day", stretch.alias("stretch"), "topics")
+              .agg(F.min("time").alias("started"), F.max("time").alias("ended"), F.count(F.lit(1)).alias("comments"))
               .drop("stretch").withColumn("is_open", F.lit(False))
               .unionByName(opened.withColumn("is_open", F.lit(True))))
     by_author = Window.partitionBy("author").orderBy("started")
-    starts = F.coalesce(F.col("started") - F.lag("ended").over(by_author) > pause, F.lit(True))
+    last_ended = F.max("ended").over(by_author.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("started") - last_ended > pause, F.lit(True))
     numbered = (pieces.withColumn("starts", starts.cast("int"))
                 .withColumn("session", F.sum("starts").over(by_author)))
-    by_day = (numbered.groupBy("author", "session", "day", "is_open")
-              .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("comments").alias("comments"), _all_topics()))
-    so_far = Window.partitionBy("author", "session").orderBy("day")
-    return (by_day.select("author", "day", "is_open", F.min("started").over(so_far).alias("started"), "ended",
-                          F.sum("comments").over(so_far).alias("comments"),
-                          F.array_sort(F.array_distinct(F.flatten(F.collect_set("topics").over(so_far)))).alias("topics"))
-            .filter(~F.col("is_open")).drop("is_open"))
+    in_session = Window.partitionBy("author", "session").orderBy("started")
+    so_far = in_session.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (numbered.select("author", "day", "is_open", F.min("started").over(so_far).alias("started"), F.max("ended").over(so_far).alias("ended"),
+                            F.sum("comments").over(so_far).alias("comments"), F.collect_set("topics").over(so_far).alias("topics"),
+                            F.lead("day").over(in_session).alias("next_day"))
+            .filter(~F.col("is_open") & ~F.col("day").eqNullSafe(F.col("next_day")))
+            .select("author", "day", "started", "ended", "comments", F.array_sort(F.array_distinct(F.flatten("topics"))).alias("topics")))
 
 
 def _left_open(spark: SparkSession, work: str, day: int, pause: int, before: int | None = None) -> DataFrame:
@@ -71,10 +68,9 @@ def _left_open(spark: SparkSession, work: str, day: int, pause: int, before: int
 
 
 def _visible(sessions: DataFrame) -> DataFrame:
-    """Each session as of its last day."""
+    """Each session as of its last day, where it has gathered the most."""
     return (sessions.dropna(subset=["author"]).groupBy(*KEY)
-            .agg(F.max_by(F.struct("ended", "comments", "topics"), "ended").alias("last"))
-            .select(*KEY, "last.ended", "last.comments", F.size("last.topics").cast("bigint").alias("topics")))
+            .agg(F.max("ended").alias("ended"), F.max("comments").alias("comments"), F.max(F.size("topics")).cast("bigint").alias("topics")))
 
 
 def session_batch(changed: DataFrame, batch_id: int, work: str, pause: int = 1800) -> None:

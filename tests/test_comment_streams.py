@@ -59,6 +59,17 @@ def test_sessions_are_right_after_every_part_of_a_shuffled_stream(spark, work, s
         assert sorted(seen.values()) == expected
 
 
+def test_odd_comments_count_and_sessions_are_read_without_sorting(spark, work):
+    comments = [("ann", f"c{i}", DAY * (1 + i % 3) + 60.0 * i, "t1", "") for i in range(300)]
+    comments += [("bob", None, DAY + 5.0, None, ""), ("bob", None, DAY + 9.0, "t1", ""), ("bob", "x", DAY + 7.0, None, ""), ("eve", "y", DAY + 1.0, None, ""),
+                 ("joe", "a", DAY + 100.0, "t1", ""), ("joe", "b", DAY + 100.0, "t2", ""), ("joe", "c", DAY + 1750.0, "t1", ""), ("joe", "d", DAY + 1900.0, "t2", ""),
+                 (None, "z", DAY + 1.0, "t1", ""), ("ann", "n", None, "t1", "")]
+    list(arriving(spark, work, comments, 1, session_writer))
+    assert "SortAggregate" not in comment_sessions(spark, f"{work}/out")._jdf.queryExecution().executedPlan().toString()
+    found = {tuple(r) for r in comment_sessions(spark, f"{work}/out").where("author <> 'ann'").collect()}
+    assert found == {("bob", DAY + 5.0, DAY + 7.0, 2, 1), ("eve", DAY + 1.0, DAY + 1.0, 1, 0), ("joe", DAY + 100.0, DAY + 1900.0, 4, 2)}
+
+
 def test_common_phrases_are_found_and_their_counts_are_close(spark, work):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(3000)]
