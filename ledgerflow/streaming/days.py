Comment sessions (comment_sessions): write a small day as one file and let plans adapt

Symptom: The number of files and tasks of comment_sessions grows with the days times the shuffle partitions, however few comments a day has.
Evidence: Every partition wrote a file for each of 30 days, 360 files for 47509 comments, and the next step read them in 90 tasks. Over 52000 comments: 1050 CPU seconds a GB (JVM 920, GC 57), 10 MB shuffled.
Fix: Days are rebalanced before they are written, so that small ones stay whole and large ones are split. The stored days are worked on in the session that started the stream, where adaptive execution is on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 912 -> 404 s, shuffle 0.12 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 71 MB; at 6 GB of input CPU 950 -> 603 s, shuffle 0.47 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.71 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 68 -> 75 MB; with hot keys, at 1 GB of input CPU 860 -> 434 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 71 MB.

@@ -27,12 +27,15 @@ def read_days(spark: SparkSession, path: str, schema: str, days: Iterable[int] |
     return spark.read.schema(f"{schema}, day int, batch bigint").option("basePath", path).parquet(*folders).drop("batch")
 
 
-def write_days(df: DataFrame, path: str, batch_id: int, spread: Sequence[str] = ()) -> None:
+def write_days(df: DataFrame, path: str, batch_id: int, split: bool = False) -> None:
     """Write the days in ``df`` as the snapshots of micro-batch ``batch_id``; other folders are left alone.
 
-    A task writes a whole day, or its share by the ``spread`` columns where a day has many rows.
+    A task writes a whole day. With ``split``, for days of many rows, adaptive execution shares out a
+    large day among several tasks and gives small ones to the same task.
     """
-    (df.withColumn("batch", F.lit(batch_id)).repartition("day", *spread).write.mode("overwrite")
+    rows = df.withColumn("batch", F.lit(batch_id))
+    dealt = rows.hint("rebalance", "day") if split else rows.repartition("day")
+    (dealt.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
 
 

@@ -73,9 +73,11 @@ def _visible(sessions: DataFrame) -> DataFrame:
             .agg(F.max("ended").alias("ended"), F.max("comments").alias("comments"), F.max(F.size("topics")).cast("bigint").alias("topics")))
 
 
-def session_batch(changed: DataFrame, batch_id: int, work: str, pause: int = 1800) -> None:
-    """Apply new and corrected ``distinct_comments``, and publish under ``changes/batch=<id>`` which sessions they change."""
-    spark = changed.sparkSession
+def session_batch(spark: SparkSession, changed: DataFrame, batch_id: int, work: str, pause: int = 1800) -> None:
+    """Apply new and corrected ``distinct_comments``, and publish under ``changes/batch=<id>`` which sessions they change.
+
+    ``spark`` is the session that started the stream. Plans can adapt to their data there, but not in the stream's own session.
+    """
     changed = changed.persist()
     try:
         days = sorted(r.day for r in changed.select(F.explode("days").alias("day")).distinct().collect())
@@ -85,7 +87,7 @@ def session_batch(changed: DataFrame, batch_id: int, work: str, pause: int = 180
         comments = (known.join(changed, ["author", "id"], "left_anti")
                     .unionByName(changed.select("author", "id", "time", "topics", _day("time").alias("day")))
                     .unionByName(marks, allowMissingColumns=True))
-        write_days(comments, f"{work}/comments", batch_id, spread=["id"])
+        write_days(comments, f"{work}/comments", batch_id, split=True)
     finally:
         changed.unpersist()
     existing = set(numbers(spark, f"{work}/comments", "day"))
@@ -97,7 +99,7 @@ def session_batch(changed: DataFrame, batch_id: int, work: str, pause: int = 180
         comments = read_days(spark, f"{work}/comments", _COMMENTS, run).dropna(subset=["author"])
         marks = spark.createDataFrame([(day,) for day in run], "day int")
         sessions = day_sessions(comments, _left_open(spark, work, run[0] - 1, pause), pause)
-        write_days(sessions.unionByName(marks, allowMissingColumns=True), f"{work}/sessions", batch_id)
+        write_days(sessions.unionByName(marks, allowMissingColumns=True), f"{work}/sessions", batch_id, split=True)
         seen.update([run[0] - 1, *run])
         if run[-1] + 1 in existing:
             now, old = (_left_open(spark, work, run[-1], pause, before) for before in (None, batch_id))
@@ -110,7 +112,7 @@ def session_batch(changed: DataFrame, batch_id: int, work: str, pause: int = 180
 def session_writer(comments: DataFrame, work: str, checkpoint: str, pause: int = 1800):
     """A stream writer that keeps the sessions of a comment stream under ``work`` up to date."""
     return (distinct_comments(comments).writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: session_batch(batch, batch_id, work, pause))
+            .foreachBatch(lambda batch, batch_id: session_batch(comments.sparkSession, batch, batch_id, work, pause))
             .option("checkpointLocation", checkpoint))
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -70,6 +71,13 @@ def test_odd_comments_count_and_sessions_are_read_without_sorting(spark, work):
     assert found == {("bob", DAY + 5.0, DAY + 7.0, 2, 1), ("eve", DAY + 1.0, DAY + 1.0, 1, 0), ("joe", DAY + 100.0, DAY + 1900.0, 4, 2)}
 
 
+def test_a_day_with_few_comments_is_one_file(spark, work):
+    comments = [("ann", f"c{i}", DAY * (1 + i % 3) + 60.0 * i, "t1", "") for i in range(300)]
+    list(arriving(spark, work, comments, 1, session_writer))
+    for table in ("comments", "sessions"):
+        assert [len(list(day.rglob("*.parquet"))) for day in sorted(Path(work, "out", table).glob("day=*"))] == [1, 1, 1]
+
+
 def test_common_phrases_are_found_and_their_counts_are_close(spark, work):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(3000)]
