@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from .work import written
+
 SPACE = " \t\n\x0b\x0c\r"
 ROLES = {"u": "user", "a": "assistant"}
 RE_ROLE, DELETE, INSERT, TRUNCATED = 3, 4, 3, 3
@@ -195,7 +197,8 @@ def audit_conversations(turns: DataFrame) -> DataFrame:
     initial = F.substring("role", 1, 1)
     facts = _prepared(turns).select("conv_id", "turn", "said", fault.alias("fault"),
                                     F.when(initial.isin("s", "u", "a"), initial).otherwise("-").alias("initial"))
-    copies = facts.groupBy(*facts.columns).agg(F.count("*").alias("copies"))
+    # Three steps need these few bytes a turn. Each would read and hash all texts again.
+    copies = written(facts.groupBy(*facts.columns).agg(F.count("*").alias("copies")), "turn-facts")
     firsts = copies.groupBy("conv_id", "said").agg(F.min(F.struct("turn")).alias("first"), F.count("*").alias("n")).where("n > 1")
     firsts = firsts.select(F.col("conv_id").alias("in_conv"), F.col("said").alias("again"), "first")
     marked = copies.join(firsts, copies["conv_id"].eqNullSafe(F.col("in_conv")) & (copies["said"] == F.col("again")), "left")

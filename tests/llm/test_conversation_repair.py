@@ -61,6 +61,13 @@ def test_repaired_turns(spark):
     assert conversation_repair.audit_conversations(turns.limit(0)).count() == 0
 
 
+def test_texts_are_hashed_once_for_an_audit(spark):
+    rows = [(1, None, "user", "Hm.", None), (1, 2, "user", "Hm.", None), (1, None, "user", None, None), (None, 1, None, "Hm.", None), (None, 1, "user", "Hm.", None)]
+    audits = conversation_repair.audit_conversations(spark.createDataFrame(rows, SCHEMA))
+    assert "sha2" not in audits._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r)[:6] for r in audits.collect()} == {(1, 0, 1, 1, 0, 2), (None, 0, 0, 0, 0, 1)}
+
+
 def test_a_long_conversation_over_many_batches(spark):
     turns = spark.range(30_001).selectExpr("7L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role",
                                            "concat(id, '.') AS text")
